@@ -70,3 +70,17 @@ def silver_dimension(feed: DataFrame, dim: Dimension) -> DataFrame:
 
 
 SILVER_COLUMNS = SILVER_TRANSACTION_COLUMNS
+
+
+def new_silver_rows(bronze: DataFrame, existing: DataFrame | None) -> DataFrame:
+    """Silver rows for ids of ``bronze`` that ``existing`` silver does not hold.
+
+    Used by every incremental silver write: the first-landed record per id
+    within the new records, minus ids written before, so an id is never
+    added twice.  Input must arrive in landing order for the first-landed
+    record overall to be the one kept.
+    """
+    fresh = first_landed(bronze)
+    if existing is not None:
+        fresh = fresh.join(existing.select(F.col("transaction_id").alias("id")), "id", "left_anti")
+    return type_transactions(fresh)
