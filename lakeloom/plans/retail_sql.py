@@ -209,3 +209,13 @@ FROM (SELECT CAST(date_trunc('month', d) AS DATE) AS month,
       WHERE d IS NOT NULL) x
 GROUP BY month
 """
+
+TRANSACTIONS_BY_DAY_SQL = f"""
+SELECT transaction_date, COUNT(*) AS rows FROM ({SILVER_TRANSACTIONS_SQL}) s GROUP BY transaction_date
+"""
+
+BRONZE_DIMENSIONS_SQL = """
+SELECT 'products' AS table_name, COUNT(*) AS row_count, COUNT(DISTINCT id) AS distinct_ids FROM product_raw
+UNION ALL SELECT 'customers', COUNT(*), COUNT(DISTINCT id) FROM customer_raw
+UNION ALL SELECT 'stores', COUNT(*), COUNT(DISTINCT id) FROM store_raw
+"""

@@ -21,3 +21,5 @@ SELECT p.name, p.age, j.profession FROM people p JOIN professions j ON p.name =
 """
 
 PEOPLE_AGE_PLUS_TEN_SQL = "SELECT name, age, CAST(age + 10 AS INTEGER) AS age_plus_10 FROM people"
+
+PEOPLE_CSV_ROUNDTRIP_SQL = "SELECT name AS _c0, CAST(age AS VARCHAR) AS _c1 FROM people"
