@@ -1,14 +1,18 @@
 """Landing files: raw JSON and CSV lines, their parsing and their schemas.
 
-Landing files are small batches of records.  A landing folder is read with
-the ``text`` source in whole-file mode, so every record keeps its file
-(``source_file``, relative to the landing root), its 1-based line number and
-the time the file landed (its modification time).  Each file is one task;
-lines are split and parsed with built-in expressions, in batch or as a stream.
+A landing root holds one folder per delivery; a file's name
+(``source_file``) is its path inside its delivery folder, so a file that is
+delivered twice keeps one name.  Landing files are small batches of records.
+They are read with the ``text`` source in whole-file mode, so every record
+keeps its file, its 1-based line number and the time the file landed (its
+modification time).  Each file is one task; lines are split and parsed with
+built-in expressions, in batch or as a stream.
 """
 
 from __future__ import annotations
 
+import re
+
 import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,12 +25,15 @@ from lakeloom.entities import LANDING_TRANSACTION
 CORRUPT = "_corrupt_record"
 
 
-def _relative(path_col: Column, root: str) -> Column:
-    """File path relative to the landing root, without a ``file:`` scheme."""
+def _bare(path: str) -> str:
+    return re.sub(r"^file:(//)?", "", path).rstrip("/")
+
+
+def file_name_in_delivery(path_col: Column, root: str) -> Column:
+    """A landed file's path inside its delivery folder under ``root``."""
     bare = F.regexp_replace(path_col, r"^file:(//)?", "")
-    root_bare = root.replace("file://", "").replace("file:", "").rstrip("/") + "/"
-    return F.when(bare.startswith(root_bare), F.substring(bare, len(root_bare) + 1, 1 << 30)
-                  ).otherwise(bare)
+    pattern = "^" + re.escape(_bare(root)) + "/[^/]+/(.*)$"
+    return F.regexp_extract(bare, pattern, 1)
 
 
 def landing_lines(files: DataFrame, root: str) -> DataFrame:
@@ -39,19 +46,85 @@ def landing_lines(files: DataFrame, root: str) -> DataFrame:
     text = F.col("value")
     body = F.when(text.endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(text)
     return (files.select(
-                _relative(F.col("_metadata.file_path"), root).alias("source_file"),
+                file_name_in_delivery(F.col("_metadata.file_path"), root).alias("source_file"),
                 F.col("_metadata.file_modification_time").alias("landed_at"),
                 F.posexplode(F.split(body, "\n", -1)).alias("pos", "line"))
             .select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"),
                     "landed_at", F.regexp_replace("line", "\r$", "").alias("line")))
 
 
-def read_landing(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
-    """Batch read of every landing file under ``root`` as provenance-tagged lines."""
-    files = (spark.read.format("text").option("wholetext", True)
-             .option("recursiveFileLookup", True).option("pathGlobFilter", glob).load(root)
-             .select("value", "_metadata"))
-    return landing_lines(files, root)
+def landing_files(spark: SparkSession, root: str, glob: str = "*", stream: bool = False,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Whole landing files under ``root`` (batch, or a stream of new files).
+
+    A stream picks files up oldest first by landing time; each file is read
+    once, and the set of files taken is recorded in the query's checkpoint.
+    """
+    reader = spark.readStream if stream else spark.read
+    reader = (reader.format("text").option("wholetext", True)
+              .option("recursiveFileLookup", True).option("pathGlobFilter", glob))
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(root).select("value", "_metadata")
+
+
+# Landing files are small and many.  Spark's defaults cost 4 MB per opened
+# file (so every file gets its own task) and, past 32 paths, list through a
+# Spark job with one task per path; a stream batch names each of its files as
+# a path, so that job costs more than the batch.  Landing reads plan with a
+# small open cost and list serially up to LANDING_SERIAL_LISTING paths; keep
+# ``max_files_per_trigger`` below it for very large landing zones.
+LANDING_OPEN_COST = str(64 * 1024)
+LANDING_SERIAL_LISTING = str(20_000)
+
+
+class small_files:
+    """Context in which scans of many small files plan few tasks.
+
+    Sets ``spark.sql.files.openCostInBytes`` and the file-listing
+    parallelism for plans made inside the block (a stream copies the
+    session's settings when it starts) and restores them afterwards.
+    """
+
+    KEYS = ("spark.sql.files.openCostInBytes",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+            "spark.sql.sources.parallelPartitionDiscovery.threshold")
+
+    def __init__(self, spark: SparkSession, open_cost: str = LANDING_OPEN_COST):
+        self.spark = spark
+        cores = max(1, spark.sparkContext.defaultParallelism)
+        self.values = dict(zip(self.KEYS, (open_cost, str(4 * cores), LANDING_SERIAL_LISTING)))
+        self.saved: dict[str, str | None] = {}
+
+    def __enter__(self):
+        for key, value in self.values.items():
+            self.saved[key] = self.spark.conf.get(key, None)
+            self.spark.conf.set(key, value)
+        return self
+
+    def __exit__(self, *exc):
+        for key, value in self.saved.items():
+            if value is None:
+                self.spark.conf.unset(key)
+            else:
+                self.spark.conf.set(key, value)
+        return False
+
+
+def read_landing(spark: SparkSession, root: str, glob: str = "*", stream: bool = False,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every landing file under ``root`` as provenance-tagged lines."""
+    return landing_lines(landing_files(spark, root, glob, stream, max_files_per_trigger), root)
+
+
+def has_landed(spark: SparkSession, root: str, glob: str = "*") -> bool:
+    """Whether any landing file is present (a listing, no data read)."""
+    try:
+        files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                 .option("pathGlobFilter", glob).load(root).select("path"))
+        return not files.isEmpty()
+    except Exception:
+        return False
 
 
 def is_json_object(line: Column) -> Column:

@@ -58,4 +58,33 @@ class Lakehouse:
         return full
 
     def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.table(self.table(layer, name))
+        """Read a table, refreshing its file listing first.
+
+        Streams write through their own cloned sessions, so a listing cached
+        in this session may predate their commits.
+        """
+        full = self.table(layer, name)
+        self.spark.catalog.refreshTable(full)
+        return self.spark.table(full)
+
+
+def replace_table(house: Lakehouse, df: DataFrame, layer: str, name: str) -> str:
+    """Replace a table's content with ``df`` even when ``df`` reads that table.
+
+    The new content is written to a fresh version folder and the table is
+    then pointed at it, so a failed write leaves the previous version in
+    place and no job reads files that are being overwritten.  Earlier
+    versions stay on storage until removed by retention housekeeping.
+    """
+    import uuid
+
+    house.create_namespaces()
+    full = house.table(layer, name)
+    version = f"{house.path(layer, name)}/v-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(version)
+    if house.spark.catalog.tableExists(full):
+        house.spark.sql(f"ALTER TABLE {full} SET LOCATION '{version}'")
+        house.spark.catalog.refreshTable(full)
+    else:
+        house.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{version}'")
+    return full
