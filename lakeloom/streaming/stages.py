@@ -30,6 +30,7 @@ def _append_table(stream: DataFrame, house: Lakehouse, layer: str, name: str,
               .option("path", house.path(layer, name)))
     with landing.small_files(house.spark):
         finish(trigger.apply(writer).toTable(house.table(layer, name)), trigger)
+    house.spark.catalog.refreshTable(house.table(layer, name))
 
 
 def bronze_transaction_records(spark: SparkSession, landing_root: str,
@@ -79,6 +80,8 @@ def run_silver_transactions(house: Lakehouse, trigger: Trigger = Trigger.availab
     writer = (bronze.writeStream.foreachBatch(silver_batch_writer(house))
               .option("checkpointLocation", house.checkpoint("silver", "transactions")))
     finish(trigger.apply(writer).start(), trigger)
+    if house.exists("silver", "transactions"):
+        spark.catalog.refreshTable(house.table("silver", "transactions"))
     return house.table("silver", "transactions")
 
 
