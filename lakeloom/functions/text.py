@@ -13,7 +13,7 @@ def _col(c) -> Column:
 def product_label(name="product_name", category="product_category") -> Column:
     """``'Name (Category)'``; the name alone without a category; NULL without a name."""
     name_c, cat_c = _col(name), _col(category)
-    return F.when(cat_c.isNull(), name_c).otherwise(F.format_string("%s (%s)", name_c, cat_c))
+    return F.when(cat_c.isNull(), name_c).otherwise(F.concat(name_c, F.lit(" ("), cat_c, F.lit(")")))
 
 
 def words(c) -> Column:

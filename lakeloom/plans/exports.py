@@ -14,6 +14,7 @@ from lakeloom.functions.text import words
 from lakeloom.plans import retail
 from lakeloom.session import scratch_dir
 from lakeloom.sources import files
+from lakeloom.sources.landing import small_files
 from lakeloom.sources.tables import read_feed
 
 SILVER_TRANSACTION_SCHEMA = ("transaction_id string, product_id bigint, customer_id bigint, "
@@ -56,9 +57,11 @@ def transactions_by_day_folders(spark: SparkSession, folder: str) -> DataFrame:
     partition column that Spark rebuilds from the folder names.
     """
     path = f"{scratch_dir(spark, 'by_day')}/transactions"
-    files.write_partitioned(retail.silver_transactions(spark, folder), path, ["transaction_date"])
-    back = spark.read.schema(SILVER_TRANSACTION_SCHEMA).parquet(path)
-    return back.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("rows"))
+    with small_files(spark):
+        files.write_partitioned(retail.silver_transactions(spark, folder), path, ["transaction_date"])
+        back = spark.read.schema(SILVER_TRANSACTION_SCHEMA).parquet(path)
+        counts = back.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("rows"))
+    return counts
 
 
 def people_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

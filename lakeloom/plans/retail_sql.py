@@ -219,3 +219,73 @@ SELECT 'products' AS table_name, COUNT(*) AS row_count, COUNT(DISTINCT id) AS di
 UNION ALL SELECT 'customers', COUNT(*), COUNT(DISTINCT id) FROM customer_raw
 UNION ALL SELECT 'stores', COUNT(*), COUNT(DISTINCT id) FROM store_raw
 """
+
+
+def _profile_sql(table: str, columns: list[tuple[str, str, str | None]], with_table: bool) -> str:
+    """One SELECT per column: type, rows, NULLs, distinct (NULL counted) and bad values."""
+    parts = []
+    for name, dtype, bad in columns:
+        bad_sql = f"COUNT(*) FILTER (WHERE {name} IS NOT NULL AND ({bad}))" if bad else "0"
+        prefix = f"'{table}' AS table_name, " if with_table else ""
+        parts.append(
+            f"SELECT {prefix}'{name}' AS column_name, '{dtype}' AS data_type, COUNT(*) AS row_count, "
+            f"COUNT(*) - COUNT({name}) AS null_count, "
+            f"COUNT(DISTINCT {name}) + COALESCE(MAX(CASE WHEN {name} IS NULL THEN 1 ELSE 0 END), 0) "
+            f"AS distinct_count, CAST({bad_sql} AS BIGINT) AS bad_count FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+def _bad_day(c: str) -> str:
+    return f"{day_sql(c)} IS NULL"
+
+
+BRONZE_PROFILE_SQL = _profile_sql("txn_raw", [
+    ("id", "string", None), ("product_id", "bigint", None), ("customer_id", "bigint", None),
+    ("store_id", "bigint", None), ("receipt_id", "bigint", None),
+    ("transaction_date", "string", _bad_day("transaction_date")),
+    ("transaction_amount", "double", None), ("source_file", "string", None),
+    ("line_no", "bigint", None), ("landed_at", "timestamp", None)], with_table=False)
+
+DIMENSION_PROFILE_SQL = "\nUNION ALL ".join([
+    _profile_sql("product_raw", [
+        ("id", "bigint", None), ("product_name", "string", None), ("product_category", "string", None),
+        ("product_description", "string", None), ("date", "string", _bad_day("date"))], True),
+    _profile_sql("customer_raw", [
+        ("id", "bigint", None), ("customer_name", "string", None), ("gender", "string", None),
+        ("address", "string", None), ("age", "bigint", "age < -2147483648 OR age > 2147483647"),
+        ("date", "string", _bad_day("date"))], True),
+    _profile_sql("store_raw", [
+        ("id", "bigint", None), ("store_name", "string", None), ("address", "string", None),
+        ("city", "string", None), ("date", "string", _bad_day("date"))], True),
+])
+
+
+def _quality_sql(table: str, date_col: str, extra: dict[str, str]) -> str:
+    rules = {"null_id": "id IS NULL",
+             "bad_date": f"{date_col} IS NOT NULL AND {_bad_day(date_col)}", **extra}
+    parts = [f"SELECT '{table}' AS table_name, '{rule}' AS rule, "
+             f"CAST(COUNT(*) FILTER (WHERE {pred}) AS BIGINT) AS failing FROM {table} t"
+             for rule, pred in rules.items()]
+    parts.append(f"SELECT '{table}', 'repeated_id', CAST(COALESCE(SUM(n), 0) AS BIGINT) FROM "
+                 f"(SELECT id, COUNT(*) AS n FROM {table} WHERE id IS NOT NULL GROUP BY id "
+                 f"HAVING COUNT(*) > 1) r")
+    return "\nUNION ALL ".join(parts)
+
+
+DATA_QUALITY_REPORT_SQL = "\nUNION ALL ".join([
+    _quality_sql("txn_raw", "transaction_date", {
+        "null_amount": "transaction_amount IS NULL",
+        "orphan_product": "product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM product_raw WHERE id IS NOT NULL)",
+        "orphan_customer": "customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM customer_raw WHERE id IS NOT NULL)",
+        "orphan_store": "store_id IS NOT NULL AND store_id NOT IN (SELECT id FROM store_raw WHERE id IS NOT NULL)"}),
+    _quality_sql("product_raw", "date", {}),
+    _quality_sql("customer_raw", "date", {"age_out_of_range": "age IS NOT NULL AND (age < 18 OR age > 100)"}),
+    _quality_sql("store_raw", "date", {}),
+])
+
+DESCRIPTION_WORD_COUNTS_SQL = f"""
+SELECT lower(w) AS word, COUNT(*) AS count
+FROM (SELECT unnest(regexp_extract_all(product_description, '\\p{{L}}+')) AS w
+      FROM ({SILVER_PRODUCTS_SQL}) p WHERE product_description IS NOT NULL) x
+GROUP BY lower(w)
+"""
