@@ -25,3 +25,15 @@ def sql_rows(con, sql: str) -> list[tuple]:
 
 def _key(row):
     return tuple((v is None, str(v)) for v in row)
+
+
+def write_landing_file(root: str, delivery: str, name: str, lines: list[str], landed: float) -> str:
+    """Write one landing file ``<root>/<delivery>/<name>`` and stamp its landing time."""
+    import os
+
+    path = os.path.join(root, delivery, name)
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write("".join(line + "\n" for line in lines))
+    os.utime(path, (landed, landed))
+    return path
