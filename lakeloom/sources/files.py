@@ -13,14 +13,18 @@ from pyspark.sql.types import StructType
 
 
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> str:
-    df.write.mode(mode).option("header", header).csv(path)
+    """Write CSV; text keeps its leading and trailing white space (Spark trims it by default)."""
+    (df.write.mode(mode).option("header", header)
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .csv(path))
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              header: bool = False) -> DataFrame:
     """Read CSV; without a schema every column is text named ``_c0``, ``_c1``, ..."""
-    reader = spark.read.option("header", header)
+    reader = (spark.read.option("header", header)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
