@@ -29,9 +29,15 @@ def distinct_counts(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
 
 def approx_distinct_counts(df: DataFrame, columns: Mapping[str, str],
-                           rsd: float = 0.01) -> DataFrame:
-    """One row of HyperLogLog++ estimates of distinct non-NULL values."""
-    return df.agg(*[F.approx_count_distinct(src, rsd).cast("bigint").alias(out)
+                           lg_config_k: int = 14) -> DataFrame:
+    """One row of HyperLogLog estimates of distinct non-NULL values.
+
+    Uses mergeable DataSketches HLL sketches (relative standard error about
+    0.8% at ``lg_config_k`` 14).  Their compact binary buffers keep the
+    aggregation cheap; Spark's ``approx_count_distinct`` at a similar error
+    carries over a thousand buffer fields per column.
+    """
+    return df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(src, lg_config_k)).cast("bigint").alias(out)
                     for out, src in columns.items()])
 
 

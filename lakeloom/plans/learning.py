@@ -50,7 +50,8 @@ AMOUNT_FEATURES = ["product_id", "store_id"]
 
 def amount_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Predict sale amounts from product and store; report test and baseline errors."""
-    rows = (retail.silver_transactions(spark, folder)
+    rows = (retail.silver_transactions(spark, folder, ("product_id", "store_id", "customer_id",
+                                                       "transaction_date", "transaction_amount"))
             .filter(F.col("transaction_amount").isNotNull())
             .select("transaction_id", "product_id", "store_id", "customer_id", "transaction_date",
                     "transaction_amount"))
@@ -68,7 +69,7 @@ def amount_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _category_spend(spark: SparkSession, folder: str):
-    gold = retail.gold_frame(spark, folder)
+    gold = retail.gold_frame(spark, folder, ("customer_id", "product_category", "transaction_amount"))
     sales = gold.filter(F.col("customer_id").isNotNull() & F.col("product_category").isNotNull()
                         & F.col("transaction_amount").isNotNull())
     return ml.spend_matrix(sales, "customer_id", "product_category", "transaction_amount")
@@ -92,7 +93,7 @@ def category_spend_pca(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Ten products per customer from purchase counts, by implicit ALS."""
-    gold = retail.gold_frame(spark, folder)
+    gold = retail.gold_frame(spark, folder, ("customer_id", "product_id"))
     counts = (gold.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
               .groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("purchases")))
     return ml.recommend(counts, "customer_id", "product_id", "purchases", k=10)

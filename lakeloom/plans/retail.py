@@ -13,11 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeloom.entities import CUSTOMERS, PRODUCTS, STORES
+from lakeloom.entities import CUSTOMERS, FOREIGN_KEYS, PRODUCTS, STORES
 from lakeloom.functions import dates, money
 from lakeloom.functions.text import product_label
 from lakeloom.operators import profiling
 from lakeloom.operators.dedup import dedup_rows
+from lakeloom.operators.star import star_join
 from lakeloom.plans import reports, silver
 from lakeloom.plans.gold import assert_unique, create_gold_view, gold_sales
 from lakeloom.session import scratch_dir
@@ -36,8 +37,10 @@ def bronze_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed(spark, folder, "txn_raw")
 
 
-def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return silver.silver_transactions(bronze_transactions(spark, folder))
+def silver_transactions(spark: SparkSession, folder: str,
+                        columns: tuple[str, ...] = silver.RECORD_COLUMNS) -> DataFrame:
+    """Silver transactions; ``columns`` limits the record columns carried."""
+    return silver.silver_transactions(bronze_transactions(spark, folder), columns=columns)
 
 
 def silver_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,10 +55,27 @@ def silver_stores(spark: SparkSession, folder: str) -> DataFrame:
     return silver.silver_dimension(read_feed(spark, folder, STORES.feed), STORES)
 
 
-def gold_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """Gold sales as a DataFrame, straight from the raw feeds."""
-    return gold_sales(silver_transactions(spark, folder), silver_products(spark, folder),
-                      silver_customers(spark, folder), silver_stores(spark, folder))
+def gold_frame(spark: SparkSession, folder: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Gold sales as a DataFrame, straight from the raw feeds.
+
+    With ``columns``, only those gold columns are returned, and only the
+    transaction columns they need (keys of the joined dimensions included)
+    are carried through de-duplication; unused dimensions are not joined.
+    """
+    if columns is None:
+        return gold_sales(silver_transactions(spark, folder), silver_products(spark, folder),
+                          silver_customers(spark, folder), silver_stores(spark, folder))
+    needed = {c for c in columns if c in silver.RECORD_COLUMNS}
+    dims = []
+    for dim, builder in ((STORES, silver_stores), (PRODUCTS, silver_products),
+                         (CUSTOMERS, silver_customers)):
+        names = {src: dst for src, dst in dim.gold_names.items() if dst in columns}
+        if names:
+            fk = FOREIGN_KEYS[dim.name]
+            needed.add(fk)
+            dims.append((builder(spark, folder), fk, dim.key, names))
+    fact = silver_transactions(spark, folder, tuple(c for c in silver.RECORD_COLUMNS if c in needed))
+    return star_join(fact, dims, "left").select(*columns)
 
 
 def write_silver_dimensions(spark: SparkSession, folder: str, house: Lakehouse) -> None:
@@ -96,7 +116,8 @@ def gold_sales_view(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions and revenue per category, from the raw feeds, no stream or catalog."""
-    return reports.category_revenue(gold_frame(spark, folder))
+    return reports.category_revenue(
+        gold_frame(spark, folder, ("product_category", "transaction_amount")))
 
 
 def _refreshed_summary(spark: SparkSession, label: str, df: DataFrame) -> DataFrame:
@@ -107,51 +128,61 @@ def _refreshed_summary(spark: SparkSession, label: str, df: DataFrame) -> DataFr
 
 
 def store_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return _refreshed_summary(spark, "store_revenue", reports.store_revenue(gold_frame(spark, folder)))
+    return _refreshed_summary(spark, "store_revenue", reports.store_revenue(gold_frame(
+        spark, folder, ("store_id", "store_name", "store_city", "customer_id", "transaction_amount"))))
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return _refreshed_summary(spark, "monthly_revenue",
-                              reports.monthly_revenue(gold_frame(spark, folder)))
+                              reports.monthly_revenue(gold_frame(
+                                  spark, folder, ("transaction_date", "receipt_id", "transaction_amount"))))
 
 
 def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return _refreshed_summary(spark, "customer_revenue",
-                              reports.customer_revenue(gold_frame(spark, folder)))
+                              reports.customer_revenue(gold_frame(
+                                  spark, folder, ("customer_id", "customer_name", "receipt_id",
+                                                  "transaction_amount", "transaction_date"))))
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_products_per_category(gold_frame(spark, folder), 5)
+    return reports.top_products_per_category(gold_frame(
+        spark, folder, ("product_category", "product_id", "product_name", "transaction_amount")), 5)
 
 
 def category_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.category_amount_quantiles(gold_frame(spark, folder))
+    return reports.category_amount_quantiles(
+        gold_frame(spark, folder, ("product_category", "transaction_amount")))
 
 
 def receipt_line_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.receipt_line_counts(silver_transactions(spark, folder))
+    return reports.receipt_line_counts(silver_transactions(
+        spark, folder, ("receipt_id", "product_id", "customer_id", "store_id", "transaction_amount")))
 
 
 def store_amount_range(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.store_amount_range(silver_transactions(spark, folder))
+    return reports.store_amount_range(
+        silver_transactions(spark, folder, ("store_id", "transaction_amount")))
 
 
 def amount_describe(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.amount_describe(silver_transactions(spark, folder))
+    return reports.amount_describe(silver_transactions(spark, folder, ("transaction_amount",)))
 
 
 def store_month_grid(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.store_month_grid(silver_stores(spark, folder), silver_transactions(spark, folder))
+    return reports.store_month_grid(silver_stores(spark, folder), silver_transactions(
+        spark, folder, ("store_id", "transaction_date", "transaction_amount")))
 
 
 def orphan_product_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.orphan_product_sales(silver_transactions(spark, folder),
-                                        silver_products(spark, folder))
+    return reports.orphan_product_sales(
+        silver_transactions(spark, folder, ("product_id", "transaction_amount")),
+        silver_products(spark, folder))
 
 
 def transactions_with_products(spark: SparkSession, folder: str) -> DataFrame:
     """Inner join on differently named keys; both key columns are kept."""
-    txn = silver_transactions(spark, folder)
+    txn = silver_transactions(spark, folder, ("product_id", "transaction_amount"))
     prod = silver_products(spark, folder)
     return (txn.join(prod, txn["product_id"] == prod["id"], "inner")
             .select(txn["transaction_id"], txn["product_id"], txn["transaction_amount"],
@@ -160,7 +191,8 @@ def transactions_with_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Landing day, days late, a 30-day due date and ISO text per transaction."""
-    rows = silver.silver_transactions(bronze_transactions(spark, folder), extra=("landed_at",))
+    rows = silver.silver_transactions(bronze_transactions(spark, folder), extra=("landed_at",),
+                                      columns=("transaction_date",))
     d = F.col("transaction_date")
     landed = dates.utc_day("landed_at")
     return rows.select("transaction_id", "transaction_date", landed.alias("landed_day"),
@@ -170,14 +202,14 @@ def transaction_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def amount_cents(spark: SparkSession, folder: str) -> DataFrame:
-    return silver_transactions(spark, folder).select(
+    return silver_transactions(spark, folder, ("transaction_amount",)).select(
         "transaction_id", money.cents().alias("amount_cents"),
         money.whole_units().alias("whole_units"))
 
 
 def transaction_weekday(spark: SparkSession, folder: str) -> DataFrame:
     d = F.col("transaction_date")
-    return silver_transactions(spark, folder).select(
+    return silver_transactions(spark, folder, ("transaction_date",)).select(
         "transaction_id", dates.iso_weekday(d).alias("weekday_number"),
         dates.weekday_name(d).alias("weekday_name"))
 

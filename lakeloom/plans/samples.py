@@ -19,12 +19,12 @@ def transaction_sample_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_stratified_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Five percent of each known category's sales; none without a category."""
-    gold = retail.gold_frame(spark, folder).select(
-        "transaction_id", "product_category", "transaction_amount")
+    gold = retail.gold_frame(spark, folder, ("transaction_id", "product_category",
+                                              "transaction_amount"))
     fraction = F.when(F.col("product_category").isNotNull(), F.lit(0.05)).otherwise(F.lit(0.0))
     return sampling.stratified_sample(gold, fraction, 7)
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
-    txn = retail.silver_transactions(spark, folder).select("transaction_id")
+    txn = retail.silver_transactions(spark, folder, ()).select("transaction_id")
     return sampling.split_labels(txn, [0.8, 0.2], ["train", "test"], 11)

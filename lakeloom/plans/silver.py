@@ -23,33 +23,41 @@ def transaction_rejects(bronze: DataFrame) -> DataFrame:
     return bronze.filter(F.col("id").isNull())
 
 
-def first_landed(bronze: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+RECORD_COLUMNS = ("product_id", "customer_id", "store_id", "receipt_id", "transaction_date",
+                  "transaction_amount")
+
+
+def first_landed(bronze: DataFrame, extra: tuple[str, ...] = (),
+                 columns: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
     """The first-landed bronze record of every non-NULL id.
 
-    ``extra`` provenance columns (for example ``landed_at``) are kept beside
-    the transaction columns.
+    Only ``columns`` of the record (and ``extra`` provenance columns, such as
+    ``landed_at``) are carried through the survivor aggregation, so a job
+    that needs two columns reads and shuffles two columns plus the keys.
     """
-    cols = ["id", "product_id", "customer_id", "store_id", "receipt_id",
-            "transaction_date", "transaction_amount", *LANDING_ORDER]
-    rows = bronze.filter(F.col("id").isNotNull()).select(*cols)
+    payload = [c for c in RECORD_COLUMNS if c in columns]
+    carried = list(dict.fromkeys([*payload, *extra, *LANDING_ORDER]))
+    rows = bronze.filter(F.col("id").isNotNull()).select("id", *carried)
     survivors = keep_first(rows, ["id"], [F.col(c) for c in LANDING_ORDER])
-    return survivors.select(*cols[:7], *extra)
+    return survivors.select("id", *payload, *extra)
 
 
 def type_transactions(records: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Rename and type bronze transaction columns to the silver layout."""
-    return records.select(
-        F.col("id").alias("transaction_id"),
-        "product_id", "customer_id", "store_id", "receipt_id",
-        parse_day("transaction_date").alias("transaction_date"),
-        "transaction_amount",
-        *extra,
-    )
+    """Rename and type bronze transaction columns to the silver layout.
+
+    Columns absent from ``records`` are left out.
+    """
+    present = set(records.columns)
+    typed = {"transaction_date": parse_day("transaction_date").alias("transaction_date")}
+    out = [F.col("id").alias("transaction_id")]
+    out += [typed.get(c, F.col(c)) for c in RECORD_COLUMNS if c in present]
+    return records.select(*out, *[c for c in extra if c not in RECORD_COLUMNS])
 
 
-def silver_transactions(bronze: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def silver_transactions(bronze: DataFrame, extra: tuple[str, ...] = (),
+                        columns: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
     """Batch form of the silver transaction stage: one typed row per id."""
-    return type_transactions(first_landed(bronze, extra), extra)
+    return type_transactions(first_landed(bronze, extra, columns), extra)
 
 
 def silver_dimension(feed: DataFrame, dim: Dimension) -> DataFrame:

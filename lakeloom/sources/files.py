@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -58,13 +59,20 @@ def read_format(spark: SparkSession, path: str, fmt: str, **options: str) -> Dat
 
 
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], fmt: str = "parquet",
-                      mode: str = "errorifexists") -> str:
+                      mode: str = "errorifexists", tasks: int | None = None,
+                      max_records_per_file: int = 5_000_000) -> str:
     """One folder per value of ``columns`` (NULL gets Spark's default-partition folder).
 
-    Rows are clustered by the partition columns first, so each task writes
-    few folders and no folder gets a file from every task.
+    Rows are range-partitioned on the partition columns plus a row hash, so
+    each task writes a contiguous run of folders, and a value holding a large
+    share of the rows is split over several tasks instead of one.  ``tasks``
+    defaults to the cluster's parallelism; files are capped at
+    ``max_records_per_file`` rows.
     """
-    (df.repartition(*columns).write.mode(mode).format(fmt)
+    n = tasks or df.sparkSession.sparkContext.defaultParallelism
+    salt = F.xxhash64(*[F.col(c) for c in df.columns])
+    (df.repartitionByRange(n, *[F.col(c) for c in columns], salt)
+       .write.mode(mode).format(fmt).option("maxRecordsPerFile", max_records_per_file)
        .partitionBy(*columns).save(path))
     return path
 
