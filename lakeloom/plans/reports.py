@@ -143,3 +143,29 @@ def describe_column(df: DataFrame, column: str) -> DataFrame:
     return stats.select(F.expr(
         "stack(5, 'count', `count`, 'mean', mean, 'stddev', stddev, 'min', `min`, 'max', `max`)"
         " AS (summary, value)"))
+
+
+def cohort_retention(gold: DataFrame) -> DataFrame:
+    """Customers of each first-purchase month still buying ``months_since`` months later.
+
+    Sales are first reduced to distinct (customer, month) pairs, so the join
+    to each customer's cohort moves one row per active customer-month.
+    """
+    active = (gold.filter(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+              .select("customer_id", month_start("transaction_date").alias("month")).distinct())
+    cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    return (active.join(cohorts, "customer_id")
+            .select("cohort_month",
+                    F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+                    "customer_id")
+            .groupBy("cohort_month", "months_since")
+            .agg(F.count(F.lit(1)).alias("customers")))
+
+
+def category_monthly_share(gold: DataFrame) -> DataFrame:
+    """Each category's revenue per sale month and its share of that month's revenue."""
+    per = (gold.filter(F.col("transaction_date").isNotNull() & F.col("transaction_amount").isNotNull())
+           .groupBy(month_start("transaction_date").alias("month"), "product_category")
+           .agg(revenue().alias("revenue")))
+    month_total = F.sum("revenue").over(Window.partitionBy("month"))
+    return per.withColumn("share", (F.col("revenue") / month_total).cast("double"))

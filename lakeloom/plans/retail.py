@@ -314,3 +314,15 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     house.write(report.select("table_name", "rule", F.col("failing").cast("bigint")),
                 "gold", "data_quality_report")
     return house.read("gold", "data_quality_report")
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly cohorts of first purchases and how many return in later months."""
+    return reports.cohort_retention(
+        gold_frame(spark, folder, ("customer_id", "transaction_date")))
+
+
+def category_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per category and month, with the category's share of the month."""
+    return reports.category_monthly_share(
+        gold_frame(spark, folder, ("product_category", "transaction_date", "transaction_amount")))

@@ -289,3 +289,26 @@ FROM (SELECT unnest(regexp_extract_all(product_description, '\\p{{L}}+')) AS w
       FROM ({SILVER_PRODUCTS_SQL}) p WHERE product_description IS NOT NULL) x
 GROUP BY lower(w)
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month
+  FROM ({GOLD_SALES_SQL}) g WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL),
+cohorts AS (SELECT customer_id, MIN(month) AS cohort_month FROM active GROUP BY customer_id)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+       COUNT(*) AS customers
+FROM active a JOIN cohorts c ON a.customer_id = c.customer_id
+GROUP BY 1, 2
+"""
+
+CATEGORY_MONTHLY_SHARE_SQL = f"""
+WITH per AS (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month, product_category,
+         {_REVENUE} AS revenue
+  FROM ({GOLD_SALES_SQL}) g
+  WHERE transaction_date IS NOT NULL AND transaction_amount IS NOT NULL
+  GROUP BY 1, 2)
+SELECT month, product_category, revenue,
+       CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY month) AS DOUBLE) AS share
+FROM per
+"""
