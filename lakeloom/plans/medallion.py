@@ -38,14 +38,14 @@ def build_silver_dimensions(house: Lakehouse) -> None:
 
 
 def refresh(house: Lakehouse, landing_root: str, feeds: Mapping[str, DataFrame],
-            trigger: Trigger = Trigger.available_now()) -> str:
+            trigger: Trigger = Trigger.available_now(), layout: str = "files") -> str:
     """Carry newly landed data through every layer; returns the gold view name.
 
     ``feeds`` maps ``products``, ``customers`` and ``stores`` to the current
-    dimension feeds.
+    dimension feeds; ``layout`` is the landing layout (see ``read_landing``).
     """
     house.create_namespaces()
-    stages.run_bronze_transactions(house, landing_root, trigger)
+    stages.run_bronze_transactions(house, landing_root, trigger, layout=layout)
     load_bronze_dimensions(house, feeds)
     stages.run_silver_transactions(house, trigger)
     build_silver_dimensions(house)

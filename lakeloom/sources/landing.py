@@ -18,7 +18,7 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, DoubleType, LongType, StringType, StructField,
-                               StructType)
+                               StructType, TimestampType)
 
 from lakeloom.entities import LANDING_TRANSACTION
 
@@ -111,9 +111,35 @@ class small_files:
         return False
 
 
+# Landing lines that already carry their provenance, as a collector writes them
+# (JSON lines, one object per landed line).
+LANDING_LINE = StructType([
+    StructField("source_file", StringType()),
+    StructField("line_no", LongType()),
+    StructField("landed_at", TimestampType()),
+    StructField("line", StringType()),
+])
+
+FILES, LINES = "files", "lines"
+
+
 def read_landing(spark: SparkSession, root: str, glob: str = "*", stream: bool = False,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every landing file under ``root`` as provenance-tagged lines."""
+                 max_files_per_trigger: int | None = None, layout: str = FILES) -> DataFrame:
+    """Every landed line under ``root`` as ``source_file, line_no, landed_at, line``.
+
+    ``layout`` ``files``: raw landing files in delivery folders; provenance
+    comes from the file (name in its delivery, position, modification time).
+    ``lines``: JSON-lines files whose objects already carry the four fields,
+    as written by a collector that records where each line came from; they
+    are read with that declared schema.
+    """
+    if layout == LINES:
+        reader = spark.readStream if stream else spark.read
+        reader = reader.schema(LANDING_LINE).option("recursiveFileLookup", True).option(
+            "pathGlobFilter", "*.json").option("mode", "FAILFAST")
+        if stream and max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.json(root)
     return landing_lines(landing_files(spark, root, glob, stream, max_files_per_trigger), root)
 
 

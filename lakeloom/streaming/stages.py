@@ -34,10 +34,11 @@ def _append_table(stream: DataFrame, house: Lakehouse, layer: str, name: str,
 
 
 def bronze_transaction_records(spark: SparkSession, landing_root: str,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               layout: str = landing.FILES) -> DataFrame:
     """A stream of landed transaction records in bronze layout, values unchanged."""
     lines = landing.read_landing(spark, landing_root, "*.json", stream=True,
-                                 max_files_per_trigger=max_files_per_trigger)
+                                 max_files_per_trigger=max_files_per_trigger, layout=layout)
     parsed = lines.withColumn("_r", F.from_json("line", LANDING_TRANSACTION))
     return parsed.select(*[F.col("_r")[f.name].alias(f.name) for f in LANDING_TRANSACTION.fields],
                          "source_file", "line_no", "landed_at")
@@ -45,9 +46,10 @@ def bronze_transaction_records(spark: SparkSession, landing_root: str,
 
 def run_bronze_transactions(house: Lakehouse, landing_root: str,
                             trigger: Trigger = Trigger.available_now(),
-                            max_files_per_trigger: int | None = None) -> str:
+                            max_files_per_trigger: int | None = None,
+                            layout: str = landing.FILES) -> str:
     """Stream newly landed transaction files into ``bronze.transactions``."""
-    records = bronze_transaction_records(house.spark, landing_root, max_files_per_trigger)
+    records = bronze_transaction_records(house.spark, landing_root, max_files_per_trigger, layout)
     _append_table(records, house, "bronze", "transactions", trigger)
     return house.table("bronze", "transactions")
 
@@ -92,7 +94,8 @@ def read_rejects(house: Lakehouse) -> DataFrame:
 
 
 def stored_landing_schema(spark: SparkSession, store: landing.SchemaStore, landing_root: str,
-                          glob: str, declared=None, reinfer: bool = False):
+                          glob: str, declared=None, reinfer: bool = False,
+                          layout: str = landing.FILES):
     """The stream's schema: stored on first run, reused on every later run.
 
     On first run (or when ``reinfer`` is set) the schema is the ``declared``
@@ -106,7 +109,7 @@ def stored_landing_schema(spark: SparkSession, store: landing.SchemaStore, landi
         raise landing.NothingLandedError(
             f"no landing file under {landing_root} and no schema stored at {store.location}")
     if declared is None:
-        lines = landing.read_landing(spark, landing_root, glob)
+        lines = landing.read_landing(spark, landing_root, glob, layout=layout)
         declared = landing.schema_from_field_types(landing.infer_field_types(lines).collect())
     store.save(declared)
     return declared
@@ -114,12 +117,12 @@ def stored_landing_schema(spark: SparkSession, store: landing.SchemaStore, landi
 
 def run_landing_json(house: Lakehouse, landing_root: str, name: str = "landed_transactions",
                      trigger: Trigger = Trigger.available_now(), declared=LANDING_TRANSACTION,
-                     reinfer: bool = False) -> str:
+                     reinfer: bool = False, layout: str = landing.FILES) -> str:
     """Append JSON landing records, parsed with the stored schema, to a bronze table."""
     spark = house.spark
     store = landing.SchemaStore(spark, f"{house.path('bronze', '_schemas')}/{name}")
-    schema = stored_landing_schema(spark, store, landing_root, "*.json", declared, reinfer)
-    lines = landing.read_landing(spark, landing_root, "*.json", stream=True)
+    schema = stored_landing_schema(spark, store, landing_root, "*.json", declared, reinfer, layout)
+    lines = landing.read_landing(spark, landing_root, "*.json", stream=True, layout=layout)
     parsed = landing.parse_json_lines(lines.select("source_file", "line_no", "line"), schema)
     _append_table(parsed.drop("line", "malformed"), house, "bronze", name, trigger)
     return house.table("bronze", name)
@@ -169,10 +172,11 @@ BULK_LOAD_SCHEMA = ("source_file string, line_no bigint, id string, product_id b
                     "transaction_date string, transaction_amount double, malformed boolean")
 
 
-def run_bulk_load(house: Lakehouse, landing_root: str, name: str = "bulk_transactions") -> str:
+def run_bulk_load(house: Lakehouse, landing_root: str, name: str = "bulk_transactions",
+                  layout: str = landing.FILES) -> str:
     """Load every landing JSON file not loaded before, then stop; returns the table path."""
     house.create_namespaces()
-    lines = landing.read_landing(house.spark, landing_root, "*.json", stream=True)
+    lines = landing.read_landing(house.spark, landing_root, "*.json", stream=True, layout=layout)
     writer = (lines.writeStream.foreachBatch(bulk_load_writer(house, name))
               .option("checkpointLocation", house.checkpoint("bronze", name)))
     trigger = Trigger.available_now()

@@ -147,3 +147,17 @@ def test_medallion_refresh_twice_changes_nothing(spark, scratch):
     assert sorted(map(tuple, spark.table(view).collect())) == first
     got = {r.transaction_id: r.product_name for r in spark.table(view).collect()}
     assert got == {"a": "Kettle", "b": None}
+
+
+def test_lines_layout_keeps_single_repeated_lines(spark, scratch):
+    house, root = _house(spark, scratch), f"{scratch}/landing"
+    landed = datetime(2025, 3, 1, tzinfo=timezone.utc)
+    rows = [("txn/a.json", 1, landed, _rec("a")), ("txn/a.json", 2, landed, _rec("b")),
+            ("txn/a.json", 2, landed, _rec("b"))]
+    df = spark.createDataFrame(rows, landing.LANDING_LINE)
+    df.write.json(f"{root}/batch1")
+    stages.run_bronze_transactions(house, root, layout=landing.LINES)
+    got = sorted((r.id, r.line_no) for r in house.read("bronze", "transactions").collect())
+    assert got == [("a", 1), ("b", 2), ("b", 2)]
+    stages.run_silver_transactions(house)
+    assert house.read("silver", "transactions").count() == 2
