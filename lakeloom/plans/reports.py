@@ -92,13 +92,14 @@ def store_month_grid(stores: DataFrame, silver: DataFrame) -> DataFrame:
 
     Sales are aggregated to (store, month) before the grid is formed, and the
     grid is generated per store from the period's bounds (two scalar
-    subqueries), so its size is stores x months and no raw rows are paired.
+    subqueries over the aggregated sales), so its size is stores x months
+    and no raw rows are paired.
     """
     dated = silver.filter(F.col("transaction_date").isNotNull())
     sales = (dated.groupBy("store_id", month_start("transaction_date").alias("month"))
              .agg(F.count(F.lit(1)).alias("transactions"), revenue().alias("revenue")))
-    first = dated.agg(month_start(F.min("transaction_date"))).scalar()
-    last = dated.agg(month_start(F.max("transaction_date"))).scalar()
+    first = sales.agg(F.min("month")).scalar()
+    last = sales.agg(F.max("month")).scalar()
     months = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
     grid = (stores.select(F.col("id").alias("store_id")).distinct()
             .select("store_id", F.explode(months).alias("month")))
