@@ -10,13 +10,15 @@ import logging
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
+                                       NaiveBayes, RandomForestClassifier)
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, PCA, RegexTokenizer,
                                 StandardScaler, StringIndexer, VectorAssembler)
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression,
+                                   LinearRegression, RandomForestRegressor)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,9 +27,46 @@ log = logging.getLogger(__name__)
 INT32_MAX = 2 ** 31 - 1
 
 
+def classifier(method: str, features: str, label: str, prediction: str, seed: int = 1):
+    """A Spark ML classifier by family name.
+
+    ``bayes`` (multinomial naive Bayes, one pass, suits word counts),
+    ``logistic``, ``tree``, ``forest`` or ``gbt`` (binary labels only).
+    """
+    common = {"featuresCol": features, "labelCol": label, "predictionCol": prediction}
+    if method == "bayes":
+        return NaiveBayes(smoothing=1.0, modelType="multinomial", **common)
+    if method == "logistic":
+        return LogisticRegression(maxIter=50, regParam=1e-3, family="multinomial", **common)
+    if method == "tree":
+        return DecisionTreeClassifier(seed=seed, maxDepth=10, **common)
+    if method == "forest":
+        return RandomForestClassifier(seed=seed, numTrees=50, maxDepth=10, **common)
+    if method == "gbt":
+        return GBTClassifier(seed=seed, maxIter=30, **common)
+    raise ValueError(f"unknown classifier family {method!r}")
+
+
+def regressor(method: str, features: str, label: str, prediction: str, seed: int = 1):
+    """A Spark ML regressor by family name: ``linear``, ``glm``, ``tree``, ``forest``, ``gbt``."""
+    common = {"featuresCol": features, "labelCol": label, "predictionCol": prediction}
+    if method == "linear":
+        return LinearRegression(regParam=1e-3, elasticNetParam=0.0, maxIter=100, **common)
+    if method == "glm":
+        return GeneralizedLinearRegression(family="gaussian", link="identity", regParam=1e-3,
+                                           maxIter=50, **common)
+    if method == "tree":
+        return DecisionTreeRegressor(seed=seed, maxDepth=10, **common)
+    if method == "forest":
+        return RandomForestRegressor(seed=seed, numTrees=50, maxDepth=10, **common)
+    if method == "gbt":
+        return GBTRegressor(seed=seed, maxIter=30, **common)
+    raise ValueError(f"unknown regressor family {method!r}")
+
+
 def train_text_classifier(labelled: DataFrame, text_cols: list[str], label: str,
-                          num_features: int = 1 << 16):
-    """Multinomial naive Bayes over hashed word counts of ``text_cols``.
+                          num_features: int = 1 << 16, method: str = "bayes"):
+    """A classifier over hashed word counts of ``text_cols`` (naive Bayes by default).
 
     Labels are compared as exact text.  Returns a fitted pipeline whose
     ``predicted_label`` column holds one of the training labels.
@@ -38,9 +77,8 @@ def train_text_classifier(labelled: DataFrame, text_cols: list[str], label: str,
     tokens = RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+",
                             toLowercase=True)
     tf = HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=num_features)
-    nb = NaiveBayes(featuresCol="_features", labelCol="_label", predictionCol="_prediction",
-                    smoothing=1.0, modelType="multinomial")
-    pipe = Pipeline(stages=[indexer, tokens, tf, nb])
+    model = classifier(method, "_features", "_label", "_prediction")
+    pipe = Pipeline(stages=[indexer, tokens, tf, model])
     model = pipe.fit(data)
     back = IndexToString(inputCol="_prediction", outputCol="predicted_label",
                          labels=model.stages[0].labels)
@@ -60,14 +98,17 @@ def accuracy(scored: DataFrame, label: str, predicted: str = "predicted_label")
     return row["a"]
 
 
-def train_amount_regressor(train: DataFrame, categorical: list[str], label: str):
-    """Linear model on one-hot encoded categorical keys (unseen keys share a bucket)."""
+def train_amount_regressor(train: DataFrame, categorical: list[str], label: str,
+                           method: str = "linear"):
+    """A regressor on one-hot encoded categorical keys (unseen keys share a bucket).
+
+    ``method`` picks the family (see :func:`regressor`); linear by default.
+    """
     idx = [StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep") for c in categorical]
     enc = OneHotEncoder(inputCols=[f"_{c}_idx" for c in categorical],
                         outputCols=[f"_{c}_vec" for c in categorical], handleInvalid="keep")
     vec = VectorAssembler(inputCols=[f"_{c}_vec" for c in categorical], outputCol="_features")
-    lr = LinearRegression(featuresCol="_features", labelCol=label, predictionCol="predicted",
-                          regParam=1e-3, elasticNetParam=0.0, maxIter=100)
+    lr = regressor(method, "_features", label, "predicted")
     prepared = train
     for c in categorical:
         prepared = prepared.withColumn(c, F.col(c).cast("string"))

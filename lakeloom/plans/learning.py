@@ -26,7 +26,7 @@ def _report(spark: SparkSession, job: str, metrics: dict[str, float | None]) ->
                 "gold", "model_metrics")
 
 
-def product_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
+def product_category_classifier(spark: SparkSession, folder: str, method: str = "bayes") -> DataFrame:
     """Predict categories of products that have none, from name and description.
 
     Seed 3 holds out a fifth of the labelled products; accuracy on them is
@@ -36,11 +36,12 @@ def product_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
     labelled = products.filter(F.col("product_category").isNotNull())
     train, held_out = labelled.randomSplit([0.8, 0.2], seed=3)
     cols = ["product_name", "product_description"]
-    scored = ml.classify(ml.train_text_classifier(train, cols, "product_category"), held_out)
+    scored = ml.classify(ml.train_text_classifier(train, cols, "product_category", method=method),
+                         held_out)
     _report(spark, "product_category_classifier",
             {"held_out_accuracy": ml.accuracy(scored, "product_category"),
              "held_out_rows": float(held_out.count())})
-    model = ml.train_text_classifier(labelled, cols, "product_category")
+    model = ml.train_text_classifier(labelled, cols, "product_category", method=method)
     missing = products.filter(F.col("product_category").isNull())
     return ml.classify(model, missing).select("id", F.col("predicted_label").alias("predicted_category"))
 
@@ -48,7 +49,7 @@ def product_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
 AMOUNT_FEATURES = ["product_id", "store_id"]
 
 
-def amount_regression(spark: SparkSession, folder: str) -> DataFrame:
+def amount_regression(spark: SparkSession, folder: str, method: str = "linear") -> DataFrame:
     """Predict sale amounts from product and store; report test and baseline errors."""
     rows = (retail.silver_transactions(spark, folder, ("product_id", "store_id", "customer_id",
                                                        "transaction_date", "transaction_amount"))
@@ -57,7 +58,7 @@ def amount_regression(spark: SparkSession, folder: str) -> DataFrame:
                     "transaction_amount"))
     train, test = rows.randomSplit([0.8, 0.2], seed=5)
     train = train.cache()
-    model = ml.train_amount_regressor(train, AMOUNT_FEATURES, "transaction_amount")
+    model = ml.train_amount_regressor(train, AMOUNT_FEATURES, "transaction_amount", method)
     scored = ml.predict_amounts(model, test, AMOUNT_FEATURES).select(
         "transaction_id", "transaction_amount", F.col("predicted").cast("double"))
     mean = train.agg(F.avg("transaction_amount")).collect()[0][0]

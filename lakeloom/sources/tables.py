@@ -88,3 +88,10 @@ def replace_table(house: Lakehouse, df: DataFrame, layer: str, name: str) -> str
     else:
         house.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{version}'")
     return full
+
+
+def table_from_rows(spark: SparkSession, rows, names) -> DataFrame:
+    """A small table from Python tuples with column ``names``; types are inferred
+    (Python ints become bigint, floats double).  For lookup lists and fixtures
+    only: the rows pass through the driver."""
+    return spark.createDataFrame(list(rows), list(names))

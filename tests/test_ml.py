@@ -51,3 +51,13 @@ def test_segments_and_recommendations(spark, small):
     recs = learning.product_recommendations(spark, small)
     per_user = recs.groupBy("customer_id").count().agg(F.max("count")).collect()[0][0]
     assert per_user == 10
+
+
+def test_other_model_families(spark, small):
+    from lakeloom.plans import learning
+
+    for method in ("glm", "forest"):
+        scored = learning.amount_regression(spark, small, method=method)
+        assert scored.filter(F.col("predicted").isNull()).count() == 0
+    preds = learning.product_category_classifier(spark, small, method="logistic")
+    assert preds.count() >= 0
