@@ -39,8 +39,7 @@ def landing_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Infer the landing schema once, store it, and report it field by field."""
     house = new_lakehouse(spark, "schema")
     store = landing.SchemaStore(spark, f"{house.root}/_schemas/transactions")
-    fields = landing.infer_field_types(wave_lines(spark, folder))
-    store.save(landing.schema_from_field_types(fields.collect()))
+    landing.stored_or_inferred(store, wave_lines(spark, folder))
     stored = store.load()
     return spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in stored.fields],
                                  "field string, data_type string")

@@ -249,6 +249,17 @@ class SchemaStore:
          .coalesce(1).write.mode("overwrite").text(self.location))
 
 
+def stored_or_inferred(store: "SchemaStore", lines: DataFrame, reinfer: bool = False,
+                       line: str = "line") -> StructType:
+    """The stored schema, or (first time, or when ``reinfer``) one inferred from
+    ``lines`` and stored for every later run."""
+    schema = None if reinfer else store.load()
+    if schema is None:
+        schema = schema_from_field_types(infer_field_types(lines, line).collect())
+        store.save(schema)
+    return schema
+
+
 class NothingLandedError(RuntimeError):
     """No landing file is present and no schema was stored before."""
 

@@ -110,7 +110,7 @@ def stored_landing_schema(spark: SparkSession, store: landing.SchemaStore, landi
             f"no landing file under {landing_root} and no schema stored at {store.location}")
     if declared is None:
         lines = landing.read_landing(spark, landing_root, glob, layout=layout)
-        declared = landing.schema_from_field_types(landing.infer_field_types(lines).collect())
+        return landing.stored_or_inferred(store, lines, reinfer=True)
     store.save(declared)
     return declared
 

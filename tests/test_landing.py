@@ -88,3 +88,11 @@ def test_sql_scan_by_path_drops_broken_lines(spark, scratch):
                                                  '{"id": "2", "v": "x"}'], 1.7e9)
     df = landing.scan_json_sql(spark, f"{scratch}/*/*.json")
     assert sorted((r.id, r.v) for r in df.collect()) == [("1", "45.3"), ("2", "x")]
+
+
+def test_stored_schema_is_reused_until_reinference(spark, scratch):
+    store = landing.SchemaStore(spark, f"{scratch}/s")
+    first = landing.stored_or_inferred(store, _lines(spark))
+    wider = spark.createDataFrame([('{"extra": 1}',)], "line string")
+    assert landing.stored_or_inferred(store, wider) == first
+    assert "extra" in landing.stored_or_inferred(store, wider, reinfer=True).fieldNames()
