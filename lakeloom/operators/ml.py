@@ -6,9 +6,6 @@ coefficients and metrics reach the driver.
 
 from __future__ import annotations
 
-import logging
-import math
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        NaiveBayes, RandomForestClassifier)
@@ -22,8 +19,6 @@ from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, Generali
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
 INT32_MAX = 2 ** 31 - 1
 
 
@@ -86,16 +81,21 @@ def train_text_classifier(labelled: DataFrame, text_cols: list[str], label: str,
 
 
 def classify(model_parts, df: DataFrame) -> DataFrame:
+    """Score rows with a fitted text classifier; rows need no label.
+
+    Runs every fitted stage after the label indexer, then maps the predicted
+    index back to its label text.
+    """
     model, back, text = model_parts
-    scored = model.stages[1].transform(df.withColumn("_text", text))
-    scored = model.stages[3].transform(model.stages[2].transform(scored))
+    scored = df.withColumn("_text", text)
+    for stage in model.stages[1:]:
+        scored = stage.transform(scored)
     return back.transform(scored)
 
 
 def accuracy(scored: DataFrame, label: str, predicted: str = "predicted_label") -> float | None:
-    row = scored.agg(F.avg((F.col(label) == F.col(predicted)).cast("double")).alias("a"),
-                     F.count(F.lit(1)).alias("n")).collect()[0]
-    return row["a"]
+    """Share of rows whose predicted label equals the label (exact text); NULL if none."""
+    return scored.agg(F.avg((F.col(label) == F.col(predicted)).cast("double"))).collect()[0][0]
 
 
 def train_amount_regressor(train: DataFrame, categorical: list[str], label: str,
@@ -193,6 +193,3 @@ def recommend(interactions: DataFrame, user: str, item: str, strength: str, k: i
                     F.col("rec._i").cast("bigint").alias(item),
                     F.col("rec.rating").cast("double").alias("score")))
 
-
-def finite_or_none(x: float | None) -> float | None:
-    return None if x is None or (isinstance(x, float) and math.isnan(x)) else x

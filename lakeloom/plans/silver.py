@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.entities import SILVER_TRANSACTION_COLUMNS, Dimension
+from lakeloom.entities import Dimension
 from lakeloom.functions.dates import parse_day
 from lakeloom.operators.dedup import keep_first, latest_first, nulls_last
 
@@ -77,8 +77,6 @@ def silver_dimension(feed: DataFrame, dim: Dimension) -> DataFrame:
     return survivors.select(*out)
 
 
-SILVER_COLUMNS = SILVER_TRANSACTION_COLUMNS
-
 
 def new_silver_rows(bronze: DataFrame, existing: DataFrame | None) -> DataFrame:
     """Silver rows for ids of ``bronze`` that ``existing`` silver does not hold.

@@ -9,13 +9,20 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (coalescing and skew-join
-# splitting), UTC for every date derived from an instant, Arrow for Python.
+# splitting), UTC for every date derived from an instant, Arrow for Python,
+# and RocksDB for streaming state (exact de-duplication keeps one entry per
+# id, which outgrows executor memory; RocksDB keeps it on local disk and
+# checkpoints changes to the shared folder).  The state store provider is
+# fixed by a query's first checkpoint.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -1,6 +1,5 @@
 """Generators: repeatable under any partitioning, within the stated bounds."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.operators import generate as G

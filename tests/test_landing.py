@@ -2,9 +2,6 @@
 
 from datetime import datetime, timezone
 
-import pytest
-from pyspark.sql import functions as F
-
 from lakeloom.entities import LANDING_TRANSACTION
 from lakeloom.sources import landing
 
