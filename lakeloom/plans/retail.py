@@ -326,3 +326,19 @@ def category_monthly_share(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per category and month, with the category's share of the month."""
     return reports.category_monthly_share(
         gold_frame(spark, folder, ("product_category", "transaction_date", "transaction_amount")))
+
+
+def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files whose lines reached bronze more than once.
+
+    Per source file: distinct lines, bronze rows, lines seen more than once
+    and the most copies of any line (2 for a file delivered twice).
+    """
+    per_line = (bronze_transactions(spark, folder)
+                .groupBy("source_file", "line_no").agg(F.count(F.lit(1)).alias("copies")))
+    per_file = per_line.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("copies").alias("rows"),
+        F.count_if(F.col("copies") > 1).alias("repeated_lines"),
+        F.max("copies").cast("bigint").alias("max_copies"))
+    return per_file.filter(F.col("repeated_lines") > 0)

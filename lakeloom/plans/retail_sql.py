@@ -312,3 +312,11 @@ SELECT month, product_category, revenue,
        CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY month) AS DOUBLE) AS share
 FROM per
 """
+
+REDELIVERED_FILES_SQL = """
+SELECT source_file, COUNT(*) AS lines, SUM(copies) AS rows,
+       COUNT(*) FILTER (WHERE copies > 1) AS repeated_lines, MAX(copies) AS max_copies
+FROM (SELECT source_file, line_no, COUNT(*) AS copies FROM txn_raw GROUP BY 1, 2) l
+GROUP BY source_file
+HAVING COUNT(*) FILTER (WHERE copies > 1) > 0
+"""

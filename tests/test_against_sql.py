@@ -19,6 +19,7 @@ CASES = {
                                   retail_sql.TOP_PRODUCTS_PER_CATEGORY_SQL),
     "receipt_line_counts": (retail.receipt_line_counts, retail_sql.RECEIPT_LINE_COUNTS_SQL),
     "cohort_retention": (retail.cohort_retention, retail_sql.COHORT_RETENTION_SQL),
+    "redelivered_files": (retail.redelivered_files, retail_sql.REDELIVERED_FILES_SQL),
     "category_monthly_share": (retail.category_monthly_share, retail_sql.CATEGORY_MONTHLY_SHARE_SQL),
     "store_amount_range": (retail.store_amount_range, retail_sql.STORE_AMOUNT_RANGE_SQL),
     "amount_describe": (retail.amount_describe, retail_sql.AMOUNT_DESCRIBE_SQL),
