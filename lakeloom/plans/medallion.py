@@ -4,7 +4,8 @@ Stages run strictly in order, each finishing before the next reads its
 output: bronze transactions (stream), bronze dimensions (batch reload),
 silver transactions (stream), silver dimensions (batch), gold view.  Streams
 resume from their checkpoints, so a run with no new files appends nothing,
-and the dimension reloads rewrite identical content.
+and the dimension reloads rewrite identical content.  Dimension tables are
+replaced by version swaps, so the gold view stays readable during a refresh.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from lakeloom.entities import CUSTOMERS, PRODUCTS, STORES
 from lakeloom.plans import silver
 from lakeloom.plans.gold import assert_unique, create_gold_view
-from lakeloom.sources.tables import Lakehouse
+from lakeloom.sources.tables import Lakehouse, replace_table
 from lakeloom.streaming import stages
 from lakeloom.streaming.runner import Trigger
 
@@ -24,17 +25,21 @@ DIMENSIONS = {d.name: d for d in (PRODUCTS, CUSTOMERS, STORES)}
 
 
 def load_bronze_dimensions(house: Lakehouse, feeds: Mapping[str, DataFrame]) -> None:
-    """Reload each dimension feed unchanged into bronze, replacing the table."""
+    """Reload each dimension feed unchanged into bronze, replacing the table.
+
+    Each reload is written as a new version and the table is repointed, so
+    readers see the previous or the new feed, never a partial one.
+    """
     for name, feed in feeds.items():
-        house.write(feed, "bronze", name, mode="overwrite")
+        replace_table(house, feed, "bronze", name)
 
 
 def build_silver_dimensions(house: Lakehouse) -> None:
-    """Type and de-duplicate each bronze dimension into silver, replacing it."""
+    """Type and de-duplicate each bronze dimension into silver, replacing it atomically."""
     for name, dim in DIMENSIONS.items():
         if house.exists("bronze", name):
-            house.write(silver.silver_dimension(house.read("bronze", name), dim),
-                        "silver", name, mode="overwrite")
+            replace_table(house, silver.silver_dimension(house.read("bronze", name), dim),
+                          "silver", name)
 
 
 def refresh(house: Lakehouse, landing_root: str, feeds: Mapping[str, DataFrame],

@@ -22,12 +22,18 @@ from lakeloom.streaming.runner import Trigger, finish
 
 
 def _append_table(stream: DataFrame, house: Lakehouse, layer: str, name: str,
-                  trigger: Trigger) -> None:
-    """Append a stream to a table; its checkpoint sits beside the table."""
+                  trigger: Trigger, partition_by: tuple[str, ...] = ()) -> None:
+    """Append a stream to a table; its checkpoint sits beside the table.
+
+    ``partition_by`` lays the table out in one folder per value of those
+    columns, which later reads filtering on them prune.
+    """
     house.create_namespaces()
     writer = (stream.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", house.checkpoint(layer, name))
               .option("path", house.path(layer, name)))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     with landing.small_files(house.spark):
         finish(trigger.apply(writer).toTable(house.table(layer, name)), trigger)
     house.spark.catalog.refreshTable(house.table(layer, name))
@@ -47,10 +53,15 @@ def bronze_transaction_records(spark: SparkSession, landing_root: str,
 def run_bronze_transactions(house: Lakehouse, landing_root: str,
                             trigger: Trigger = Trigger.available_now(),
                             max_files_per_trigger: int | None = None,
-                            layout: str = landing.FILES) -> str:
-    """Stream newly landed transaction files into ``bronze.transactions``."""
+                            layout: str = landing.FILES,
+                            partition_by: tuple[str, ...] = ()) -> str:
+    """Stream newly landed transaction files into ``bronze.transactions``.
+
+    ``partition_by`` (for example ``("store_id",)``) is fixed when the table
+    is first written.
+    """
     records = bronze_transaction_records(house.spark, landing_root, max_files_per_trigger, layout)
-    _append_table(records, house, "bronze", "transactions", trigger)
+    _append_table(records, house, "bronze", "transactions", trigger, partition_by)
     return house.table("bronze", "transactions")
 
 

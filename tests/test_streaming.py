@@ -161,3 +161,18 @@ def test_lines_layout_keeps_single_repeated_lines(spark, scratch):
     assert got == [("a", 1), ("b", 2), ("b", 2)]
     stages.run_silver_transactions(house)
     assert house.read("silver", "transactions").count() == 2
+
+
+def test_partitioned_bronze_stream(spark, scratch):
+    import os
+
+    house, root = _house(spark, scratch), f"{scratch}/landing"
+    write_landing_file(root, "w1", "a.json", [_rec("a", store=1), _rec("b", store=2)], _t(1))
+    stages.run_bronze_transactions(house, root, partition_by=("store_id",))
+    write_landing_file(root, "w2", "b.json", [_rec("c", store=2)], _t(2))
+    stages.run_bronze_transactions(house, root, partition_by=("store_id",))
+    folders = sorted(d for d in os.listdir(house.path("bronze", "transactions").replace("file:", ""))
+                     if d.startswith("store_id="))
+    assert folders == ["store_id=1", "store_id=2"]
+    table = house.read("bronze", "transactions")
+    assert sorted(r.id for r in table.filter(F.col("store_id") == 2).collect()) == ["b", "c"]
