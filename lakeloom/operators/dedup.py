@@ -1,28 +1,30 @@
 """De-duplication with a deterministic survivor.
 
-The survivor of each key is chosen with ``min_by`` over an order key.  It is an
-aggregate, so Spark combines rows map-side before the shuffle: a key that holds
-a third of all rows still reaches the reducer as one partial row per task.
+The survivor of each key is the first row of ``row_number()`` over the key in
+the survivor order.  Spark plans the ``= 1`` filter as a group limit that runs
+on each task before the shuffle as well as after it, so a key that holds a
+third of all rows still leaves every task as one row; unused columns are
+pruned through the window down to the scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def nulls_last(c) -> list[Column]:
-    """Order-key parts for ascending order with NULL after every value."""
+    """Survivor order: ascending (text by code points) with NULL after every value."""
     col = F.col(c) if isinstance(c, str) else c
-    return [col.isNull(), col]
+    return [col.asc_nulls_last()]
 
 
 def latest_first(date_col) -> list[Column]:
-    """Order-key parts for the latest date first, NULL dates last."""
+    """Survivor order: the latest date first, NULL dates last."""
     col = F.col(date_col) if isinstance(date_col, str) else date_col
-    return [col.isNull(), -F.unix_date(col)]
+    return [col.desc_nulls_last()]
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
@@ -31,16 +33,14 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the row smallest in ``order`` (a list of key parts).
+    """One row per key: the first row in ``order`` (sort expressions).
 
-    Ties on the whole order key must be rows that are equal in every column
-    that is kept, so the result does not depend on partitioning.
+    Rows that tie on the whole order must be equal in every column that is
+    kept, so the result does not depend on partitioning.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    order_key = F.struct(*[part.alias(f"k{i}") for i, part in enumerate(order)])
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*rest), order_key).alias("_row"))
-    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in rest]).select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return (df.withColumn("_survivor", F.row_number().over(w))
+            .filter(F.col("_survivor") == 1).drop("_survivor"))
 
 
 def duplicate_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Transactions keep their first-landed record per id; dimensions keep one row
 per id, preferring the latest valid added date and then the smallest values.
-Both are plain aggregations, so they partition by key and combine map-side.
+Both partition by key and are cut to one row per key on each task before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ def first_landed(bronze: DataFrame, extra: tuple[str, ...] = (),
     payload = [c for c in RECORD_COLUMNS if c in columns]
     carried = list(dict.fromkeys([*payload, *extra, *LANDING_ORDER]))
     rows = bronze.filter(F.col("id").isNotNull()).select("id", *carried)
-    survivors = keep_first(rows, ["id"], [F.col(c) for c in LANDING_ORDER])
+    survivors = keep_first(rows, ["id"], [F.col(c).asc() for c in LANDING_ORDER])
     return survivors.select("id", *payload, *extra)
 
 
