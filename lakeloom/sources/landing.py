@@ -219,9 +219,13 @@ def infer_field_types(lines: DataFrame, line: str = "line") -> DataFrame:
 _TYPES: dict[str, DataType] = {"string": StringType(), "double": DoubleType(), "bigint": LongType()}
 
 
-def schema_from_field_types(rows) -> StructType:
-    """A struct schema from ``(field, data_type)`` pairs, fields sorted by name."""
-    return StructType([StructField(f, _TYPES[t]) for f, t in sorted(rows)])
+def schema_from_field_types(rows, infer_types: bool = True) -> StructType:
+    """A struct schema from ``(field, data_type)`` pairs, fields sorted by name.
+
+    With ``infer_types`` off every field is text, to be typed downstream.
+    """
+    return StructType([StructField(f, _TYPES[t] if infer_types else StringType())
+                       for f, t in sorted(rows)])
 
 
 class SchemaStore:
@@ -250,12 +254,12 @@ class SchemaStore:
 
 
 def stored_or_inferred(store: "SchemaStore", lines: DataFrame, reinfer: bool = False,
-                       line: str = "line") -> StructType:
+                       line: str = "line", infer_types: bool = True) -> StructType:
     """The stored schema, or (first time, or when ``reinfer``) one inferred from
-    ``lines`` and stored for every later run."""
+    ``lines`` and stored for every later run; all text unless ``infer_types``."""
     schema = None if reinfer else store.load()
     if schema is None:
-        schema = schema_from_field_types(infer_field_types(lines, line).collect())
+        schema = schema_from_field_types(infer_field_types(lines, line).collect(), infer_types)
         store.save(schema)
     return schema
 

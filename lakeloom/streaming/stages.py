@@ -106,7 +106,7 @@ def read_rejects(house: Lakehouse) -> DataFrame:
 
 def stored_landing_schema(spark: SparkSession, store: landing.SchemaStore, landing_root: str,
                           glob: str, declared=None, reinfer: bool = False,
-                          layout: str = landing.FILES):
+                          layout: str = landing.FILES, infer_types: bool = True):
     """The stream's schema: stored on first run, reused on every later run.
 
     On first run (or when ``reinfer`` is set) the schema is the ``declared``
@@ -121,18 +121,24 @@ def stored_landing_schema(spark: SparkSession, store: landing.SchemaStore, landi
             f"no landing file under {landing_root} and no schema stored at {store.location}")
     if declared is None:
         lines = landing.read_landing(spark, landing_root, glob, layout=layout)
-        return landing.stored_or_inferred(store, lines, reinfer=True)
+        return landing.stored_or_inferred(store, lines, reinfer=True, infer_types=infer_types)
     store.save(declared)
     return declared
 
 
 def run_landing_json(house: Lakehouse, landing_root: str, name: str = "landed_transactions",
                      trigger: Trigger = Trigger.available_now(), declared=LANDING_TRANSACTION,
-                     reinfer: bool = False, layout: str = landing.FILES) -> str:
-    """Append JSON landing records, parsed with the stored schema, to a bronze table."""
+                     reinfer: bool = False, layout: str = landing.FILES,
+                     infer_types: bool = True) -> str:
+    """Append JSON landing records, parsed with the stored schema, to a bronze table.
+
+    ``declared=None`` infers the schema from what has landed on the first
+    run (all text unless ``infer_types``) and stores it for later runs.
+    """
     spark = house.spark
     store = landing.SchemaStore(spark, f"{house.path('bronze', '_schemas')}/{name}")
-    schema = stored_landing_schema(spark, store, landing_root, "*.json", declared, reinfer, layout)
+    schema = stored_landing_schema(spark, store, landing_root, "*.json", declared, reinfer, layout,
+                                   infer_types)
     lines = landing.read_landing(spark, landing_root, "*.json", stream=True, layout=layout)
     parsed = landing.parse_json_lines(lines.select("source_file", "line_no", "line"), schema)
     _append_table(parsed.drop("line", "malformed"), house, "bronze", name, trigger)

@@ -176,3 +176,14 @@ def test_partitioned_bronze_stream(spark, scratch):
     assert folders == ["store_id=1", "store_id=2"]
     table = house.read("bronze", "transactions")
     assert sorted(r.id for r in table.filter(F.col("store_id") == 2).collect()) == ["b", "c"]
+
+
+def test_inferred_schema_stream_stays_fixed(spark, scratch):
+    house, root = _house(spark, scratch), f"{scratch}/landing"
+    write_landing_file(root, "w1", "a.json", ['{"id": "a", "n": 1}'], _t(1))
+    stages.run_landing_json(house, root, name="inferred", declared=None, infer_types=False)
+    write_landing_file(root, "w2", "b.json", ['{"id": "b", "n": 2, "extra": true}'], _t(2))
+    stages.run_landing_json(house, root, name="inferred", declared=None, infer_types=False)
+    table = house.read("bronze", "inferred")
+    assert dict(table.dtypes)["n"] == "string" and "extra" not in table.columns
+    assert sorted((r.id, r.n) for r in table.collect()) == [("a", "1"), ("b", "2")]
