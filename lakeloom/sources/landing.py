@@ -153,11 +153,15 @@ def has_landed(spark: SparkSession, root: str, glob: str = "*") -> bool:
         return False
 
 
-def is_json_object(line: Column) -> Column:
-    """True when the text is one complete JSON object."""
+def _is_object(line: Column, parsed: Column) -> Column:
     trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
     return (F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
-            & F.try_parse_json(line).isNotNull())
+            & parsed.isNotNull())
+
+
+def is_json_object(line: Column) -> Column:
+    """True when the text is one complete JSON object."""
+    return _is_object(line, F.try_parse_json(line))
 
 
 def parse_json_lines(df: DataFrame, schema: StructType = LANDING_TRANSACTION,
@@ -165,17 +169,28 @@ def parse_json_lines(df: DataFrame, schema: StructType = LANDING_TRANSACTION,
     """Add the declared fields parsed from ``line`` and a ``malformed`` flag.
 
     An absent or JSON-null field is NULL.  A value of the wrong kind (text for
-    a number, a fraction for an integer) is NULL and marks the row malformed.
-    A line that is not one complete JSON object gives NULL in every field and
-    is malformed.  Undeclared fields are ignored.
+    a number, a fraction for an integer, a number or other non-text value for
+    a text field) is NULL and marks the row malformed.  A line that is not
+    one complete JSON object gives NULL in every field and is malformed.
+    Undeclared fields are ignored.
     """
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType())])
     parsed = F.from_json(F.col(line), with_corrupt,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    whole = is_json_object(F.col(line))
-    out = df.withColumn("_j", parsed).withColumn("_whole", whole)
-    fields = [F.when(F.col("_whole"), F.col("_j")[f.name]).alias(f.name) for f in schema.fields]
-    malformed = (~F.col("_whole")) | F.col("_j")[CORRUPT].isNotNull()
+    out = (df.withColumn("_v", F.try_parse_json(F.col(line)))
+             .withColumn("_j", parsed)
+             .withColumn("_whole", _is_object(F.col(line), F.col("_v"))))
+    text_fields = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    # Kind of each declared text field's JSON value; NULL when absent.
+    kinds = {name: F.schema_of_variant(F.variant_get(F.col("_v"), f"$.{name}", "variant"))
+             for name in text_fields}
+    wrong_text = {name: kind.isNotNull() & ~kind.isin("STRING", "VOID")
+                  for name, kind in kinds.items()}
+    fields = [F.when(F.col("_whole") & ~wrong_text.get(f.name, F.lit(False)),
+                     F.col("_j")[f.name]).alias(f.name) for f in schema.fields]
+    malformed = ((~F.col("_whole")) | F.col("_j")[CORRUPT].isNotNull()
+                 | F.coalesce(F.greatest(*wrong_text.values()), F.lit(False))
+                 if wrong_text else (~F.col("_whole")) | F.col("_j")[CORRUPT].isNotNull())
     return out.select(*[c for c in df.columns], *fields, malformed.alias("malformed"))
 
 

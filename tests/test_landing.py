@@ -93,3 +93,14 @@ def test_stored_schema_is_reused_until_reinference(spark, scratch):
     wider = spark.createDataFrame([('{"extra": 1}',)], "line string")
     assert landing.stored_or_inferred(store, wider) == first
     assert "extra" in landing.stored_or_inferred(store, wider, reinfer=True).fieldNames()
+
+
+def test_number_in_a_text_field_is_malformed(spark):
+    df = spark.createDataFrame([(1, '{"id": 5, "product_id": 2}'),
+                                (2, '{"id": "x", "transaction_date": 20240101}'),
+                                (3, '{"id": "y", "transaction_date": null}')],
+                               "line_no int, line string")
+    got = {r.line_no: r for r in landing.parse_json_lines(df).collect()}
+    assert got[1].malformed and got[1].id is None and got[1].product_id == 2
+    assert got[2].malformed and got[2].transaction_date is None and got[2].id == "x"
+    assert not got[3].malformed
