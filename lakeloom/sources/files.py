@@ -53,9 +53,14 @@ def write_format(df: DataFrame, path: str, fmt: str, mode: str = "errorifexists"
     return path
 
 
-def read_format(spark: SparkSession, path: str, fmt: str, **options: str) -> DataFrame:
-    """Read through the generic reader by naming the format."""
-    return spark.read.format(fmt).options(**options).load(path)
+def read_format(spark: SparkSession, path: str | None, fmt: str, **options: str) -> DataFrame:
+    """Read through the generic reader by naming the format.
+
+    ``path`` may be ``None`` for sources configured by options alone, such as
+    ``jdbc`` with ``url`` and ``dbtable``.
+    """
+    reader = spark.read.format(fmt).options(**options)
+    return reader.load(path) if path is not None else reader.load()
 
 
 def write_partitioned(df: DataFrame, path: str, columns: Sequence[str], fmt: str = "parquet",
