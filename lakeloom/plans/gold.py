@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakeloom.entities import CUSTOMERS, FOREIGN_KEYS, GOLD_COLUMNS, PRODUCTS, STORES
+from lakeloom.operators.dedup import duplicate_keys
 from lakeloom.operators.star import star_join
 from lakeloom.sources.tables import Lakehouse
 
@@ -61,6 +61,6 @@ def assert_unique(df: DataFrame, key: str) -> None:
 
     Runs one aggregation and fetches at most one offending key.
     """
-    dup = df.groupBy(key).count().filter(F.col("count") > 1).limit(1).collect()
+    dup = duplicate_keys(df, [key]).limit(1).collect()
     if dup:
         raise DuplicateKeyError(f"{key} {dup[0][0]!r} occurs {dup[0][1]} times")
