@@ -243,15 +243,59 @@ def run_daily_store_revenue(house: Lakehouse, name: str = "store_daily_revenue",
     return house.path("gold", f"{name}_changes")
 
 
+def _daily_changes(house: Lakehouse, name: str) -> DataFrame:
+    return (house.spark.read.schema(DAILY_STORE_REVENUE_SCHEMA)
+            .parquet(house.path("gold", f"{name}_changes")))
+
+
+def _latest_snapshot(house: Lakehouse, name: str) -> int | None:
+    """The batch id of the newest complete snapshot, from the snapshot index."""
+    try:
+        index = (house.spark.read.schema("through_batch bigint")
+                 .parquet(house.path("gold", f"{name}_snapshot_index")))
+        return index.agg(F.max("through_batch")).collect()[0][0]
+    except Exception:
+        return None
+
+
 def read_daily_store_revenue(house: Lakehouse, name: str = "store_daily_revenue") -> DataFrame:
-    """The current result: each (store, day) as of its latest batch."""
-    changes = (house.spark.read.schema(DAILY_STORE_REVENUE_SCHEMA)
-               .parquet(house.path("gold", f"{name}_changes")))
+    """The current result: each (store, day) as of its latest batch.
+
+    Reads the newest complete snapshot (if any) and only the change folders
+    of later batches, which the batch-id folders let Spark prune.
+    """
+    changes = _daily_changes(house, name)
+    through = _latest_snapshot(house, name)
+    if through is not None:
+        snapshot = (house.spark.read.schema(DAILY_STORE_REVENUE_SCHEMA.replace("batch_id", "through_batch"))
+                    .parquet(house.path("gold", f"{name}_snapshots"))
+                    .filter(F.col("through_batch") == through)
+                    .withColumnRenamed("through_batch", "batch_id"))
+        changes = snapshot.unionByName(changes.filter(F.col("batch_id") > through))
     latest = changes.groupBy("store_id", "transaction_date").agg(
         F.max_by(F.struct("transactions", "revenue"), "batch_id").alias("r"))
     return latest.select("store_id", "transaction_date", "r.transactions", "r.revenue")
 
 
+def compact_daily_store_revenue(house: Lakehouse, name: str = "store_daily_revenue") -> int | None:
+    """Fold the change log into a snapshot so later reads skip older batches.
+
+    The snapshot is written to its own folder first and recorded in the
+    snapshot index only after the write succeeded, so a failed compaction is
+    never read.  Nothing is deleted; old folders are left to retention
+    housekeeping.  Returns the batch id the snapshot covers.
+    """
+    through = _daily_changes(house, name).agg(F.max("batch_id")).collect()[0][0]
+    if through is None or through == _latest_snapshot(house, name):
+        return through
+    current = read_daily_store_revenue(house, name)
+    folder = f"{house.path('gold', f'{name}_snapshots')}/through_batch={through}"
+    current.write.mode("overwrite").parquet(folder)
+    (house.spark.createDataFrame([(int(through),)], "through_batch bigint")
+     .write.mode("append").parquet(house.path("gold", f"{name}_snapshot_index")))
+    return through
+
+
 def run_dedup_within_horizon(house: Lakehouse, horizon: str = "30 days",
                              name: str = "transactions_horizon",
                              trigger: Trigger = Trigger.available_now()) -> str:

@@ -187,3 +187,20 @@ def test_inferred_schema_stream_stays_fixed(spark, scratch):
     table = house.read("bronze", "inferred")
     assert dict(table.dtypes)["n"] == "string" and "extra" not in table.columns
     assert sorted((r.id, r.n) for r in table.collect()) == [("a", "1"), ("b", "2")]
+
+
+def test_daily_revenue_compaction_keeps_the_result(spark, scratch):
+    house, root = _house(spark, scratch), f"{scratch}/landing"
+    write_landing_file(root, "w1", "a.json", [_rec("a", 1.0), _rec("b", 2.0, store=2)], _t(1))
+    stages.run_bronze_transactions(house, root)
+    stages.run_silver_transactions(house)
+    stages.run_daily_store_revenue(house)
+    before = sorted(map(tuple, stages.read_daily_store_revenue(house).collect()))
+    assert stages.compact_daily_store_revenue(house) is not None
+    assert sorted(map(tuple, stages.read_daily_store_revenue(house).collect())) == before
+    write_landing_file(root, "w2", "b.json", [_rec("c", 4.0)], _t(2))
+    stages.run_bronze_transactions(house, root)
+    stages.run_silver_transactions(house)
+    stages.run_daily_store_revenue(house)
+    got = {(r.store_id, r.transactions, str(r.revenue)) for r in stages.read_daily_store_revenue(house).collect()}
+    assert got == {(1, 2, "5.00"), (2, 1, "2.00")}
