@@ -45,6 +45,7 @@ def days_between(start, end) -> Column:
 
 
 def month_start(c) -> Column:
+    """First day of the date's month."""
     return F.trunc(_col(c), "month")
 
 
@@ -60,4 +61,5 @@ def weekday_name(c) -> Column:
 
 
 def iso_text(c) -> Column:
+    """A date as ``yyyy-MM-dd`` text."""
     return F.date_format(_col(c), ISO_DAY)

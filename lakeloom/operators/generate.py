@@ -93,4 +93,5 @@ def twice(df: DataFrame) -> DataFrame:
 
 
 def id_range(spark: SparkSession, start: int, n: int, partitions: int | None = None) -> DataFrame:
+    """Row ids ``start .. start + n - 1`` as column ``_row``."""
     return spark.range(start, start + n, numPartitions=partitions).withColumnRenamed("id", "_row")

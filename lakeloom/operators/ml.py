@@ -116,6 +116,7 @@ def train_amount_regressor(train: DataFrame, categorical: list[str], label: str,
 
 
 def predict_amounts(model, df: DataFrame, categorical: list[str]) -> DataFrame:
+    """Score rows with a fitted amount regressor, key columns unchanged."""
     prepared = df
     for c in categorical:
         prepared = prepared.withColumn(f"_{c}_orig", F.col(c)).withColumn(c, F.col(c).cast("string"))
@@ -126,6 +127,7 @@ def predict_amounts(model, df: DataFrame, categorical: list[str]) -> DataFrame:
 
 
 def rmse(df: DataFrame, label: str, prediction: str) -> float:
+    """Root mean squared error of ``prediction`` against ``label``."""
     return RegressionEvaluator(labelCol=label, predictionCol=prediction,
                                metricName="rmse").evaluate(df)
 

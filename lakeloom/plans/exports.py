@@ -32,12 +32,14 @@ def transactions_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def transactions_parquet_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver transactions to a Parquet folder, read back with names and types intact."""
     path = f"{scratch_dir(spark, 'parquet_export')}/transactions"
     files.write_parquet(retail.silver_transactions(spark, folder), path)
     return spark.read.parquet(path)
 
 
 def transactions_orc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver transactions to ORC, read back through the generic reader by format name."""
     path = f"{scratch_dir(spark, 'orc_export')}/transactions"
     files.write_format(retail.silver_transactions(spark, folder), path, "orc")
     return files.read_format(spark, path, "orc")

@@ -115,18 +115,22 @@ def stores(spark: SparkSession, store_raw: DataFrame, n: int, seed: int = 42) ->
 
 def generate_transactions(spark: SparkSession, folder: str, n: int = 1_000_000, start: int = 0,
                           seed: int = 42) -> DataFrame:
+    """``n`` synthetic landing transactions keyed on the feeds' ids (default one million)."""
     return transactions(spark, read_feed(spark, folder, "product_raw"),
                         read_feed(spark, folder, "customer_raw"),
                         read_feed(spark, folder, "store_raw"), n, start, seed)
 
 
 def generate_products(spark: SparkSession, folder: str, n: int = 150_000, seed: int = 42) -> DataFrame:
+    """A product feed of ``n`` products from the feed's categories, each row twice."""
     return products(spark, read_feed(spark, folder, "product_raw"), n, seed)
 
 
 def generate_customers(spark: SparkSession, folder: str, n: int = 100_000, seed: int = 42) -> DataFrame:
+    """A customer feed of ``n`` customers from the feed's names and addresses, each row twice."""
     return customers(spark, read_feed(spark, folder, "customer_raw"), n, seed)
 
 
 def generate_stores(spark: SparkSession, folder: str, n: int = 100_000, seed: int = 42) -> DataFrame:
+    """A store feed of ``n`` stores from the feed's names, addresses and cities, each row twice."""
     return stores(spark, read_feed(spark, folder, "store_raw"), n, seed)

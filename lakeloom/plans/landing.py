@@ -17,10 +17,12 @@ from lakeloom.sources.tables import read_feed
 
 
 def wave_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The later landing wave: raw JSON lines with file, line and landing time."""
     return read_feed(spark, folder, "txn_json")
 
 
 def landing_json_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Wave lines parsed against the declared transaction fields, with a malformed flag."""
     return landing.parse_transaction_lines(wave_lines(spark, folder))
 
 
@@ -79,5 +81,6 @@ def silver_with_wave(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def people_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Headerless people CSV lines read with a declared schema: name text, 32-bit age."""
     return landing.parse_csv_people(read_feed(spark, folder, "people_csv")).select(
         "source_file", "line_no", "name", "age")

@@ -34,6 +34,7 @@ def new_lakehouse(spark: SparkSession, label: str) -> Lakehouse:
 
 
 def bronze_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze transactions: every landed record with its provenance."""
     return read_feed(spark, folder, "txn_raw")
 
 
@@ -44,14 +45,17 @@ def silver_transactions(spark: SparkSession, folder: str,
 
 
 def silver_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver products: one typed row per id, latest valid date first."""
     return silver.silver_dimension(read_feed(spark, folder, PRODUCTS.feed), PRODUCTS)
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver customers: one typed row per id, age as a 32-bit integer."""
     return silver.silver_dimension(read_feed(spark, folder, CUSTOMERS.feed), CUSTOMERS)
 
 
 def silver_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver stores: one typed row per id, text kept as delivered."""
     return silver.silver_dimension(read_feed(spark, folder, STORES.feed), STORES)
 
 
@@ -79,6 +83,7 @@ def gold_frame(spark: SparkSession, folder: str, columns: tuple[str, ...] | None
 
 
 def write_silver_dimensions(spark: SparkSession, folder: str, house: Lakehouse) -> None:
+    """Write the three silver dimension tables into ``house``, replacing them."""
     house.write(silver_products(spark, folder), "silver", "products")
     house.write(silver_customers(spark, folder), "silver", "customers")
     house.write(silver_stores(spark, folder), "silver", "stores")
@@ -92,12 +97,14 @@ def write_silver_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_silver_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver customers written as a table, replacing the previous one."""
     house = new_lakehouse(spark, "silver_customers")
     house.write(silver_customers(spark, folder), "silver", "customers")
     return house.read("silver", "customers")
 
 
 def write_silver_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver stores written as a table, replacing the previous one."""
     house = new_lakehouse(spark, "silver_stores")
     house.write(silver_stores(spark, folder), "silver", "stores")
     return house.read("silver", "stores")
@@ -128,17 +135,20 @@ def _refreshed_summary(spark: SparkSession, label: str, df: DataFrame) -> DataFr
 
 
 def store_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard table: transactions, revenue and distinct customers per store."""
     return _refreshed_summary(spark, "store_revenue", reports.store_revenue(gold_frame(
         spark, folder, ("store_id", "store_name", "store_city", "customer_id", "transaction_amount"))))
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard table: transactions, revenue and receipts per month of sale."""
     return _refreshed_summary(spark, "monthly_revenue",
                               reports.monthly_revenue(gold_frame(
                                   spark, folder, ("transaction_date", "receipt_id", "transaction_amount"))))
 
 
 def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard table: purchases, receipts, revenue, first and last purchase per customer."""
     return _refreshed_summary(spark, "customer_revenue",
                               reports.customer_revenue(gold_frame(
                                   spark, folder, ("customer_id", "customer_name", "receipt_id",
@@ -146,35 +156,42 @@ def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best-selling products by revenue in each category."""
     return reports.top_products_per_category(gold_frame(
         spark, folder, ("product_category", "product_id", "product_name", "transaction_amount")), 5)
 
 
 def category_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles of sale amounts per category."""
     return reports.category_amount_quantiles(
         gold_frame(spark, folder, ("product_category", "transaction_amount")))
 
 
 def receipt_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, distinct products, customers and stores, and total per receipt."""
     return reports.receipt_line_counts(silver_transactions(
         spark, folder, ("receipt_id", "product_id", "customer_id", "store_id", "transaction_amount")))
 
 
 def store_amount_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Smallest, largest and mean sale amount per store."""
     return reports.store_amount_range(
         silver_transactions(spark, folder, ("store_id", "transaction_amount")))
 
 
 def amount_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of amounts."""
     return reports.amount_describe(silver_transactions(spark, folder, ("transaction_amount",)))
 
 
 def store_month_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every store by every month of the sales period, zero where nothing sold."""
     return reports.store_month_grid(silver_stores(spark, folder), silver_transactions(
         spark, folder, ("store_id", "transaction_date", "transaction_amount")))
 
 
 def orphan_product_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales whose product id matches no product, per product id."""
     return reports.orphan_product_sales(
         silver_transactions(spark, folder, ("product_id", "transaction_amount")),
         silver_products(spark, folder))
@@ -202,12 +219,14 @@ def transaction_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def amount_cents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each amount in integer cents and rounded to whole units."""
     return silver_transactions(spark, folder, ("transaction_amount",)).select(
         "transaction_id", money.cents().alias("amount_cents"),
         money.whole_units().alias("whole_units"))
 
 
 def transaction_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """ISO weekday number and English name of each sale day."""
     d = F.col("transaction_date")
     return silver_transactions(spark, folder, ("transaction_date",)).select(
         "transaction_id", dates.iso_weekday(d).alias("weekday_number"),
@@ -215,18 +234,22 @@ def transaction_weekday(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Display label ``'Name (Category)'`` per product."""
     return silver_products(spark, folder).select("id", product_label().alias("label"))
 
 
 def key_cardinalities(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct counts of the bronze key columns, NULL counted as a value."""
     return profiling.distinct_counts(bronze_transactions(spark, folder), TRANSACTION_KEYS)
 
 
 def approx_key_cardinalities(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimates of the distinct non-NULL bronze key values."""
     return profiling.approx_distinct_counts(bronze_transactions(spark, folder), TRANSACTION_KEYS)
 
 
 def bronze_distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze transactions without exact duplicate rows."""
     return dedup_rows(bronze_transactions(spark, folder))
 
 
@@ -239,6 +262,7 @@ def transaction_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids on more than one bronze row, with their distinct versions."""
     return profiling.key_versions(
         bronze_transactions(spark, folder), "id",
         ["product_id", "customer_id", "store_id", "receipt_id", "transaction_date",
@@ -260,6 +284,7 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bronze_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, row, NULL, distinct and unparseable-date counts per bronze column."""
     rows = bronze_transactions(spark, folder)
     return profiling.profile_columns(rows, {"transaction_date": dates.is_bad_day("transaction_date")})
 
@@ -273,6 +298,7 @@ def _dimension_bad_rules(dim) -> dict:
 
 
 def dimension_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The same profile for every column of the three dimension feeds."""
     parts = [profiling.profile_columns(read_feed(spark, folder, d.feed), _dimension_bad_rules(d),
                                        table_name=d.feed)
              for d in (PRODUCTS, CUSTOMERS, STORES)]

@@ -17,6 +17,7 @@ from lakeloom.sources.tables import read_feed
 
 
 def people(spark: SparkSession, folder: str) -> DataFrame:
+    """The people table."""
     return read_feed(spark, folder, "people")
 
 
@@ -28,31 +29,38 @@ def _view(spark: SparkSession, df: DataFrame, base: str) -> str:
 
 
 def people_over_40(spark: SparkSession, folder: str) -> DataFrame:
+    """People older than 40; NULL ages are dropped."""
     return people(spark, folder).filter(F.col("age") > 40)
 
 
 def people_over_40_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The same filter in SQL over a session view."""
     view = _view(spark, people(spark, folder), "people")
     return spark.sql(f"SELECT name, age FROM {view} WHERE age > 40")
 
 
 def people_count_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per age, NULL age forming its own group."""
     return people(spark, folder).groupBy("age").count()
 
 
 def people_average_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of the known ages."""
     return people(spark, folder).agg(F.avg("age").alias("avg_age"))
 
 
 def people_age_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of ages."""
     return describe_column(people(spark, folder), "age")
 
 
 def people_by_age_desc(spark: SparkSession, folder: str) -> DataFrame:
+    """People from oldest to youngest, NULL ages last."""
     return people(spark, folder).orderBy(F.col("age").desc_nulls_last())
 
 
 def people_by_age_desc_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The same order in SQL over a session view."""
     view = _view(spark, people(spark, folder), "people")
     return spark.sql(f"SELECT name, age FROM {view} ORDER BY age DESC NULLS LAST")
 
@@ -64,10 +72,12 @@ def people_professions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def people_age_plus_ten(spark: SparkSession, folder: str) -> DataFrame:
+    """Age plus ten through the typed Arrow user function."""
     return people(spark, folder).withColumn("age_plus_10", age_plus_ten(F.col("age")))
 
 
 def people_age_plus_ten_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """The same user function called by name from SQL."""
     fn = register_age_plus_ten(spark)
     view = _view(spark, people(spark, folder), "people")
     return spark.sql(f"SELECT name, age, {fn}(age) AS age_plus_10 FROM {view}")

@@ -32,6 +32,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
+    """Write Parquet; fails if the folder exists unless ``mode`` says otherwise."""
     df.write.mode(mode).parquet(path)
     return path
 
@@ -43,6 +44,7 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> str:
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read JSON lines with a declared schema."""
     return spark.read.schema(schema).json(path)
 
 

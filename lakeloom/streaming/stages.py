@@ -203,6 +203,7 @@ def run_bulk_load(house: Lakehouse, landing_root: str, name: str = "bulk_transac
 
 
 def read_bulk_load(house: Lakehouse, name: str = "bulk_transactions") -> DataFrame:
+    """The bulk-loaded rows across all batch folders."""
     return house.spark.read.schema(BULK_LOAD_SCHEMA).parquet(house.path("bronze", name))
 
 
