@@ -27,3 +27,10 @@ def cents(c="transaction_amount") -> Column:
 def whole_units(c="transaction_amount") -> Column:
     """Amount rounded to whole currency units, halves away from zero."""
     return F.round(_col(c).cast(MONEY), 0).cast("bigint")
+
+
+def exact_mean(c="transaction_amount") -> Column:
+    """Mean of a two-decimal amount from its exact decimal sum: the same value under
+    any partitioning or row order (a floating-point sum depends on the order)."""
+    col = _col(c)
+    return (F.sum(col.cast(MONEY)).cast("double") / F.count(col)).alias("mean")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeloom.functions.dates import month_start
-from lakeloom.functions.money import revenue
+from lakeloom.functions.money import exact_mean, revenue
 
 
 def category_revenue(gold: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def store_amount_range(silver: DataFrame) -> DataFrame:
     return silver.groupBy("store_id").agg(
         F.min("transaction_amount").alias("min_amount"),
         F.max("transaction_amount").alias("max_amount"),
-        F.avg("transaction_amount").alias("avg_amount"))
+        exact_mean("transaction_amount").alias("avg_amount"))
 
 
 def top_products_per_category(gold: DataFrame, k: int = 5) -> DataFrame:
@@ -128,17 +128,22 @@ def category_amount_quantiles(gold: DataFrame, accuracy: int = 10_000) -> DataFr
 
 
 def amount_describe(silver: DataFrame, column: str = "transaction_amount") -> DataFrame:
-    """Count, mean, sample standard deviation, min and max as five rows."""
-    return describe_column(silver, column)
+    """Count, mean, sample standard deviation, min and max as five rows.
+
+    The mean comes from the exact decimal sum, so it does not depend on row order.
+    """
+    return describe_column(silver, column, exact_mean(column))
 
 
-def describe_column(df: DataFrame, column: str) -> DataFrame:
+def describe_column(df: DataFrame, column: str, mean=None) -> DataFrame:
     """Five summary rows (count, mean, stddev, min, max) of one numeric column.
 
-    One aggregation computes all five; NULL values are ignored.
+    One aggregation computes all five; NULL values are ignored.  ``mean`` can
+    replace the default floating-point average.
     """
     c = F.col(column)
-    stats = df.agg(F.count(c).cast("double").alias("count"), F.avg(c).alias("mean"),
+    stats = df.agg(F.count(c).cast("double").alias("count"),
+                   (F.avg(c) if mean is None else mean).alias("mean"),
                    F.stddev_samp(c).alias("stddev"), F.min(c).cast("double").alias("min"),
                    F.max(c).cast("double").alias("max"))
     return stats.select(F.expr(

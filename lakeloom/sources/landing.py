@@ -165,13 +165,15 @@ def is_json_object(line: Column) -> Column:
 
 
 def parse_json_lines(df: DataFrame, schema: StructType = LANDING_TRANSACTION,
-                     line: str = "line") -> DataFrame:
+                     line: str = "line", strict_text: bool = True) -> DataFrame:
     """Add the declared fields parsed from ``line`` and a ``malformed`` flag.
 
     An absent or JSON-null field is NULL.  A value of the wrong kind (text for
-    a number, a fraction for an integer, a number or other non-text value for
-    a text field) is NULL and marks the row malformed.  A line that is not
-    one complete JSON object gives NULL in every field and is malformed.
+    a number, a fraction for an integer and, with ``strict_text``, a number or
+    other non-text value for a text field) is NULL and marks the row
+    malformed.  Without ``strict_text`` a text field takes any value's JSON
+    text, as for an inferred all-text schema.  A line that is not one
+    complete JSON object gives NULL in every field and is malformed.
     Undeclared fields are ignored.
     """
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType())])
@@ -180,7 +182,8 @@ def parse_json_lines(df: DataFrame, schema: StructType = LANDING_TRANSACTION,
     out = (df.withColumn("_v", F.try_parse_json(F.col(line)))
              .withColumn("_j", parsed)
              .withColumn("_whole", _is_object(F.col(line), F.col("_v"))))
-    text_fields = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    text_fields = ([f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+                   if strict_text else [])
     # Kind of each declared text field's JSON value; NULL when absent.
     kinds = {name: F.schema_of_variant(F.variant_get(F.col("_v"), f"$.{name}", "variant"))
              for name in text_fields}

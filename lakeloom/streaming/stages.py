@@ -140,7 +140,8 @@ def run_landing_json(house: Lakehouse, landing_root: str, name: str = "landed_tr
     schema = stored_landing_schema(spark, store, landing_root, "*.json", declared, reinfer, layout,
                                    infer_types)
     lines = landing.read_landing(spark, landing_root, "*.json", stream=True, layout=layout)
-    parsed = landing.parse_json_lines(lines.select("source_file", "line_no", "line"), schema)
+    parsed = landing.parse_json_lines(lines.select("source_file", "line_no", "line"), schema,
+                                      strict_text=declared is not None)
     _append_table(parsed.drop("line", "malformed"), house, "bronze", name, trigger)
     return house.table("bronze", name)
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 def norm(value):
     if isinstance(value, float):
-        return round(value, 6)
+        return Approx(value)
     if isinstance(value, Decimal):
         return str(value)
     if getattr(value, "tzinfo", None) is not None:
@@ -24,7 +24,29 @@ def sql_rows(con, sql: str) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((v is None, str(v)) for v in row)
+    return tuple((v is None, f"{v.value:.3f}" if isinstance(v, Approx) else str(v)) for v in row)
+
+
+class Approx:
+    """A float that equals another within a relative 1e-9 (summation order noise)."""
+
+    def __init__(self, value: float):
+        self.value = value
+
+    def __eq__(self, other):
+        import math
+
+        if not isinstance(other, Approx):
+            return NotImplemented
+        if math.isnan(self.value) or math.isnan(other.value):
+            return math.isnan(self.value) and math.isnan(other.value)
+        return math.isclose(self.value, other.value, rel_tol=1e-9, abs_tol=1e-9)
+
+    def __hash__(self):
+        return 0
+
+    def __repr__(self):
+        return repr(self.value)
 
 
 def write_landing_file(root: str, delivery: str, name: str, lines: list[str], landed: float) -> str:
