@@ -174,4 +174,6 @@ def category_monthly_share(gold: DataFrame) -> DataFrame:
            .groupBy(month_start("transaction_date").alias("month"), "product_category")
            .agg(revenue().alias("revenue")))
     month_total = F.sum("revenue").over(Window.partitionBy("month"))
-    return per.withColumn("share", (F.col("revenue") / month_total).cast("double"))
+    # Both sums are exact decimals; dividing as doubles keeps full precision
+    # (decimal division would cut the quotient to six places).
+    return per.withColumn("share", F.col("revenue").cast("double") / month_total.cast("double"))
