@@ -103,7 +103,11 @@ def train_amount_regressor(train: DataFrame, categorical: list[str], label: str,
     """A regressor on one-hot encoded categorical keys (unseen keys share a bucket).
 
     ``method`` picks the family (see :func:`regressor`); linear by default.
+    ``group_mean`` fits the per-value mean of the first key in one grouped
+    aggregation instead (see :class:`GroupMeanModel`).
     """
+    if method == "group_mean":
+        return GroupMeanModel(train, categorical[0], label)
     idx = [StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep") for c in categorical]
     enc = OneHotEncoder(inputCols=[f"_{c}_idx" for c in categorical],
                         outputCols=[f"_{c}_vec" for c in categorical], handleInvalid="keep")
@@ -115,6 +119,26 @@ def train_amount_regressor(train: DataFrame, categorical: list[str], label: str,
     return Pipeline(stages=[*idx, enc, vec, lr]).fit(prepared)
 
 
+class GroupMeanModel:
+    """Predicts the training mean of ``label`` for each value of ``key``.
+
+    The least-squares fit of a one-hot model on a single key, computed as one
+    grouped aggregation, so it scales with the number of keys and needs no
+    feature matrix.  Keys unseen in training (and NULL keys) get the overall
+    training mean.
+    """
+
+    def __init__(self, train: DataFrame, key: str, label: str):
+        self.key = key
+        self.means = train.groupBy(key).agg(F.avg(label).alias("_key_mean"))
+        self.overall = train.agg(F.avg(label)).collect()[0][0]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        scored = df.join(self.means, self.key, "left")
+        return scored.withColumn("predicted", F.coalesce("_key_mean", F.lit(self.overall))
+                                 .cast("double")).drop("_key_mean")
+
+
 def predict_amounts(model, df: DataFrame, categorical: list[str]) -> DataFrame:
     """Score rows with a fitted amount regressor, key columns unchanged."""
     prepared = df

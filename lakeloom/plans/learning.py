@@ -49,8 +49,15 @@ def product_category_classifier(spark: SparkSession, folder: str, method: str =
 AMOUNT_FEATURES = ["product_id", "store_id"]
 
 
-def amount_regression(spark: SparkSession, folder: str, method: str = "linear") -> DataFrame:
-    """Predict sale amounts from product and store; report test and baseline errors."""
+def amount_regression(spark: SparkSession, folder: str, method: str = "group_mean") -> DataFrame:
+    """Predict sale amounts; report test and baseline errors.
+
+    An amount is the price of the product sold, so the default model is the
+    training mean per product, fitted in one grouped aggregation whatever the
+    number of products.  ``method`` selects a Spark ML regressor over one-hot
+    product and store keys instead (``linear``, ``glm``, ``tree``, ``forest``,
+    ``gbt``); they reach the same error here at several times the cost.
+    """
     rows = (retail.silver_transactions(spark, folder, ("product_id", "store_id", "customer_id",
                                                        "transaction_date", "transaction_amount"))
             .filter(F.col("transaction_amount").isNotNull())

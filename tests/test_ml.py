@@ -56,7 +56,7 @@ def test_segments_and_recommendations(spark, small):
 def test_other_model_families(spark, small):
     from lakeloom.plans import learning
 
-    for method in ("glm", "forest"):
+    for method in ("glm", "forest", "group_mean"):
         scored = learning.amount_regression(spark, small, method=method)
         assert scored.filter(F.col("predicted").isNull()).count() == 0
     preds = learning.product_category_classifier(spark, small, method="logistic")
