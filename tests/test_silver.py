@@ -13,6 +13,7 @@ def _ts(day, hour=0):
     return datetime(2024, 1, day, hour, tzinfo=timezone.utc)
 
 
+# Made-up bronze records for the test, covering re-sends, ties, copies and missing ids.
 BRONZE_ROWS = [
     # an id re-sent later with another amount: the first landed wins
     ("t1", 1, 10, 1, 100, "2024-01-02", 5.0, "f/b.json", 2, _ts(3)),

@@ -21,6 +21,7 @@ def _t(day):
 
 
 def _rec(i, amount=10.0, date="2024-06-01", product=1, store=1):
+    """A made-up landing record for the tests."""
     return json.dumps({"id": i, "product_id": product, "customer_id": 7, "store_id": store,
                        "receipt_id": 1000, "transaction_date": date, "transaction_amount": amount})
 
