@@ -54,3 +54,26 @@ def test_partitioned_layout_has_one_folder_per_value(spark, scratch):
     folders = sorted(d for d in os.listdir(f"{scratch}/by_day") if d.startswith("day="))
     assert folders == ["day=2024-01-01", "day=__HIVE_DEFAULT_PARTITION__"]
     assert spark.read.parquet(f"{scratch}/by_day").count() == 3
+
+
+def test_hot_partition_value_is_split_over_several_tasks(spark, scratch):
+    from pyspark.sql import functions as F
+
+    # One day holds almost every row: it must not land in a single task's file.
+    df = spark.range(0, 40_000).select(
+        F.when(F.col("id") < 39_000, F.lit("2024-01-01")).otherwise(F.lit("2024-01-02")).alias("day"),
+        "id")
+    files.write_partitioned(df, f"{scratch}/hot", ["day"], tasks=8)
+    hot = [f for f in os.listdir(f"{scratch}/hot/day=2024-01-01") if f.endswith(".parquet")]
+    assert len(hot) > 1
+    assert spark.read.parquet(f"{scratch}/hot").count() == 40_000
+
+
+def test_small_files_settings_are_restored(spark):
+    from lakeloom.sources.landing import small_files
+
+    key = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(key, None)
+    with small_files(spark):
+        assert spark.conf.get(key) == str(64 * 1024)
+    assert spark.conf.get(key, None) == before

@@ -205,3 +205,15 @@ def test_daily_revenue_compaction_keeps_the_result(spark, scratch):
     stages.run_daily_store_revenue(house)
     got = {(r.store_id, r.transactions, str(r.revenue)) for r in stages.read_daily_store_revenue(house).collect()}
     assert got == {(1, 2, "5.00"), (2, 1, "2.00")}
+
+
+def test_compaction_twice_changes_nothing(spark, scratch):
+    house, root = _house(spark, scratch), f"{scratch}/landing"
+    write_landing_file(root, "w1", "a.json", [_rec("a", 1.5)], _t(1))
+    stages.run_bronze_transactions(house, root)
+    stages.run_silver_transactions(house)
+    stages.run_daily_store_revenue(house)
+    first = stages.compact_daily_store_revenue(house)
+    assert stages.compact_daily_store_revenue(house) == first
+    rows = stages.read_daily_store_revenue(house).collect()
+    assert [(r.transactions, str(r.revenue)) for r in rows] == [(1, "1.50")]
