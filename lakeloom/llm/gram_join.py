@@ -5,8 +5,9 @@ similarity of 0.75 or more.  The result is exact:
 
 1. Documents with one and the same shingle set become one class.
 2. Each class sends about half of its shingles, those with the smallest hashes,
-   to an inverted index.  Linked classes must share a fixed part of these.
-   Classes that share enough shingles of like frequency meet in one *pool*.
+   to an inverted index.  Linked classes must share a fixed part of these, so
+   each can pass over the partners with which it shares least; the others that
+   hold a shingle with it meet it in one *pool*.
 3. Within a pool an inverted index answers, for each class, which others share
    at least T shingles: short posting lists are merged and counted, the longest
    are only probed for what the merge has left over (DivideSkip).
@@ -29,8 +30,6 @@ from lakeloom.llm.frames import by_size, durable, keyed_texts, partitions
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-#: Upper document frequencies of the first two classes of shingles; the third is open.
-FREQUENCIES = (8, 64)
 #: Larger pools are searched in pairs of blocks of half this many classes.
 POOL = 12_000
 #: How much a probe of a long list costs against one merged posting.
@@ -107,7 +106,7 @@ def _post(batches: Iterator[pa.RecordBatch], size: int, percent: int, parts: int
 
 
 def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per class and frequency band: how many shingles it shares, under which common member."""
+    """How many shingles each text shares under each label: the smallest key that holds them."""
     rows = [b for b in batches if b.num_rows]
     if not rows:
         return
@@ -123,15 +122,12 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     begin = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
     count = np.diff(np.concatenate([begin, [len(tokens)]]))
     shared = np.repeat(count > 1, count)
-    band = np.repeat(np.searchsorted(FREQUENCIES, count), count)[shared]
-    label, member = np.repeat(member[begin], count)[shared], member[shared]  # the smallest member
-    code = (member.astype(np.int64) * len(known) + label) * 3 + band
-    code, count = np.unique(code, return_counts=True)
-    member, label, band = code // 3 // len(known), code // 3 % len(known), code % 3
+    label, member = np.repeat(member[begin], count)[shared], member[shared]
+    code, count = np.unique(member.astype(np.int64) * len(known) + label, return_counts=True)
+    member, label = code // len(known), code % len(known)
     out = pa.RecordBatch.from_arrays(
-        [pa.array(known[member]), pa.array(known[label]), pa.array(band.astype(np.int32)),
-         pa.array(size[member]), pa.array(count.astype(np.int32))],
-        names=["key", "label", "band", "n", "shared"])
+        [pa.array(known[member]), pa.array(known[label]), pa.array(size[member]), pa.array(count.astype(np.int32))],
+        names=["key", "label", "n", "shared"])
     for at in range(0, out.num_rows, 100_000):
         yield out.slice(at, 100_000)
 
@@ -215,16 +211,8 @@ def _search(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Reco
                                          names=["a", "b"])
 
 
-def group_by_overlap(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT,
-                     pool: int = POOL) -> DataFrame:
-    """``key, doc_id, n_shingles, component_id`` for every row of ``docs``.
-
-    ``component_id`` is the smallest ``doc_id`` reachable over links of
-    ``percent`` per cent Jaccard similarity or more, the row's own included.
-    Words are runs of anything but ASCII white space, A-Z in lower case.  Null
-    and empty texts have no shingles and stand alone; rows that repeat an id are
-    documents of their own.
-    """
+def _classes(docs: DataFrame, size: int, percent: int, pool: int) -> DataFrame:
+    """``key, doc_id, n_shingles, root``: texts of one component share a root; those without words have none."""
     spark = docs.sparkSession
     parts = partitions(spark)
     texts = keyed_texts(docs)
@@ -234,12 +222,19 @@ def group_by_overlap(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     classes = told.where("n > 0").groupBy(*same).agg(F.min("key").alias("class"))
 
     least = F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 4))
-    shared = F.sum("shared").over(Window.partitionBy("key", "band"))
+    # Linked texts x and y share ``least`` indexed shingles of either or more.  Each
+    # drops its smallest labels with fewer than half of its own ``least``, so one
+    # shared shingle stays under a label that both keep.
+    of_key = Window.partitionBy("key")
     met = (texts.mapInArrow(lambda b: _post(b, size, percent, parts),
                             "part int, tokens binary, keys binary, sizes binary, many binary")
            .repartitionById(parts, "part")
-           .mapInArrow(_meet, "key long, label long, band int, n int, shared int")
-           .withColumn("all", shared).where(F.col("all") * (len(FREQUENCIES) + 1) >= least)
+           .mapInArrow(_meet, "key long, label long, n int, shared int")
+           .repartition(parts, "key").groupBy("key", "n", "label").agg(F.sum("shared").alias("shared"))
+           .withColumn("all", F.sum("shared").over(of_key))
+           .withColumn("up_to", F.sum("shared").over(of_key.orderBy("shared", "label")
+                                                     .rowsBetween(Window.unboundedPreceding, 0)))
+           .where((F.col("all") >= least) & (2 * F.col("up_to") >= least))
            # A label stands for its shingles; negated and mixed, it is no document.
            .select(F.col("key").alias("a"), F.xxhash64("label", F.lit("label")).alias("b")))
     pools = components(met).withColumnRenamed("node", "class")
@@ -269,13 +264,40 @@ def group_by_overlap(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int =
     joined = components(links).select(F.col("node").alias("class"), "root")
     named = (told.join(classes, [*same], "left").join(joined, "class", "left")
              .select("key", "doc_id", F.col("n").alias("n_shingles"), F.coalesce("root", "class").alias("root")))
-    named = durable(named)
+    return durable(named)
+
+
+def group_by_overlap(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT,
+                     pool: int = POOL) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row of ``docs``.
+
+    ``component_id`` is the smallest ``doc_id`` reachable over links of
+    ``percent`` per cent Jaccard similarity or more, the row's own included.
+    Words are runs of anything but ASCII white space, A-Z in lower case.  Null
+    and empty texts have no shingles and stand alone; rows that repeat an id are
+    documents of their own.
+    """
+    named = _classes(docs, size, percent, pool)
     smallest = named.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("smallest"))
     return (named.join(smallest, "root", "left")
-            .select("key", "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")))
+            .select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")))
+
+
+def one_of_each_group(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT,
+                      pool: int = POOL) -> DataFrame:
+    """``docs`` with one document of each group: that of the smallest id.
+
+    Texts without words are in no group and stay; of rows that repeat both id
+    and text one stays.
+    """
+    named = _classes(docs, size, percent, pool)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "key"))
+    kept = (named.where("root is not null").groupBy("root").agg(first.alias("first")).select("first.key")
+            .unionByName(named.where("root is null").select("key").distinct()))
+    work = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id"), F.coalesce("text", F.lit(""))).alias("key"))
+    return work.join(kept, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def overlap_groups(spark, sf_dir: str) -> DataFrame:
     """The group of near-identical documents that each document belongs to."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return group_by_overlap(docs).select("doc_id", "n_shingles", "component_id")
+    return group_by_overlap(spark.read.parquet(f"{sf_dir}/documents.parquet"))
