@@ -214,9 +214,13 @@ def personal_data_spans(spark, sf_dir: str) -> DataFrame:
     found = find_personal_data(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     base = F.filter("spans", lambda s: s["base"])
     names = F.array(*map(F.lit, KINDS))
-    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
-        ":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
-    counts = [F.size(F.filter(base, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{KINDS[kind]}")
-              for kind in range(BASE)]
-    return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
+
+    def count(kind: int) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{KINDS[kind]}")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", F.element_at(names, s["kind"] + 1), s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *map(count, range(BASE)), F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
                         joined(F.col("spans")).alias("spans"))

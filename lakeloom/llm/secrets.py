@@ -131,12 +131,16 @@ def joined_spans(spans):
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def count_of(spans, kind):
+    """How many spans are of a kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def secret_spans(spark, sf_dir: str) -> DataFrame:
     """Secrets per document: counts and positions."""
     found = find_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     base = [rule.kind for rule in BASE_RULES]
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in base]
+    counts = [count_of("spans", kind).alias(f"n_{kind}") for kind in base]
     return found.select("doc_id", *counts,
                         F.sha2(joined_spans(F.filter("spans", lambda s: s["kind"].isin(base))).cast("binary"), 256)
                         .alias("base_sha256"), joined_spans(F.col("spans")).alias("spans"))
