@@ -26,7 +26,8 @@ def parse_day(c) -> Column:
     Anything else (other separators, day first, empty, ``N/A``, 30 February)
     gives NULL instead of failing the job.
     """
-    return F.try_to_date(strip_space(c), ISO_DAY)
+    day = strip_space(c)
+    return F.when(day.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(day, ISO_DAY))
 
 
 def is_bad_day(c) -> Column:

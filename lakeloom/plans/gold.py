@@ -40,6 +40,7 @@ def create_gold_view(house: Lakehouse, name: str = "sales") -> str:
     """Store the gold sales view over the silver tables in the gold namespace."""
     house.create_namespaces()
     for table in ("transactions", "stores", "products", "customers"):
+        house.exists("silver", table)
         house.spark.catalog.refreshTable(house.table("silver", table))
     view = house.table("gold", name)
     house.spark.sql(GOLD_VIEW_SQL.format(

@@ -63,8 +63,9 @@ def amount_regression(spark: SparkSession, folder: str, method: str = "group_mea
             .filter(F.col("transaction_amount").isNotNull())
             .select("transaction_id", "product_id", "store_id", "customer_id", "transaction_date",
                     "transaction_amount"))
-    train, test = rows.randomSplit([0.8, 0.2], seed=5)
-    train = train.cache()
+    # The id decides, so a row stays on its side however often the plan runs.
+    held_out = F.pmod(F.xxhash64("transaction_id", F.lit(5)), F.lit(100)) < 20
+    train, test = rows.where(~held_out), rows.where(held_out)
     model = ml.train_amount_regressor(train, AMOUNT_FEATURES, "transaction_amount", method)
     scored = ml.predict_amounts(model, test, AMOUNT_FEATURES).select(
         "transaction_id", "transaction_amount", F.col("predicted").cast("double"))

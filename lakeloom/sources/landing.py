@@ -21,6 +21,7 @@ from pyspark.sql.types import (DataType, DoubleType, LongType, StringType, Struc
                                StructType, TimestampType)
 
 from lakeloom.entities import LANDING_TRANSACTION
+from lakeloom.sources.tables import read_if_stored
 
 CORRUPT = "_corrupt_record"
 
@@ -53,6 +54,12 @@ def landing_lines(files: DataFrame, root: str) -> DataFrame:
                     "landed_at", F.regexp_replace("line", "\r$", "").alias("line")))
 
 
+def _all_files(reader, max_files_per_trigger: int | None):
+    """Take new files whatever their age; Spark ignores those a week behind the newest by default."""
+    reader = reader.option("maxFileAge", "100000d")
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger) if max_files_per_trigger else reader
+
+
 def landing_files(spark: SparkSession, root: str, glob: str = "*", stream: bool = False,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Whole landing files under ``root`` (batch, or a stream of new files).
@@ -63,8 +70,8 @@ def landing_files(spark: SparkSession, root: str, glob: str = "*", stream: bool
     reader = spark.readStream if stream else spark.read
     reader = (reader.format("text").option("wholetext", True)
               .option("recursiveFileLookup", True).option("pathGlobFilter", glob))
-    if stream and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if stream:
+        reader = _all_files(reader, max_files_per_trigger)
     return reader.load(root).select("value", "_metadata")
 
 
@@ -137,31 +144,32 @@ def read_landing(spark: SparkSession, root: str, glob: str = "*", stream: bool =
         reader = spark.readStream if stream else spark.read
         reader = reader.schema(LANDING_LINE).option("recursiveFileLookup", True).option(
             "pathGlobFilter", "*.json").option("mode", "FAILFAST")
-        if stream and max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if stream:
+            reader = _all_files(reader, max_files_per_trigger)
         return reader.json(root)
     return landing_lines(landing_files(spark, root, glob, stream, max_files_per_trigger), root)
 
 
 def has_landed(spark: SparkSession, root: str, glob: str = "*") -> bool:
     """Whether any landing file is present (a listing, no data read)."""
-    try:
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-                 .option("pathGlobFilter", glob).load(root).select("path"))
-        return not files.isEmpty()
-    except Exception:
-        return False
+    files = read_if_stored(spark, root, fmt="binaryFile", recursiveFileLookup=True, pathGlobFilter=glob)
+    return files is not None and not files.select("path").isEmpty()
+
+
+def _as_array(line: Column) -> Column:
+    """The line as the only element of a JSON array: the parser alone ignores what follows a value."""
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
 
 
 def _is_object(line: Column, parsed: Column) -> Column:
     trimmed = F.regexp_replace(line, r"^\s+|\s+$", "")
     return (F.coalesce(trimmed.startswith("{") & trimmed.endswith("}"), F.lit(False))
-            & parsed.isNotNull())
+            & parsed.isNotNull() & F.variant_get(parsed, "$[1]", "variant").isNull())
 
 
 def is_json_object(line: Column) -> Column:
     """True when the text is one complete JSON object."""
-    return _is_object(line, F.try_parse_json(line))
+    return _is_object(line, _as_array(line))
 
 
 def parse_json_lines(df: DataFrame, schema: StructType = LANDING_TRANSACTION,
@@ -179,16 +187,17 @@ def parse_json_lines(df: DataFrame, schema: StructType = LANDING_TRANSACTION,
     with_corrupt = StructType(schema.fields + [StructField(CORRUPT, StringType())])
     parsed = F.from_json(F.col(line), with_corrupt,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    out = (df.withColumn("_v", F.try_parse_json(F.col(line)))
+    out = (df.withColumn("_v", _as_array(F.col(line)))
              .withColumn("_j", parsed)
              .withColumn("_whole", _is_object(F.col(line), F.col("_v"))))
-    text_fields = ([f.name for f in schema.fields if isinstance(f.dataType, StringType)]
-                   if strict_text else [])
-    # Kind of each declared text field's JSON value; NULL when absent.
-    kinds = {name: F.schema_of_variant(F.variant_get(F.col("_v"), f"$.{name}", "variant"))
-             for name in text_fields}
-    wrong_text = {name: kind.isNotNull() & ~kind.isin("STRING", "VOID")
-                  for name, kind in kinds.items()}
+    # Text and fractions are checked by the kind of the JSON value (NULL when absent):
+    # Spark reads a number as text, and the text "NaN" as a number.
+    kinds = {f.name: F.schema_of_variant(F.variant_get(F.col("_v"), f"$[0].{f.name}", "variant"))
+             for f in schema.fields
+             if isinstance(f.dataType, DoubleType) or (strict_text and isinstance(f.dataType, StringType))}
+    wrong_text = {name: (kind == "STRING") if isinstance(schema[name].dataType, DoubleType)
+                  else kind.isNotNull() & ~kind.isin("STRING", "VOID") for name, kind in kinds.items()}
+    wrong_text = {name: F.coalesce(wrong, F.lit(False)) for name, wrong in wrong_text.items()}
     fields = [F.when(F.col("_whole") & ~wrong_text.get(f.name, F.lit(False)),
                      F.col("_j")[f.name]).alias(f.name) for f in schema.fields]
     malformed = ((~F.col("_whole")) | F.col("_j")[CORRUPT].isNotNull()
@@ -258,10 +267,8 @@ class SchemaStore:
         self.location = location.rstrip("/")
 
     def load(self) -> StructType | None:
-        try:
-            rows = self.spark.read.text(self.location).collect()
-        except Exception:
-            return None
+        stored = read_if_stored(self.spark, self.location, fmt="text")
+        rows = stored.collect() if stored is not None else None
         if not rows:
             return None
         return StructType.fromJson(json.loads(rows[0][0]))
@@ -293,7 +300,9 @@ def scan_json_sql(spark: SparkSession, path: str) -> DataFrame:
     """
     df = spark.sql(f"SELECT * FROM json.`{path}`")
     if CORRUPT in df.columns:
-        df = df.filter(F.col(CORRUPT).isNull()).drop(CORRUPT)
+        fields = [F.col(c).cast("string") for c in df.columns if c != CORRUPT]
+        # Spark refuses to read the corrupt-record column alone, as a plain count would.
+        df = df.filter(F.col(CORRUPT).isNull() & (F.length(F.concat_ws("", *fields)) >= 0)).drop(CORRUPT)
     return df
 
 
@@ -303,7 +312,7 @@ def parse_csv_people(df: DataFrame, line: str = "line") -> DataFrame:
     Quoted fields are unquoted; an empty name is NULL; age is a 32-bit
     integer only when it is an optionally signed whole number in range.
     """
-    rec = F.from_csv(F.col(line), "name STRING, age STRING")
+    rec = F.from_csv(F.col(line), "name STRING, age STRING", {"escape": '"'})
     age = rec["age"]
     whole = F.coalesce(age.rlike(r"^[+-]?[0-9]+$"), F.lit(False))
     return df.withColumn("_r", rec).select(

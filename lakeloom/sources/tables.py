@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -10,9 +15,28 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_if_stored(spark: SparkSession, path: str, schema: str | StructType | None = None,
+                   fmt: str = "parquet", **options) -> DataFrame | None:
+    """The data at ``path``, or None if nothing is stored there yet.
+
+    Any other error is raised: a storage that fails must not look empty.
+    """
+    reader = spark.read.format(fmt).options(**options)
+    try:
+        return (reader.schema(schema) if schema else reader).load(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class Lakehouse:
     """Bronze, silver and gold namespaces whose data lives under ``root``.
 
+    Storage decides what exists.  A catalog may forget its tables when the
+    process ends, so a table found under ``root`` is registered again before
+    it is used.
+
     ``prefix`` keeps the namespaces of independent runs apart in one catalog.
     Tables are written with explicit locations, so nothing lands in the
     process's working directory.
@@ -45,13 +69,43 @@ class Lakehouse:
                 f"LOCATION '{self.root}/{layer}'")
 
     def exists(self, layer: str, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.table(layer, name))
+        """Whether the table holds data, registering it in the catalog if need be."""
+        full = self.table(layer, name)
+        if self.spark.catalog.tableExists(full):
+            return True
+        location = self.location(layer, name)
+        if read_if_stored(self.spark, location) is None:
+            return False
+        self.create_namespaces()
+        self.spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
+        if any(column.isPartition for column in self.spark.catalog.listColumns(full)):
+            self.spark.catalog.recoverPartitions(full)
+        return True
+
+    def _versions(self, layer: str, name: str) -> str:
+        return f"{self.root}/{layer}/_versions/{name}"
+
+    def location(self, layer: str, name: str) -> str:
+        """The folder of the table's current content."""
+        versions = read_if_stored(self.spark, self._versions(layer, name), "number long, folder string", "json")
+        latest = versions.agg(F.max_by("folder", "number")).first()[0] if versions is not None else None
+        return f"{self.path(layer, name)}/{latest}" if latest else self.path(layer, name)
+
+    def record_version(self, layer: str, name: str, folder: str) -> None:
+        """Make ``folder`` the table's current content for every later process."""
+        log = self._versions(layer, name)
+        versions = read_if_stored(self.spark, log, "number long, folder string", "json")
+        last = versions.agg(F.max("number")).first()[0] if versions is not None else None
+        (self.spark.createDataFrame([((last or 0) + 1, folder)], "number long, folder string")
+         .coalesce(1).write.mode("append").json(log))
 
     def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
               fmt: str = "parquet") -> str:
         """Save ``df`` as a table at its layer path; ``overwrite`` replaces it."""
         self.create_namespaces()
         full = self.table(layer, name)
+        if mode == "append":
+            self.exists(layer, name)  # else the append would start the table afresh
         (df.write.format(fmt).mode(mode)
            .option("path", self.path(layer, name))
            .saveAsTable(full))
@@ -64,6 +118,7 @@ class Lakehouse:
         in this session may predate their commits.
         """
         full = self.table(layer, name)
+        self.exists(layer, name)
         self.spark.catalog.refreshTable(full)
         return self.spark.table(full)
 
@@ -73,15 +128,16 @@ def replace_table(house: Lakehouse, df: DataFrame, layer: str, name: str) -> str
 
     The new content is written to a fresh version folder and the table is
     then pointed at it, so a failed write leaves the previous version in
-    place and no job reads files that are being overwritten.  Earlier
+    place and no job reads files that are being overwritten.  The current
+    version is recorded beside the data, so later processes find it.  Earlier
     versions stay on storage until removed by retention housekeeping.
     """
-    import uuid
-
     house.create_namespaces()
     full = house.table(layer, name)
-    version = f"{house.path(layer, name)}/v-{uuid.uuid4().hex[:12]}"
+    folder = f"v-{uuid.uuid4().hex[:12]}"
+    version = f"{house.path(layer, name)}/{folder}"
     df.write.mode("errorifexists").parquet(version)
+    house.record_version(layer, name, folder)
     if house.spark.catalog.tableExists(full):
         house.spark.sql(f"ALTER TABLE {full} SET LOCATION '{version}'")
         house.spark.catalog.refreshTable(full)

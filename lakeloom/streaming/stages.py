@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeloom.entities import BRONZE_TRANSACTION, LANDING_TRANSACTION
 from lakeloom.functions.money import revenue
 from lakeloom.plans import silver
 from lakeloom.sources import landing
-from lakeloom.sources.tables import Lakehouse
+from lakeloom.sources.tables import Lakehouse, read_if_stored
 from lakeloom.streaming.runner import Trigger, finish
 
 
@@ -29,6 +30,7 @@ def _append_table(stream: DataFrame, house: Lakehouse, layer: str, name: str,
     columns, which later reads filtering on them prune.
     """
     house.create_namespaces()
+    house.exists(layer, name)
     writer = (stream.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", house.checkpoint(layer, name))
               .option("path", house.path(layer, name)))
@@ -88,7 +90,7 @@ def silver_batch_writer(house: Lakehouse):
 def run_silver_transactions(house: Lakehouse, trigger: Trigger = Trigger.available_now()) -> str:
     """Stream ``bronze.transactions`` into ``silver.transactions`` (and rejects)."""
     spark = house.spark
-    house.create_namespaces()
+    house.exists("bronze", "transactions")
     bronze = spark.readStream.table(house.table("bronze", "transactions"))
     writer = (bronze.writeStream.foreachBatch(silver_batch_writer(house))
               .option("checkpointLocation", house.checkpoint("silver", "transactions")))
@@ -156,31 +158,24 @@ def run_people_csv(house: Lakehouse, landing_root: str, name: str = "people",
 
 
 def bulk_load_writer(house: Lakehouse, name: str):
-    """``foreachBatch`` function that loads only files not loaded before.
+    """``foreachBatch`` function that loads only lines not loaded before.
 
-    Rows and the names of the files they came from are written to a folder
-    per batch id.  Files named in an earlier batch are skipped, and a file
-    delivered twice within a batch is loaded once.  A replayed batch
-    overwrites its own folders, so a failure anywhere is repaired by the
+    Rows are written to a folder per batch id.  Lines that an earlier batch
+    holds are skipped, so a file may arrive in parts or again.  A replayed
+    batch overwrites its own folder, so a failure anywhere is repaired by the
     replay and nothing is loaded twice.
     """
     rows_path = house.path("bronze", name)
-    files_path = house.path("bronze", f"{name}_files")
     spark = house.spark
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        try:
-            before = (spark.read.schema("source_file string, batch_id bigint").parquet(files_path)
-                      .filter(F.col("batch_id") < batch_id).select("source_file"))
-        except Exception:
-            before = None
-        rows = landing.parse_transaction_lines(batch).dropDuplicates(["source_file", "line_no"])
-        files = batch.select("source_file").distinct()
+        place = ["source_file", "line_no"]
+        rows = landing.parse_transaction_lines(batch).dropDuplicates(place)
+        before = read_if_stored(spark, rows_path, f"{BULK_LOAD_SCHEMA}, batch_id bigint")
         if before is not None:
-            rows = rows.join(before, "source_file", "left_anti")
-            files = files.join(before, "source_file", "left_anti")
+            loaded = before.filter(F.col("batch_id") < batch_id).select(*place)
+            rows = rows.join(loaded, place, "left_anti")
         rows.write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}")
-        files.write.mode("overwrite").parquet(f"{files_path}/batch_id={batch_id}")
 
     return write
 
@@ -235,6 +230,7 @@ def run_daily_store_revenue(house: Lakehouse, name: str = "store_daily_revenue",
     is bounded by stores x days, not by rows.
     """
     spark = house.spark
+    house.exists("silver", "transactions")
     txn = spark.readStream.table(house.table("silver", "transactions"))
     agg = txn.groupBy("store_id", "transaction_date").agg(
         F.count(F.lit(1)).alias("transactions"), revenue().alias("revenue"))
@@ -252,12 +248,8 @@ def _daily_changes(house: Lakehouse, name: str) -> DataFrame:
 
 def _latest_snapshot(house: Lakehouse, name: str) -> int | None:
     """The batch id of the newest complete snapshot, from the snapshot index."""
-    try:
-        index = (house.spark.read.schema("through_batch bigint")
-                 .parquet(house.path("gold", f"{name}_snapshot_index")))
-        return index.agg(F.max("through_batch")).collect()[0][0]
-    except Exception:
-        return None
+    index = read_if_stored(house.spark, house.path("gold", f"{name}_snapshot_index"), "through_batch bigint")
+    return index.agg(F.max("through_batch")).collect()[0][0] if index is not None else None
 
 
 def read_daily_store_revenue(house: Lakehouse, name: str = "store_daily_revenue") -> DataFrame:
@@ -301,18 +293,33 @@ def compact_daily_store_revenue(house: Lakehouse, name: str = "store_daily_reven
 def run_dedup_within_horizon(house: Lakehouse, horizon: str = "30 days",
                              name: str = "transactions_horizon",
                              trigger: Trigger = Trigger.available_now()) -> str:
-    """Drop repeated ids seen within ``horizon`` of landing time, with bounded state.
+    """Drop repeats of an id that land within ``horizon`` of a row kept before.
 
-    The watermark is on landing time, which only moves forward; an id is
-    forgotten once the watermark passes its first landing plus the horizon,
-    so state holds only recent ids.  Repeats landing later than that pass
-    through again, which is the accepted cost of bounded state.
+    Each batch is compared only with kept rows that landed at most ``horizon``
+    before its oldest record, which the files' landing times let Spark skip to,
+    so its cost does not grow with history.  A repeat that lands later passes
+    through again.  An id not seen before is always kept, however late it lands.
     """
     spark = house.spark
+    house.exists("bronze", "transactions")
     bronze = spark.readStream.table(house.table("bronze", "transactions"))
-    kept = (bronze.filter(F.col("id").isNotNull())
-            .withWatermark("landed_at", horizon)
-            .dropDuplicatesWithinWatermark(["id"]))
-    typed = silver.type_transactions(kept, extra=("landed_at",))
-    _append_table(typed, house, "silver", name, trigger)
-    return house.table("silver", name)
+    path = house.path("silver", name)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = silver.silver_transactions(batch, extra=("landed_at",))
+        before = read_if_stored(spark, path, StructType([*fresh.schema.fields, StructField("batch_id", LongType())]))
+        oldest = batch.agg(F.min("landed_at") - F.expr(f"INTERVAL {horizon}")).first()[0]
+        if before is not None and oldest is not None:
+            recent = before.where((F.col("batch_id") < batch_id) & (F.col("landed_at") >= F.lit(oldest)))
+            fresh = fresh.join(recent.select("transaction_id"), "transaction_id", "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    writer = (bronze.writeStream.foreachBatch(write)
+              .option("checkpointLocation", house.checkpoint("silver", name)))
+    finish(trigger.apply(writer).start(), trigger)
+    return path
+
+
+def read_within_horizon(house: Lakehouse, name: str = "transactions_horizon") -> DataFrame:
+    """The rows that :func:`run_dedup_within_horizon` kept, across all batches."""
+    return house.spark.read.parquet(house.path("silver", name)).drop("batch_id")

@@ -124,7 +124,7 @@ def test_horizon_dedup_drops_repeats_within_horizon(spark, scratch):
     write_landing_file(root, "w2", "b.json", [_rec("a"), _rec("b")], _t(2))
     stages.run_bronze_transactions(house, root)
     stages.run_dedup_within_horizon(house, "30 days")
-    ids = sorted(r.transaction_id for r in house.read("silver", "transactions_horizon").collect())
+    ids = sorted(r.transaction_id for r in stages.read_within_horizon(house).collect())
     assert ids == ["a", "b"]
 
 
