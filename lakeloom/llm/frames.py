@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.session import shared_root
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

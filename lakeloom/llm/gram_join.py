@@ -80,7 +80,7 @@ def _describe(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Recor
 
 def _post(batches: Iterator[pa.RecordBatch], size: int, percent: int, parts: int) -> Iterator[pa.RecordBatch]:
     """Each text's smallest shingles, packed per index partition."""
-    for batch in by_size(batches, limit=16 << 20):
+    for batch in by_size(batches, limit=4 << 20):
         hashes, first = shingle_sets(batch.column("text"), size)
         total = np.diff(first)
         send = total - least_overlap(total, percent) + np.maximum(1, total // 4)

@@ -79,20 +79,18 @@ class Words:
             bounds = np.sort(np.concatenate([bounds, joined, joined]), kind="stable")
         self.start, self.end = bounds[0::2], bounds[1::2]
         self.first = np.searchsorted(self.start, self.text_starts)
-        codes = _BYTE_CODES[_ASCII_LOWER[raw] if lower else raw]
-        self.hashes = self._hash(codes)
+        self.hashes = self._hash(_ASCII_LOWER[raw[inside]] if lower else raw[inside])
 
-    def _hash(self, codes: np.ndarray) -> np.ndarray:
-        # Position inside the word selects the power, so equal words hash alike.
+    def _hash(self, letters: np.ndarray) -> np.ndarray:
+        """Hashes from the bytes of all words, laid end to end."""
         if not len(self.start):
             return np.empty(0, np.uint64)
         length = self.end - self.start
-        where = np.arange(len(codes), dtype=np.int64)
-        owner = np.repeat(self.start, length)
-        keep = np.repeat(self.start - np.concatenate([[0], np.cumsum(length)[:-1]]), length)
-        index = np.arange(len(owner), dtype=np.int64) + keep
-        values = codes[index] * powers(_BASE, int(length.max()) + 1)[where[index] - owner]
         begins = np.concatenate([[0], np.cumsum(length)[:-1]])
+        # The place inside the word selects the power, so equal words hash alike.
+        place = np.arange(len(letters), dtype=np.int32) - np.repeat(begins.astype(np.int32), length)
+        values = powers(_BASE, int(length.max()) + 1)[place]
+        values *= _BYTE_CODES[letters]
         return mix(np.add.reduceat(values, begins) + length.astype(np.uint64))
 
     def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
