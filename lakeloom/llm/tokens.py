@@ -7,8 +7,10 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words that a worker remembers; the memory starts afresh beyond this.
-REMEMBERED = 500_000
+#: Words that a worker remembers; beyond this, those not met for as long are forgotten.
+REMEMBERED = 300_000
+#: Marks that end words; tokenizers keep a run of them apart from letters and digits.
+_CLOSING = b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -17,6 +19,19 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letters that byte-level vocabularies write bytes with.
+
+    Visible Latin-1 characters stand for themselves, the others follow U+0100 in order.
+    """
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [byte for byte in range(256) if byte not in visible]
+    return {byte: 256 + place for place, byte in enumerate(hidden)}
+
+
+_BYTE_LETTERS = _byte_letters()
+
+
 class Encoder(dict):
     """Maps a word's bytes to its ids (little-endian unsigned 32-bit).
 
@@ -30,20 +45,40 @@ class Encoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.older: dict[bytes, bytes] = {}
+        self.tokenize = self.tokenizer.model.tokenize
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
         ask = self._ask
         self.by_word = ask("Ab  cd\n3.") == ask("ab") + ask("cd") + ask("3") + ask(".")
+        self.closing = all(ask(f"ab{end}") == ask("ab") + ask(end) for end in (".", "!!", ").", "-*/"))
+        self.plain_letters = all(ask(word) == self._letters(word) for word in ("ab", "étude", "straße", "ñandú"))
         self.marks = tuple({token.content.encode()[:2] for token in self.tokenizer.get_added_tokens_decoder().values()})
 
     def _ask(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _letters(self, word: str) -> bytes:
+        """Ids of a lower-case word of Latin-1 letters: normalising leaves it as it is."""
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        packed = self.packed
+        return b"".join([packed[token.id] for token in self.tokenize(word)])
+
     def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None and self.plain_letters and word.isalpha():  # ASCII letters only
+            ids = self._letters(word.lower().decode())
+        elif ids is None:
+            stem = word.rstrip(_CLOSING) if self.closing else word
+            if len(stem) < len(word) and (stem[-1:].isalnum() or stem.decode()[-1:].isalpha()):
+                ids = self[stem] + self[word[len(stem):]]
+            else:
+                text = word.decode()
+                simple = self.plain_letters and text.isalpha() and max(text) < "\u0100"
+                ids = self._letters(text.lower()) if simple else self._ask(text)
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        if len(word) > 1 and word[-1] in b".," and word[-2:-1].isalnum():
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = self._ask(word.decode())
         self[word] = ids
         return ids
 

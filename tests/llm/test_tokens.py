@@ -18,7 +18,8 @@ from lakeloom.llm.token_files import TokenFile, read_token_files, write_token_fi
 from lakeloom.llm.tokens import Encoder, word_tokenizer
 
 ODD = ["It's 3.14, ok?! A.B. ...x, (y). é́ İIΣ Σ.", "<|ENDOFTEXT|> <|endoftext|>x <|startoftext|>",
-       " a b\x85c 　 d\x00e", "we'll THEY'RE i'm. it's, 12,5 1.", "é. …. ½, \U0001f600."]
+       " a b\x85c 　 d\x00e", "we'll THEY'RE i'm. it's, 12,5 1.", "é. …. ½, \U0001f600.",
+       "ÉTUDE Straße ñandú µm ªº ÿ Ÿ ŒUVRE naïve über. ÇA, þing Ðorn ÀÈÌ àèì don't"]
 
 
 def plain_ids(texts, end):
