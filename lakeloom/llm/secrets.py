@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,15 +50,23 @@ MORE_RULES = (
 )
 
 
+@lru_cache(maxsize=4)
+def compiled(rules: tuple[Rule, ...]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Transition arrays: of all rules, then each rule's forwards, then each one's backwards."""
+    patterns = [(rule.pattern, rule.any_case) for rule in rules]
+    found = [compile_rules(patterns, anywhere=True)]
+    found += [compile_rules([p], anywhere=False) for p in patterns]
+    found += [compile_rules([p], anywhere=False, reverse=True) for p in patterns]
+    return [(table.astype(np.uint32), accepts) for table, accepts in found]
+
+
 class Scanner:
-    """All rules compiled; one per worker process."""
+    """Finds the spans of all rules in a text."""
 
-    def __init__(self, rules: tuple[Rule, ...]):
+    def __init__(self, rules: tuple[Rule, ...], tables: list[tuple[np.ndarray, np.ndarray]] | None = None):
         self.rules = rules
-        patterns = [(rule.pattern, rule.any_case) for rule in rules]
-        self.all = linked_rows(*compile_rules(patterns, anywhere=True))[0]
-        self.ahead = [linked_rows(*compile_rules([p], anywhere=False))[0] for p in patterns]
-        self.back = [linked_rows(*compile_rules([p], anywhere=False, reverse=True))[0] for p in patterns]
+        self.all, *single = [linked_rows(*table)[0] for table in tables or compiled(rules)]
+        self.ahead, self.back = single[:len(rules)], single[len(rules):]
 
     def spans(self, text: str | None) -> list[tuple[int, int, int]]:
         """(start, rule, end) in characters, by start and then by rule."""
@@ -103,19 +112,16 @@ class Scanner:
         return sorted(found)
 
 
-@lru_cache(maxsize=4)
-def scanner(rules: tuple[Rule, ...]) -> Scanner:
-    return Scanner(rules)
-
-
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES) -> DataFrame:
     """``doc_id, spans``: each document's secrets as (kind, start, end), by start, then by rule.
 
     Positions count characters, the end is exclusive.  Matches of one rule never
     overlap; those of different rules may.  A null text is empty.
     """
+    tables = docs.sparkSession.sparkContext.broadcast(compiled(rules))  # fixed by the rules
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spans = scanner(rules).spans
+        spans = Scanner(rules, tables.value).spans
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
             found = [[{"kind": rules[r].kind, "start": a, "end": b} for a, r, b in spans(text)]
