@@ -27,7 +27,7 @@ from lakeloom.llm.tokens import encoder, word_tokenizer
 from lakeloom.session import scratch_dir
 
 END_OF_TEXT = 1
-LEVEL = 3
+LEVEL = 1
 _SKIPPABLE = 0x184D2A5E
 _IDS_FRAME = 0x184D2A5D
 _SEEKABLE = 0x8F92EAB1

@@ -65,17 +65,18 @@ class Encoder(dict):
         return b"".join([packed[token.id] for token in self.tokenize(word)])
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.older.get(word)
-        if ids is None and self.plain_letters and word.isalpha():  # ASCII letters only
-            ids = self._letters(word.lower().decode())
-        elif ids is None:
-            stem = word.rstrip(_CLOSING) if self.closing else word
+        letters = word.isalpha()  # ASCII letters only
+        if not letters and self.closing:
+            stem = word.rstrip(_CLOSING)
             if len(stem) < len(word) and (stem[-1:].isalnum() or stem.decode()[-1:].isalpha()):
-                ids = self[stem] + self[word[len(stem):]]
+                return self[stem] + self[word[len(stem):]]  # the parts are remembered
+        ids = self.older.get(word)
+        if ids is None:
+            text = word.decode()
+            if self.plain_letters and (letters or (text.isalpha() and max(text) < "\u0100")):
+                ids = self._letters(text.lower())
             else:
-                text = word.decode()
-                simple = self.plain_letters and text.isalpha() and max(text) < "\u0100"
-                ids = self._letters(text.lower()) if simple else self._ask(text)
+                ids = self._ask(text)
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
