@@ -11,7 +11,7 @@ from __future__ import annotations
 import struct
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -123,29 +123,36 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end: int = E
     return written.select("path", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("first"))
 
 
-def read_token_files(files: DataFrame) -> DataFrame:
-    """``doc_id, start, n_tokens, ids`` of all documents; ``ids`` are little-endian unsigned 32-bit."""
+def read_token_files(files: DataFrame, value: Callable[[bytes], bytes | int] = bytes,
+                     column: str = "ids binary") -> DataFrame:
+    """``doc_id, start, n_tokens, ids`` of all documents; ``ids`` are little-endian unsigned 32-bit.
+
+    With ``value``, ``column`` holds its result for each document's ids instead,
+    computed where they are read, so the ids themselves are not passed on.
+    """
+    name = column.split()[0]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, at in zip(batch.column("path").to_pylist(), batch.column("first").to_pylist()):
                 file, rows, held = TokenFile(path), [], 0
                 for place in range(len(file.table)):
                     ids = file.ids(place)
-                    rows.append((file.name(place), at, len(ids) // 4, ids))
+                    rows.append((file.name(place), at, len(ids) // 4, value(ids)))
                     at += len(ids) // 4
                     held += len(ids)
                     if held > 4 << 20 or place + 1 == len(file.table):
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                            names=["doc_id", "start", "n_tokens", "ids"])
+                            [pa.array(c, k) for c, k in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), None))],
+                            names=["doc_id", "start", "n_tokens", name])
                         rows, held = [], 0
 
     return (files.repartition(partitions(files.sparkSession), "path")
-            .mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary"))
+            .mapInArrow(read, f"doc_id long, start long, n_tokens long, {column}"))
 
 
 def token_files(spark, sf_dir: str) -> DataFrame:
     """Write the documents' token ids to files, read them back and describe each document."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     files = write_token_files(docs, scratch_dir(spark, "tokens"), word_tokenizer())
-    return read_token_files(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(files, zlib.crc32, "ids_crc32 long")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -11,6 +12,9 @@ import numpy as np
 REMEMBERED = 300_000
 #: Marks that end words; tokenizers keep a run of them apart from letters and digits.
 _CLOSING = b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
+_CLOSING_SET = b"[" + re.escape(_CLOSING) + b"]"
+#: A run of such marks between a plain letter or digit and white space.
+_WORD_END = re.compile(_CLOSING_SET + b"(?<=[0-9A-Za-z].)" + _CLOSING_SET + rb"*(?=[\x09-\x0d ])")
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -92,6 +96,8 @@ class Encoder(dict):
         raw = text.encode()
         if not any(mark in raw for mark in self.marks):  # added tokens heed case
             raw = raw.translate(_LOWER)
+        if self.closing:  # most marks part here at once, the others word by word
+            raw = _WORD_END.sub(rb" \g<0>", raw)
         return b"".join(map(self.__getitem__, raw.split()))
 
 
