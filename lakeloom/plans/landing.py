@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeloom.entities import BRONZE_TRANSACTION
-from lakeloom.plans import silver
+from lakeloom.plans import reports, silver
+from lakeloom.plans.repair import QUARANTINE, repair_quarantine
 from lakeloom.plans.retail import new_lakehouse
 from lakeloom.sources import landing
-from lakeloom.sources.tables import read_feed
+from lakeloom.sources.landing import LANDING_LINE
+from lakeloom.sources.tables import Lakehouse, read_feed
 
 
 def wave_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,15 +71,37 @@ def silver_with_wave(spark: SparkSession, folder: str) -> DataFrame:
     second appends the rest, skipping ids already in silver.  Because each
     run sees its records in landing order, the first-landed record wins.
     """
+    house = new_lakehouse(spark, "silver_wave")
+    _write_silver_with_wave(spark, folder, house)
+    return house.read("silver", "transactions")
+
+
+def _write_silver_with_wave(spark: SparkSession, folder: str, house: Lakehouse) -> None:
     union = all_transactions_union(spark, folder).drop("origin")
     wave_start = parsed_wave(spark, folder).agg(F.min("landed_at")).scalar()
-    house = new_lakehouse(spark, "silver_wave")
     early = union.filter(F.col("landed_at") < wave_start)
     late = union.filter(~(F.col("landed_at") < wave_start) | wave_start.isNull())
     house.write(silver.new_silver_rows(early, None), "silver", "transactions")
     existing = house.read("silver", "transactions")
     house.write(silver.new_silver_rows(late, existing), "silver", "transactions", mode="append")
-    return house.read("silver", "transactions")
+
+
+def landing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: records quarantined, without an id, added to silver, or repeated."""
+    columns = ["id", "transaction_amount", *silver.LANDING_ORDER, "malformed"]
+    wave = landing.parse_json_lines(wave_lines(spark, folder)).select(*columns)
+    landed = read_feed(spark, folder, "txn_raw").withColumn("malformed", F.lit(False)).select(*columns)
+    house = new_lakehouse(spark, "reconciliation")
+    house.write(reports.landing_reconciliation(landed.unionByName(wave)), "gold", "landing_reconciliation")
+    return house.read("gold", "landing_reconciliation")
+
+
+def quarantine_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions recovered from quarantined lines whose numbers arrived as text."""
+    house = new_lakehouse(spark, "repair")
+    _write_silver_with_wave(spark, folder, house)
+    house.write(landing.quarantine(wave_lines(spark, folder)).select(*LANDING_LINE.names), "bronze", QUARANTINE)
+    return repair_quarantine(house)
 
 
 def people_csv_scan(spark: SparkSession, folder: str) -> DataFrame:

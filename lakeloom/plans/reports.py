@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeloom.functions.dates import month_start
-from lakeloom.functions.money import exact_mean, revenue
+from lakeloom.functions.dates import month_start, parse_day
+from lakeloom.functions.money import MONEY_TOTAL, exact_mean, revenue
+from lakeloom.operators.dedup import keep_first
+from lakeloom.operators.star import star_join
+from lakeloom.plans.silver import LANDING_ORDER
 
 
 def category_revenue(gold: DataFrame) -> DataFrame:
@@ -177,3 +180,81 @@ def category_monthly_share(gold: DataFrame) -> DataFrame:
     # Both sums are exact decimals; dividing as doubles keeps full precision
     # (decimal division would cut the quotient to six places).
     return per.withColumn("share", F.col("revenue").cast("double") / month_total.cast("double"))
+
+
+def city_category_months(silver: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+    """Dashboard: sales and revenue per month, store city and product category.
+
+    Unknown stores, products and dates form groups of their own (NULL), so the
+    counts add up to all sales.
+    """
+    sales = star_join(silver, [(stores, "store_id", "id", {"city": "store_city"}),
+                               (products, "product_id", "id", {"product_category": "product_category"})])
+    return (sales.groupBy(month_start("transaction_date").alias("month"), "store_city", "product_category")
+            .agg(F.count(F.lit(1)).alias("transactions"), revenue().alias("revenue")))
+
+
+def revenue_restatement(bronze: DataFrame) -> DataFrame:
+    """Per sale month: revenue as first landed, as last corrected, and the change.
+
+    One aggregation per id finds both amounts; a correction is the last landed
+    amount that is not NULL.
+    """
+    landed = F.struct(*LANDING_ORDER)
+    per_id = (bronze.filter(F.col("id").isNotNull()).groupBy("id").agg(
+        F.min_by(F.struct("transaction_date", "transaction_amount"), landed).alias("first"),
+        F.max_by("transaction_amount", F.when(F.col("transaction_amount").isNotNull(), landed)).alias("latest")))
+    months = per_id.groupBy(month_start(parse_day("first.transaction_date")).alias("month")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(~F.col("first.transaction_amount").eqNullSafe(F.col("latest"))).alias("restated"),
+        revenue("first.transaction_amount").alias("first_revenue"),
+        revenue("latest").alias("latest_revenue"))
+    zero = F.lit(0).cast(MONEY_TOTAL)
+    change = F.coalesce("latest_revenue", zero) - F.coalesce("first_revenue", zero)
+    return months.withColumn("change", change.cast(MONEY_TOTAL))
+
+
+def products_bought_together(silver: DataFrame) -> DataFrame:
+    """Pairs of products on one receipt: receipts that hold both, and the lift over chance.
+
+    Repeated lines of a receipt are folded before products are paired, and each
+    pair is counted on the task that forms it before the shuffle.
+    """
+    held = (silver.filter(F.col("product_id").isNotNull() & F.col("receipt_id").isNotNull())
+            .select("receipt_id", "product_id").distinct())
+    pairs = (held.withColumnRenamed("product_id", "product_a")
+             .join(held.withColumnRenamed("product_id", "product_b"), "receipt_id")
+             .filter("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("receipts")))
+    sold = held.groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("holding"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sold.select(F.col("product_id").alias(f"product_{side}"),
+                                       F.col("holding").alias(f"holding_{side}")), f"product_{side}")
+    receipts = held.agg(F.count_distinct("receipt_id")).scalar()
+    lift = F.col("receipts") * receipts / (F.col("holding_a") * F.col("holding_b"))
+    return pairs.select("product_a", "product_b", "receipts", lift.cast("double").alias("lift"))
+
+
+def landing_reconciliation(landed: DataFrame) -> DataFrame:
+    """Account for every landed record, per landing file.
+
+    ``landed`` holds all records with their provenance and ``malformed``.  Each
+    is quarantined, without an id, added to silver, or a repeat of an id added
+    from this or another file, so the four counts sum to ``records``.
+    """
+    usable = ~F.col("malformed") & F.col("id").isNotNull()
+    zero = F.lit(0).cast("bigint")
+    counted = landed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("malformed").alias("quarantined"),
+        F.count_if(~F.col("malformed") & F.col("id").isNull()).alias("without_id"))
+    added = (keep_first(landed.filter(usable).select("id", "transaction_amount", *LANDING_ORDER), ["id"],
+                        [F.col(c).asc() for c in LANDING_ORDER])
+             .groupBy("source_file").agg(F.count(F.lit(1)).alias("added"), revenue().alias("revenue_added")))
+    both = counted.withColumns({"added": zero, "revenue_added": F.lit(None).cast(MONEY_TOTAL)}).unionByName(
+        added.withColumns({"records": zero, "quarantined": zero, "without_id": zero}))
+    sums = both.groupBy("source_file").agg(
+        *[F.sum(c).alias(c) for c in ("records", "quarantined", "without_id", "added")],
+        F.sum("revenue_added").cast(MONEY_TOTAL).alias("revenue_added"))
+    return sums.select("source_file", "records", "quarantined", "without_id", "added",
+                       F.expr("records - quarantined - without_id - added").alias("repeated"), "revenue_added")

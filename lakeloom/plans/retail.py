@@ -368,3 +368,13 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.col("copies") > 1).alias("repeated_lines"),
         F.max("copies").cast("bigint").alias("max_copies"))
     return per_file.filter(F.col("repeated_lines") > 0)
+
+
+def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How corrected amounts that landed later change each month's revenue."""
+    return reports.revenue_restatement(bronze_transactions(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that customers buy on the same receipt, and how far that exceeds chance."""
+    return reports.products_bought_together(silver_transactions(spark, folder, ("product_id", "receipt_id")))

@@ -320,3 +320,29 @@ FROM (SELECT source_file, line_no, COUNT(*) AS copies FROM txn_raw GROUP BY 1, 2
 GROUP BY source_file
 HAVING COUNT(*) FILTER (WHERE copies > 1) > 0
 """
+
+REVENUE_RESTATEMENT_SQL = f"""
+SELECT *, CAST(coalesce(latest_revenue, 0) - coalesce(first_revenue, 0) AS DECIMAL(38,2)) AS change
+FROM (SELECT CAST(date_trunc('month', s.transaction_date) AS DATE) AS month, COUNT(*) AS transactions,
+             COUNT(*) FILTER (WHERE s.transaction_amount IS DISTINCT FROM l.transaction_amount) AS restated,
+             CAST(SUM(CAST(s.transaction_amount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS first_revenue,
+             CAST(SUM(CAST(l.transaction_amount AS DECIMAL(18,2))) AS DECIMAL(38,2)) AS latest_revenue
+      FROM ({SILVER_TRANSACTIONS_SQL}) s
+      LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY id
+                        ORDER BY landed_at DESC, source_file DESC, line_no DESC) AS place
+                 FROM txn_raw WHERE id IS NOT NULL AND transaction_amount IS NOT NULL) l
+        ON s.transaction_id = l.id AND l.place = 1
+      GROUP BY 1) m
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH held AS (SELECT DISTINCT receipt_id, product_id FROM ({SILVER_TRANSACTIONS_SQL}) s
+              WHERE receipt_id IS NOT NULL AND product_id IS NOT NULL),
+sold AS (SELECT product_id, COUNT(*) AS receipts FROM held GROUP BY product_id),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, COUNT(*) AS receipts
+          FROM held a JOIN held b ON a.receipt_id = b.receipt_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT p.product_a, p.product_b, p.receipts,
+       p.receipts * (SELECT COUNT(DISTINCT receipt_id) FROM held)
+         / (CAST(a.receipts AS DOUBLE) * b.receipts) AS lift
+FROM pairs p JOIN sold a ON p.product_a = a.product_id JOIN sold b ON p.product_b = b.product_id
+"""

@@ -218,6 +218,27 @@ def quarantine(df: DataFrame, schema: StructType = LANDING_TRANSACTION) -> DataF
     return parse_json_lines(df, schema).filter("malformed").select(*cols)
 
 
+def numbers_from_text(line: Column, schema: StructType = LANDING_TRANSACTION) -> Column:
+    """The line with plain numbers in place of declared number fields that hold them as text.
+
+    Only an optional minus sign and digits (for fractional fields also a point
+    and digits) count, and integers must fit 64 bits.  Anything else stays as
+    it is, as do lines that are not one complete JSON object.
+    """
+    parsed = _as_array(line)
+    fields = []
+    for field in schema.fields:
+        value = F.variant_get(parsed, f"$[0].{field.name}", "variant")
+        written = F.to_json(value)
+        if not isinstance(field.dataType, StringType):
+            fraction = r"(\.[0-9]+)?" if isinstance(field.dataType, DoubleType) else ""
+            text = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(parsed, f"$[0].{field.name}", "string"))
+            number = F.when(text.rlike(rf"\A-?[0-9]+{fraction}\z"), text.try_cast(field.dataType))
+            written = F.coalesce(number.cast("string"), written)
+        fields.append(F.concat(F.lit(f'"{field.name}":'), written))
+    return F.when(_is_object(line, parsed), F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}"))).otherwise(line)
+
+
 _NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 

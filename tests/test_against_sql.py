@@ -58,6 +58,10 @@ CASES = {
     "all_transactions_union": (landing.all_transactions_union,
                                landing_sql.ALL_TRANSACTIONS_UNION_SQL),
     "silver_with_wave": (landing.silver_with_wave, landing_sql.SILVER_WITH_WAVE_SQL),
+    "landing_reconciliation": (landing.landing_reconciliation, landing_sql.LANDING_RECONCILIATION_SQL),
+    "quarantine_repair": (landing.quarantine_repair, landing_sql.QUARANTINE_REPAIR_SQL),
+    "revenue_restatement": (retail.revenue_restatement, retail_sql.REVENUE_RESTATEMENT_SQL),
+    "products_bought_together": (retail.products_bought_together, retail_sql.PRODUCTS_BOUGHT_TOGETHER_SQL),
     "people_csv_scan": (landing.people_csv_scan, landing_sql.PEOPLE_CSV_SCAN_SQL),
     "people_over_40": (tour.people_over_40, tour_sql.PEOPLE_OVER_40_SQL),
     "people_over_40_sql": (tour.people_over_40_sql, tour_sql.PEOPLE_OVER_40_SQL),
