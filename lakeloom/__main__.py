@@ -1,6 +1,6 @@
 """Command line: run a medallion refresh or one job over a folder of feeds.
 
-    python -m lakeloom refresh --lake PATH --landing PATH --feeds FOLDER [--layout files|lines]
+    python -m lakeloom refresh --lake PATH --landing PATH --feeds FOLDER [--layout files|lines] [--every SECONDS]
     python -m lakeloom job NAME --feeds FOLDER [--out PATH] [--show N]
 
 ``job`` runs any ``(spark, folder)`` job in ``lakeloom.plans`` by name, for
@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--landing", required=True, help="landing root folder")
     refresh.add_argument("--feeds", required=True, help="folder holding product_raw, customer_raw, store_raw")
     refresh.add_argument("--layout", default="files", choices=["files", "lines"])
+    refresh.add_argument("--every", type=float, help="refresh again after so many seconds, until interrupted")
     refresh.add_argument("--prefix", default="retail", help="namespace prefix")
     job = sub.add_parser("job", help="run one job over a folder of feeds")
     job.add_argument("name")
@@ -48,14 +49,21 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = get_session()
     if args.command == "refresh":
-        from lakeloom.plans.medallion import refresh as run_refresh
+        from threading import Event
+
+        from lakeloom.plans.medallion import refresh as run_refresh, refresh_until
         from lakeloom.sources.tables import Lakehouse, read_feed
 
         house = Lakehouse(spark, args.lake, prefix=args.prefix)
-        feeds = {"products": read_feed(spark, args.feeds, "product_raw"),
-                 "customers": read_feed(spark, args.feeds, "customer_raw"),
-                 "stores": read_feed(spark, args.feeds, "store_raw")}
-        view = run_refresh(house, args.landing, feeds, layout=args.layout)
+
+        def feeds():
+            return {"products": read_feed(spark, args.feeds, "product_raw"),
+                    "customers": read_feed(spark, args.feeds, "customer_raw"),
+                    "stores": read_feed(spark, args.feeds, "store_raw")}
+
+        if args.every is not None:
+            refresh_until(Event(), args.every, house, args.landing, feeds, layout=args.layout)
+        view = run_refresh(house, args.landing, feeds(), layout=args.layout)
         print(view)
         return 0
     result = find_job(args.name)(spark, args.feeds)

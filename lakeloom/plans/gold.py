@@ -57,6 +57,16 @@ class DuplicateKeyError(ValueError):
     """Raised when a table that must be unique on a key is not."""
 
 
+def assert_joins_keep_rows(house: Lakehouse) -> None:
+    """Fail unless gold has one row per transaction, judged without joining.
+
+    That holds when transaction ids and each dimension's ids are unique.
+    """
+    assert_unique(house.read("silver", "transactions").select("transaction_id"), "transaction_id")
+    for name in FOREIGN_KEYS:
+        assert_unique(house.read("silver", name).filter("id IS NOT NULL").select("id"), "id")
+
+
 def assert_unique(df: DataFrame, key: str) -> None:
     """Fail when any value of ``key`` occurs on more than one row.
 

@@ -2,7 +2,8 @@
 
 Stages run strictly in order, each finishing before the next reads its
 output: bronze transactions (stream), bronze dimensions (batch reload),
-silver transactions (stream), silver dimensions (batch), gold view.  Streams
+silver transactions (stream), silver dimensions (batch), gold view and
+dashboard tables.  Lines that do not parse are kept in quarantine.  Streams
 resume from their checkpoints, so a run with no new files appends nothing,
 and the dimension reloads rewrite identical content.  Dimension tables are
 replaced by version swaps, so the gold view stays readable during a refresh.
@@ -10,17 +11,22 @@ replaced by version swaps, so the gold view stays readable during a refresh.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from threading import Event
 
 from pyspark.sql import DataFrame
 
 from lakeloom.entities import CUSTOMERS, PRODUCTS, STORES
-from lakeloom.plans import silver
-from lakeloom.plans.gold import assert_unique, create_gold_view
+from lakeloom.plans import reports, silver
+from lakeloom.plans.gold import assert_joins_keep_rows, create_gold_view
 from lakeloom.sources.tables import Lakehouse, replace_table
 from lakeloom.streaming import stages
 from lakeloom.streaming.runner import Trigger
 
+#: Gold summary tables that every refresh replaces.
+DASHBOARD = {"store_revenue": reports.store_revenue, "monthly_revenue": reports.monthly_revenue,
+             "customer_revenue": reports.customer_revenue, "city_category_months": reports.city_category_months}
+
 DIMENSIONS = {d.name: d for d in (PRODUCTS, CUSTOMERS, STORES)}
 
 
@@ -54,6 +60,24 @@ def refresh(house: Lakehouse, landing_root: str, feeds: Mapping[str, DataFrame],
     load_bronze_dimensions(house, feeds)
     stages.run_silver_transactions(house, trigger)
     build_silver_dimensions(house)
+    assert_joins_keep_rows(house)
     view = create_gold_view(house)
-    assert_unique(house.spark.table(view), "transaction_id")
+    refresh_dashboard(house, view)
     return view
+
+
+def refresh_dashboard(house: Lakehouse, view: str) -> None:
+    """Replace each dashboard table in gold under its own name."""
+    for name, summary in DASHBOARD.items():
+        replace_table(house, summary(house.spark.table(view)), "gold", name)
+
+
+def refresh_until(stop: Event, pause: float, house: Lakehouse, landing_root: str,
+                  feeds: Callable[[], Mapping[str, DataFrame]], layout: str = "files") -> None:
+    """Refresh again and again, ``pause`` seconds apart, until ``stop`` is set.
+
+    ``feeds`` is asked for the dimension feeds anew each time.
+    """
+    while not stop.is_set():
+        refresh(house, landing_root, feeds(), layout=layout)
+        stop.wait(pause)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from lakeloom.functions.dates import month_start, parse_day
 from lakeloom.functions.money import MONEY_TOTAL, exact_mean, revenue
 from lakeloom.operators.dedup import keep_first
-from lakeloom.operators.star import star_join
 from lakeloom.plans.silver import LANDING_ORDER
 
 
@@ -182,15 +181,13 @@ def category_monthly_share(gold: DataFrame) -> DataFrame:
     return per.withColumn("share", F.col("revenue").cast("double") / month_total.cast("double"))
 
 
-def city_category_months(silver: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
+def city_category_months(gold: DataFrame) -> DataFrame:
     """Dashboard: sales and revenue per month, store city and product category.
 
     Unknown stores, products and dates form groups of their own (NULL), so the
     counts add up to all sales.
     """
-    sales = star_join(silver, [(stores, "store_id", "id", {"city": "store_city"}),
-                               (products, "product_id", "id", {"product_category": "product_category"})])
-    return (sales.groupBy(month_start("transaction_date").alias("month"), "store_city", "product_category")
+    return (gold.groupBy(month_start("transaction_date").alias("month"), "store_city", "product_category")
             .agg(F.count(F.lit(1)).alias("transactions"), revenue().alias("revenue")))
 
 

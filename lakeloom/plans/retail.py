@@ -20,7 +20,7 @@ from lakeloom.operators import profiling
 from lakeloom.operators.dedup import dedup_rows
 from lakeloom.operators.star import star_join
 from lakeloom.plans import reports, silver
-from lakeloom.plans.gold import assert_unique, create_gold_view, gold_sales
+from lakeloom.plans.gold import assert_joins_keep_rows, create_gold_view, gold_sales
 from lakeloom.session import scratch_dir
 from lakeloom.sources.tables import Lakehouse, read_feed
 
@@ -115,10 +115,8 @@ def gold_sales_view(spark: SparkSession, folder: str) -> DataFrame:
     house = new_lakehouse(spark, "gold")
     house.write(silver_transactions(spark, folder), "silver", "transactions")
     write_silver_dimensions(spark, folder, house)
-    view = create_gold_view(house)
-    gold = spark.table(view)
-    assert_unique(gold, "transaction_id")
-    return gold
+    assert_joins_keep_rows(house)
+    return spark.table(create_gold_view(house))
 
 
 def category_revenue(spark: SparkSession, folder: str) -> DataFrame:

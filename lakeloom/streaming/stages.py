@@ -1,6 +1,7 @@
 """The streaming stages of the retail medallion.
 
-* bronze: landing transaction files -> bronze table, records unchanged
+* bronze: landing transaction files -> bronze table, records unchanged;
+  lines that do not parse -> quarantine table, with their text
 * silver: bronze table -> typed silver table, one row per id, plus rejects
 * landing JSON / CSV: landing files -> parsed tables with a stored schema
 * bulk load: landing files -> table, files already loaded are skipped
@@ -12,19 +13,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeloom.entities import BRONZE_TRANSACTION, LANDING_TRANSACTION
 from lakeloom.functions.money import revenue
 from lakeloom.plans import silver
+from lakeloom.plans.repair import QUARANTINE
 from lakeloom.sources import landing
 from lakeloom.sources.tables import Lakehouse, read_if_stored
 from lakeloom.streaming.runner import Trigger, finish
 
 
-def _append_table(stream: DataFrame, house: Lakehouse, layer: str, name: str,
-                  trigger: Trigger, partition_by: tuple[str, ...] = ()) -> None:
-    """Append a stream to a table; its checkpoint sits beside the table.
+def _start_append(stream: DataFrame, house: Lakehouse, layer: str, name: str,
+                  trigger: Trigger, partition_by: tuple[str, ...] = ()) -> StreamingQuery:
+    """Start appending a stream to a table; its checkpoint sits beside the table.
 
     ``partition_by`` lays the table out in one folder per value of those
     columns, which later reads filtering on them prune.
@@ -37,19 +40,37 @@ def _append_table(stream: DataFrame, house: Lakehouse, layer: str, name: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     with landing.small_files(house.spark):
-        finish(trigger.apply(writer).toTable(house.table(layer, name)), trigger)
+        return trigger.apply(writer).toTable(house.table(layer, name))
+
+
+def _append_table(stream: DataFrame, house: Lakehouse, layer: str, name: str, trigger: Trigger) -> None:
+    """Append what a stream has ready to a table."""
+    finish(_start_append(stream, house, layer, name, trigger), trigger)
     house.spark.catalog.refreshTable(house.table(layer, name))
 
 
 def bronze_transaction_records(spark: SparkSession, landing_root: str,
                                max_files_per_trigger: int | None = None,
                                layout: str = landing.FILES) -> DataFrame:
-    """A stream of landed transaction records in bronze layout, values unchanged."""
+    """A stream of landed transaction lines with their parsed fields and ``malformed``."""
     lines = landing.read_landing(spark, landing_root, "*.json", stream=True,
                                  max_files_per_trigger=max_files_per_trigger, layout=layout)
-    parsed = lines.withColumn("_r", F.from_json("line", LANDING_TRANSACTION))
-    return parsed.select(*[F.col("_r")[f.name].alias(f.name) for f in LANDING_TRANSACTION.fields],
-                         "source_file", "line_no", "landed_at")
+    return landing.parse_json_lines(lines)
+
+
+def start_bronze_transactions(house: Lakehouse, landing_root: str, trigger: Trigger,
+                              max_files_per_trigger: int | None = None, layout: str = landing.FILES,
+                              partition_by: tuple[str, ...] = ()) -> list[StreamingQuery]:
+    """Start the streams of :func:`run_bronze_transactions`.
+
+    With an interval or non-stop trigger they take in later files until they
+    are stopped.
+    """
+    records = bronze_transaction_records(house.spark, landing_root, max_files_per_trigger, layout)
+    good = records.filter(~F.col("malformed")).select(*BRONZE_TRANSACTION.names)
+    bad = records.filter("malformed").select(*landing.LANDING_LINE.names)
+    return [_start_append(good, house, "bronze", "transactions", trigger, partition_by),
+            _start_append(bad, house, "bronze", QUARANTINE, trigger)]
 
 
 def run_bronze_transactions(house: Lakehouse, landing_root: str,
@@ -59,11 +80,14 @@ def run_bronze_transactions(house: Lakehouse, landing_root: str,
                             partition_by: tuple[str, ...] = ()) -> str:
     """Stream newly landed transaction files into ``bronze.transactions``.
 
+    Lines that do not parse go to ``bronze.transactions_quarantine`` with their text.
     ``partition_by`` (for example ``("store_id",)``) is fixed when the table
     is first written.
     """
-    records = bronze_transaction_records(house.spark, landing_root, max_files_per_trigger, layout)
-    _append_table(records, house, "bronze", "transactions", trigger, partition_by)
+    for query in start_bronze_transactions(house, landing_root, trigger, max_files_per_trigger, layout, partition_by):
+        finish(query, trigger)
+    for name in ("transactions", QUARANTINE):
+        house.spark.catalog.refreshTable(house.table("bronze", name))
     return house.table("bronze", "transactions")
 
 
@@ -87,14 +111,19 @@ def silver_batch_writer(house: Lakehouse):
     return write
 
 
-def run_silver_transactions(house: Lakehouse, trigger: Trigger = Trigger.available_now()) -> str:
-    """Stream ``bronze.transactions`` into ``silver.transactions`` (and rejects)."""
-    spark = house.spark
+def start_silver_transactions(house: Lakehouse, trigger: Trigger) -> StreamingQuery:
+    """Start the stream of :func:`run_silver_transactions`; the caller stops it."""
     house.exists("bronze", "transactions")
-    bronze = spark.readStream.table(house.table("bronze", "transactions"))
+    bronze = house.spark.readStream.table(house.table("bronze", "transactions"))
     writer = (bronze.writeStream.foreachBatch(silver_batch_writer(house))
               .option("checkpointLocation", house.checkpoint("silver", "transactions")))
-    finish(trigger.apply(writer).start(), trigger)
+    return trigger.apply(writer).start()
+
+
+def run_silver_transactions(house: Lakehouse, trigger: Trigger = Trigger.available_now()) -> str:
+    """Stream ``bronze.transactions`` into ``silver.transactions`` (and rejects)."""
+    spark = house.spark
+    finish(start_silver_transactions(house, trigger), trigger)
     if house.exists("silver", "transactions"):
         spark.catalog.refreshTable(house.table("silver", "transactions"))
     return house.table("silver", "transactions")
@@ -106,6 +135,34 @@ def read_rejects(house: Lakehouse) -> DataFrame:
             .parquet(house.path("silver", "transaction_rejects")))
 
 
+def run_silver_any_order(house: Lakehouse, name: str = "transactions_any_order",
+                         trigger: Trigger = Trigger.available_now()) -> str:
+    """Keep silver right when files arrive out of landing order.
+
+    Each batch writes its own first-landed record per id, with its landing
+    position, to a folder that a replay overwrites.  Earlier batches are not
+    read, so a batch costs what it holds; :func:`read_silver_any_order`
+    settles which record stands.
+    """
+    house.exists("bronze", "transactions")
+    bronze = house.spark.readStream.table(house.table("bronze", "transactions"))
+    path = house.path("silver", name)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (silver.first_landed(batch, extra=silver.LANDING_ORDER)
+         .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
+
+    writer = (bronze.writeStream.foreachBatch(write)
+              .option("checkpointLocation", house.checkpoint("silver", name)))
+    finish(trigger.apply(writer).start(), trigger)
+    return path
+
+
+def read_silver_any_order(house: Lakehouse, name: str = "transactions_any_order") -> DataFrame:
+    """One typed row per id: the first landed of all that have arrived, in any order."""
+    return silver.silver_transactions(house.spark.read.schema(BRONZE_TRANSACTION).parquet(house.path("silver", name)))
+
+
 def stored_landing_schema(spark: SparkSession, store: landing.SchemaStore, landing_root: str,
                           glob: str, declared=None, reinfer: bool = False,
                           layout: str = landing.FILES, infer_types: bool = True):
