@@ -11,7 +11,8 @@ replaced by version swaps, so the gold view stays readable during a refresh.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from threading import Event
 
 from pyspark.sql import DataFrame
@@ -30,23 +31,31 @@ DASHBOARD = {"store_revenue": reports.store_revenue, "monthly_revenue": reports.
 DIMENSIONS = {d.name: d for d in (PRODUCTS, CUSTOMERS, STORES)}
 
 
+def _together(work: Callable[[str], object], tables: Iterable[str]) -> None:
+    """Write independent tables at the same time: one small table does not fill a cluster."""
+    names = list(tables)
+    with ThreadPoolExecutor(max(1, len(names))) as pool:
+        list(pool.map(work, names))  # raises what a table's write raised
+
+
 def load_bronze_dimensions(house: Lakehouse, feeds: Mapping[str, DataFrame]) -> None:
     """Reload each dimension feed unchanged into bronze, replacing the table.
 
     Each reload is written as a new version and the table is repointed, so
     readers see the previous or the new feed, never a partial one.
     """
-    for name, feed in feeds.items():
-        replace_table(house, feed, "bronze", name)
+    _together(lambda name: replace_table(house, feeds[name], "bronze", name), feeds)
 
 
 def build_silver_dimensions(house: Lakehouse) -> None:
     """Type and de-duplicate each bronze dimension into silver, replacing it atomically."""
-    for name, dim in DIMENSIONS.items():
+    def build(name: str) -> None:
         if house.exists("bronze", name):
-            replace_table(house, silver.silver_dimension(house.read("bronze", name), dim),
+            replace_table(house, silver.silver_dimension(house.read("bronze", name), DIMENSIONS[name]),
                           "silver", name)
 
+    _together(build, DIMENSIONS)
+
 
 def refresh(house: Lakehouse, landing_root: str, feeds: Mapping[str, DataFrame],
             trigger: Trigger = Trigger.available_now(), layout: str = "files") -> str:
@@ -68,8 +77,7 @@ def refresh(house: Lakehouse, landing_root: str, feeds: Mapping[str, DataFrame],
 
 def refresh_dashboard(house: Lakehouse, view: str) -> None:
     """Replace each dashboard table in gold under its own name."""
-    for name, summary in DASHBOARD.items():
-        replace_table(house, summary(house.spark.table(view)), "gold", name)
+    _together(lambda name: replace_table(house, DASHBOARD[name](house.spark.table(view)), "gold", name), DASHBOARD)
 
 
 def refresh_until(stop: Event, pause: float, house: Lakehouse, landing_root: str,

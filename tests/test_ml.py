@@ -59,5 +59,7 @@ def test_other_model_families(spark, small):
     for method in ("glm", "forest", "group_mean"):
         scored = learning.amount_regression(spark, small, method=method)
         assert scored.filter(F.col("predicted").isNull()).count() == 0
+    labelled = retail.silver_products(spark, small).filter(F.col("product_category").isNotNull())
     preds = learning.product_category_classifier(spark, small, method="logistic")
-    assert preds.count() >= 0
+    known = {r.product_category for r in labelled.collect()}
+    assert {r.predicted_category for r in preds.collect()} <= known

@@ -3,13 +3,16 @@
 import json
 import uuid
 from datetime import datetime, timezone
+from threading import Event
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakeloom.plans import medallion, silver
+from lakeloom.entities import CUSTOMERS, PRODUCTS, STORES
+from lakeloom.plans import medallion
+from lakeloom.plans.repair import repair_quarantine
 from lakeloom.sources import landing
-from lakeloom.sources.tables import Lakehouse
+from lakeloom.sources.tables import Lakehouse, read_feed
 from lakeloom.streaming import stages
 from lakeloom.streaming.runner import Trigger
 
@@ -217,3 +220,64 @@ def test_compaction_twice_changes_nothing(spark, scratch):
     assert stages.compact_daily_store_revenue(house) == first
     rows = stages.read_daily_store_revenue(house).collect()
     assert [(r.transactions, str(r.revenue)) for r in rows] == [(1, "1.50")]
+
+
+def test_streams_take_in_later_files_until_stopped(spark, scratch):
+    house, root = _house(spark, scratch), f"{scratch}/landing"
+    write_landing_file(root, "w1", "a.json", [_rec("a")], _t(1))
+    queries = stages.start_bronze_transactions(house, root, Trigger.every("1 second"))
+    queries[0].processAllAvailable()
+    queries.append(stages.start_silver_transactions(house, Trigger.every("1 second")))
+    try:
+        write_landing_file(root, "w2", "b.json", [_rec("b"), "no record"], _t(2))
+        for query in queries:
+            query.processAllAvailable()
+        assert all(query.isActive for query in queries)
+    finally:
+        for query in queries:
+            query.stop()
+    assert {r.transaction_id for r in house.read("silver", "transactions").collect()} == {"a", "b"}
+    assert [r.line for r in house.read("bronze", "transactions_quarantine").collect()] == ["no record"]
+
+
+def test_refreshes_replace_dashboard_tables_until_stopped(spark, small, scratch):
+    house, root = _house(spark, scratch), f"{scratch}/landing"
+    write_landing_file(root, "w1", "a.json", [_rec("a", 1.0)], _t(1))
+    stop, seen = Event(), []
+
+    def feeds():
+        if seen:  # the second refresh is the last
+            write_landing_file(root, "w2", "b.json", [_rec("b", 2.5)], _t(2))
+            stop.set()
+            seen.append(str(house.read("gold", "monthly_revenue").first().revenue))
+        else:
+            seen.append(None)
+        return {d.name: read_feed(spark, small, d.feed) for d in (PRODUCTS, CUSTOMERS, STORES)}
+
+    medallion.refresh_until(stop, 0, house, root, feeds)
+    assert seen == [None, "1.00"]
+    assert [str(r.revenue) for r in house.read("gold", "monthly_revenue").collect()] == ["3.50"]
+
+
+def test_earlier_landed_copy_that_arrives_late_replaces_the_stored_row(spark, scratch):
+    house, root = _house(spark, scratch), f"{scratch}/landing"
+    for name, amount, day in (("new", 3.0, 9), ("old", 1.0, 2), ("middle", 2.0, 5)):
+        write_landing_file(root, name, f"{name}.json", [_rec("a", amount), _rec(name, amount)], _t(day))
+        stages.run_bronze_transactions(house, root)
+        stages.run_silver_any_order(house)
+    got = {r.transaction_id: r.transaction_amount for r in stages.read_silver_any_order(house).collect()}
+    assert got == {"a": 1.0, "new": 3.0, "old": 1.0, "middle": 2.0}
+
+
+def test_repair_reads_numbers_from_text_once(spark, scratch):
+    house, root = _house(spark, scratch), f"{scratch}/landing"
+    # Made-up lines: two can be repaired, one of them with an id that silver holds.
+    lines = [_rec("a"), _rec("b", "-12.50"), _rec("a", "7"), _rec("c", "1e3"), _rec("d", " 1"), _rec("e", product="1.0"),
+             _rec("f", product="9223372036854775808"), '{"id": "g"']
+    write_landing_file(root, "w1", "a.json", lines, _t(1))
+    stages.run_bronze_transactions(house, root)
+    stages.run_silver_transactions(house)
+    assert [(r.transaction_id, r.transaction_amount) for r in repair_quarantine(house).collect()] == [("b", -12.5)]
+    assert repair_quarantine(house).count() == 0
+    assert house.read("silver", "transactions").count() == 2
+    assert sorted(r.line_no for r in house.read("bronze", "transactions_quarantine").collect()) == [4, 5, 6, 7, 8]

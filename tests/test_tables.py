@@ -2,13 +2,16 @@
 
 import os
 import uuid
+from datetime import date
 
 from lakeloom.sources.tables import Lakehouse, replace_table, table_from_rows
 
 
 def test_table_from_rows_infers_types(spark):
-    df = table_from_rows(spark, [("Alice", 34), ("Bob", 45)], ["name", "age"])
-    assert df.dtypes == [("name", "string"), ("age", "bigint")]
+    rows = [(1, 0.5, None, date(2024, 2, 29)), (2, 1.0, "x", None)]
+    df = table_from_rows(spark, rows, ["whole", "fraction", "text", "day"])
+    assert [kind for _, kind in df.dtypes] == ["bigint", "double", "string", "date"]
+    assert [tuple(r) for r in df.collect()] == rows
 
 
 def test_replace_table_swaps_versions_and_keeps_old_files(spark, scratch):
