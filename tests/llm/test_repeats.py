@@ -10,6 +10,7 @@ from collections import Counter
 import pytest
 from helpers_llm import documents, invented_texts
 
+from lakeloom.llm import substring_dedup, suffix_dedup
 from lakeloom.llm.substring_dedup import remove_repeated_passages
 from lakeloom.llm.suffix_dedup import ordered_suffixes, remove_repeated_bytes, repeated_starts
 
@@ -62,6 +63,28 @@ def test_words_match_direct_comparison(spark, seed, split_from):
     assert got == sorted((i, *rest) for i, rest in zip(ids, words_left(texts, ids, 20)))
 
 
+def test_shared_passage_between_different_texts(spark, monkeypatch):
+    """Most documents hold one passage; no group of texts in memory may grow with them."""
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(2000)]
+    shared = rng.choices(words, k=90)
+    texts = [" ".join(rng.choices(words, k=30) + shared * (i % 4 > 0) + rng.choices(words, k=30)) for i in range(240)]
+    docs = documents(spark, texts).repartition(3)
+
+    def bounded(compare):
+        def run(texts, *rest):
+            assert len(texts) <= 20
+            return compare(texts, *rest)
+        return run
+
+    monkeypatch.setattr(suffix_dedup, "repeated_starts", bounded(repeated_starts))
+    monkeypatch.setattr(substring_dedup, "starts_seen_earlier", bounded(substring_dedup.starts_seen_earlier))
+    got = {r.doc_id: (r.n_bytes, r.n_removed, bytes(r.kept)) for r in remove_repeated_bytes(docs, 100, 20).collect()}
+    assert got == dict(enumerate(bytes_left(texts, 100)))
+    left = sorted((r.doc_id, r.n_words, r.n_removed, r.kept) for r in remove_repeated_passages(docs, 20, 20).collect())
+    assert left == sorted((i, *rest) for i, rest in enumerate(words_left(texts, range(len(texts)), 20)))
+
+
 def test_suffix_order():
     rng = random.Random(5)
     for letters in (b"ab", b"abcdef", b"a"):
