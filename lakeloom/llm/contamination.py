@@ -1,9 +1,11 @@
 """Find test items inside documents, however long the document.
 
-An item is in a document if the document holds 75 % of its five-word shingles.
-Items are grouped by size, and documents are cut into overlapping windows of up
-to twice a group's size, so that an item fills a fair part of some window.  One
-of 64 MinHash values in common makes a candidate; its shingles are then counted.
+An item is in a document if the document holds 75 % of its five-word shingles,
+or all its words in a row if it has fewer than five.  Every shingle of a
+document is looked up among those of short items, which have too few for MinHash.
+Longer items are grouped by size, and documents are cut into overlapping windows
+of up to twice a group's size, so that an item fills a fair part of some window.
+One of 64 MinHash values in common makes a candidate; its shingles are then counted.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from lakeloom.llm.frames import by_size
 from lakeloom.llm.gram_join import PERCENT, SHINGLE_WORDS, shingle_sets
 
 HASHES = 64
+#: Items of up to so many shingles are looked up; larger ones are found by MinHash.
 SMALLEST = 16
 #: Items held in memory at once; further ones are searched in further passes.
 BLOCK_ITEMS = 20_000
@@ -31,47 +34,81 @@ def _hashed(shingles: np.ndarray, which: int) -> np.ndarray:
     return (shingles ^ _ODD[0, which]) * _ODD[1, which]
 
 
-def _ordered_shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in reading order and each text's first; texts of fewer words as in shingle_sets."""
-    words = grams.Words(texts, lower=True)
+def _ordered_shingles(words: grams.Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles in reading order and each text's first."""
     hashes, whole = grams.run_hashes(words.hashes, words.first, size)
     at = np.flatnonzero(whole)
     rows = np.searchsorted(words.first, at, "right") - 1
-    return hashes[at], np.searchsorted(rows, np.arange(len(texts) + 1))
+    return hashes[at], np.searchsorted(rows, np.arange(len(words.first)))
+
+
+class Lookup:
+    """Which of the given shingle sets share how many shingles with each text."""
+
+    def __init__(self, sets: list[np.ndarray], members: np.ndarray):
+        values = np.concatenate([sets[m] for m in members])
+        owner = np.repeat(members, [len(sets[m]) for m in members])
+        order = np.argsort(values, kind="stable")
+        self.values, self.owner = values[order], owner[order]
+        self.maybe = np.zeros(1 << 20, bool)  # by the last bits; spares most searches
+        self.maybe[self._bits(values)] = True
+
+    @staticmethod
+    def _bits(values: np.ndarray) -> np.ndarray:
+        return (values & np.uint64((1 << 20) - 1)).astype(np.int64)
+
+    def shared(self, shingles: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(text, set, shared shingles), each distinct shingle counted once."""
+        at = np.flatnonzero(self.maybe[self._bits(shingles)])
+        low = np.searchsorted(self.values, shingles[at], "left")
+        many = np.searchsorted(self.values, shingles[at], "right") - low
+        row = np.repeat(np.searchsorted(first, at, "right") - 1, many)
+        entry = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+        row, entry = np.divmod(np.unique(row * len(self.values) + entry), len(self.values))
+        pairs, count = np.unique(np.stack([row, self.owner[entry]]), axis=1, return_counts=True)
+        yield from zip(*pairs.tolist(), count.tolist())
 
 
 @dataclass
 class Items:
-    """Shingle sets and MinHash values of one block of test items."""
+    """Shingle sets of one block of test items, and what finds them in texts.
+
+    ``short`` looks items up by shingles of so many words.
+    """
 
     names: list
     sets: list[np.ndarray]
-    levels: dict[int, np.ndarray]
+    short: dict[int, Lookup]
     signatures: dict[int, list[tuple[np.ndarray, np.ndarray]]]
 
     @classmethod
     def of(cls, names: list, texts: list[str | None], size: int = SHINGLE_WORDS) -> "Items":
-        hashes, first = shingle_sets(pa.array(texts, pa.string()), size)
+        column = pa.array(texts, pa.string())
+        hashes, first = shingle_sets(column, size)
         sets = [hashes[a:b] for a, b in zip(first, first[1:])]
+        words = np.minimum(np.diff(grams.Words(column).first), size)
         level = np.array([-1 if not len(s) else max(0, int(np.ceil(np.log2(len(s) / SMALLEST)))) for s in sets], int)
-        levels, signatures = {}, {}
-        for own in sorted(set(level[level >= 0].tolist())):
-            members = levels[own] = np.flatnonzero(level == own)
+        short = {own: Lookup(sets, np.flatnonzero((level == 0) & (words == own)))
+                 for own in sorted(set(words[level == 0].tolist()))}
+        signatures = {}
+        for own in sorted(set(level[level > 0].tolist())):
+            members = np.flatnonzero(level == own)
             signatures[own] = []
             for which in range(HASHES):
                 least = np.array([_hashed(sets[m], which).min() for m in members], np.uint64)
                 order = np.argsort(least, kind="stable")
                 signatures[own].append((least[order], members[order]))
-        return cls(names, sets, levels, signatures)
+        return cls(names, sets, short, signatures)
 
     def found_in(self, texts: pa.Array, size: int, percent: int) -> list[tuple[int, int, int]]:
         """(text, item, shared shingles) for every item that a text contains."""
-        shingles, first = _ordered_shingles(texts, size)
+        words = grams.Words(texts, lower=True)
+        shingles, first = _ordered_shingles(words, size)
         sets, set_first = None, None
-        candidates = self._short(texts, size)
+        candidates: set[tuple[int, int]] = set()
         count = np.diff(first)
         rows = np.flatnonzero(count)
-        if len(rows) and self.levels:
+        if len(rows) and self.signatures:
             chunks = -(-count[rows] // SMALLEST)
             owner = np.repeat(rows, chunks)
             place = np.arange(len(owner)) - np.repeat(np.cumsum(chunks) - chunks, chunks)
@@ -97,6 +134,12 @@ class Items:
                     least, own = np.minimum.reduceat(least, pairs), own[pairs]
                     level += 1
         found = []
+        for own, lookup in self.short.items():
+            runs, begins = (shingles, first) if own == size else _ordered_shingles(words, own)
+            if own < size:  # as shingle_sets spells a text of so few words
+                runs = grams.mix(runs + np.uint64(own))
+            found.extend(hit for hit in lookup.shared(runs, begins)
+                         if 100 * hit[2] >= percent * len(self.sets[hit[1]]))
         for row, item in sorted(candidates):
             if sets is None:
                 sets, set_first = shingle_sets(texts, size)
@@ -105,15 +148,6 @@ class Items:
                 found.append((row, item, shared))
         return found
 
-    def _short(self, texts: pa.Array, size: int) -> set[tuple[int, int]]:
-        """Texts too short for a shingle of words can only equal an item that is as short."""
-        lengths = np.diff(grams.Words(texts).first)
-        short = np.flatnonzero((lengths > 0) & (lengths < size))
-        if not len(short) or 0 not in self.levels:
-            return set()
-        single = [m for m in self.levels[0].tolist() if len(self.sets[m]) == 1]
-        return {(int(row), item) for row in short for item in single}
-
 
 def _blocks(items: DataFrame, block: int) -> Iterator[Items]:
     known = items.select("item_id", "text").where("text is not null")
@@ -128,8 +162,8 @@ def find_items(docs: DataFrame, items: DataFrame, percent: int = PERCENT, block:
 
     Items are the stated queries: they come in blocks of bounded size, and each
     block is searched in all documents.  Items and texts that are null or have
-    no words match nothing; an item of fewer than five words is found only in a
-    document of the same words.
+    no words match nothing; an item of fewer than five words is found wherever
+    these words follow each other.
     """
     def search(of: Items):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
