@@ -1,8 +1,8 @@
-"""Remove word passages that an earlier document already holds, with suffix trees.
+"""Remove word passages that an earlier document already holds.
 
-Suffixes are dealt to groups by a prefix that grows until a group fits in
-memory.  Each group's subtree is read off its sorted suffixes: leaves below a
-node ``window`` words deep spell one repeat.
+Passages that may repeat are grouped by an anchor, their smallest run of eight
+words.  In each group the ``window``-word starts of all suffixes are sorted, and
+equal neighbours are repeats; large groups are compared by hash.
 """
 
 from __future__ import annotations
