@@ -21,6 +21,7 @@ from lakeloom.functions.money import revenue
 from lakeloom.plans import silver
 from lakeloom.plans.repair import QUARANTINE
 from lakeloom.sources import landing
+from lakeloom.sources.id_filters import rows_that_may_match
 from lakeloom.sources.tables import Lakehouse, read_if_stored
 from lakeloom.streaming.runner import Trigger, finish
 
@@ -91,20 +92,29 @@ def run_bronze_transactions(house: Lakehouse, landing_root: str,
     return house.table("bronze", "transactions")
 
 
+def id_filters(house: Lakehouse, name: str) -> str:
+    """Where the id filters of a silver table are kept."""
+    return f"{house.root}/silver/_id_filters/{name}"
+
+
 def silver_batch_writer(house: Lakehouse):
     """The ``foreachBatch`` function of the silver stage.
 
     Rows without an id go to the rejects table, in a folder per batch that a
     replay overwrites.  Other rows keep their first-landed record per id, and
     only ids the silver table does not hold yet are appended, so a replayed
-    or partly written batch adds nothing twice.
+    or partly written batch adds nothing twice.  Of the silver table only
+    files whose id filter lets an id of the batch through are read.
     """
     rejects_path = house.path("silver", "transaction_rejects")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (silver.transaction_rejects(batch).write.mode("overwrite")
          .parquet(f"{rejects_path}/batch_id={batch_id}"))
-        existing = house.read("silver", "transactions") if house.exists("silver", "transactions") else None
+        existing = None
+        if house.exists("silver", "transactions"):
+            existing = rows_that_may_match(house.read("silver", "transactions"), id_filters(house, "transactions"),
+                                           "transaction_id", batch.select(F.col("id").alias("transaction_id")))
         fresh = silver.new_silver_rows(batch, existing)
         house.write(fresh, "silver", "transactions", mode="append")
 
