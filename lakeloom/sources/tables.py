@@ -101,14 +101,16 @@ class Lakehouse:
 
     def write(self, df: DataFrame, layer: str, name: str, mode: str = "overwrite",
               fmt: str = "parquet") -> str:
-        """Save ``df`` as a table at its layer path; ``overwrite`` replaces it."""
+        """Save ``df`` as a table at its layer path; ``overwrite`` replaces it.
+
+        ``append`` adds to the table's current content, wherever that is.
+        """
         self.create_namespaces()
         full = self.table(layer, name)
-        if mode == "append":
-            self.exists(layer, name)  # else the append would start the table afresh
-        (df.write.format(fmt).mode(mode)
-           .option("path", self.path(layer, name))
-           .saveAsTable(full))
+        writer = df.write.format(fmt).mode(mode)
+        if mode != "append" or not self.exists(layer, name):
+            writer = writer.option("path", self.path(layer, name))
+        writer.saveAsTable(full)
         return full
 
     def read(self, layer: str, name: str) -> DataFrame:

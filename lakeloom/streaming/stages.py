@@ -21,6 +21,7 @@ from lakeloom.functions.money import revenue
 from lakeloom.plans import silver
 from lakeloom.plans.repair import QUARANTINE
 from lakeloom.sources import landing
+from lakeloom.sources.compaction import compact_table
 from lakeloom.sources.id_filters import rows_that_may_match
 from lakeloom.sources.tables import Lakehouse, read_if_stored
 from lakeloom.streaming.runner import Trigger, finish
@@ -97,14 +98,16 @@ def id_filters(house: Lakehouse, name: str) -> str:
     return f"{house.root}/silver/_id_filters/{name}"
 
 
-def silver_batch_writer(house: Lakehouse):
+def silver_batch_writer(house: Lakehouse, compact_above: int | None = None):
     """The ``foreachBatch`` function of the silver stage.
 
     Rows without an id go to the rejects table, in a folder per batch that a
     replay overwrites.  Other rows keep their first-landed record per id, and
     only ids the silver table does not hold yet are appended, so a replayed
     or partly written batch adds nothing twice.  Of the silver table only
-    files whose id filter lets an id of the batch through are read.
+    files whose id filter lets an id of the batch through are read.  With
+    ``compact_above``, a table of more files than that is merged into few,
+    arranged by sale day and product, before the next batch starts.
     """
     rejects_path = house.path("silver", "transaction_rejects")
 
@@ -117,23 +120,26 @@ def silver_batch_writer(house: Lakehouse):
                                            "transaction_id", batch.select(F.col("id").alias("transaction_id")))
         fresh = silver.new_silver_rows(batch, existing)
         house.write(fresh, "silver", "transactions", mode="append")
+        if compact_above is not None and len(house.read("silver", "transactions").inputFiles()) > compact_above:
+            compact_table(house, "silver", "transactions", "transaction_date", "product_id")
 
     return write
 
 
-def start_silver_transactions(house: Lakehouse, trigger: Trigger) -> StreamingQuery:
+def start_silver_transactions(house: Lakehouse, trigger: Trigger, compact_above: int | None = None) -> StreamingQuery:
     """Start the stream of :func:`run_silver_transactions`; the caller stops it."""
     house.exists("bronze", "transactions")
     bronze = house.spark.readStream.table(house.table("bronze", "transactions"))
-    writer = (bronze.writeStream.foreachBatch(silver_batch_writer(house))
+    writer = (bronze.writeStream.foreachBatch(silver_batch_writer(house, compact_above))
               .option("checkpointLocation", house.checkpoint("silver", "transactions")))
     return trigger.apply(writer).start()
 
 
-def run_silver_transactions(house: Lakehouse, trigger: Trigger = Trigger.available_now()) -> str:
+def run_silver_transactions(house: Lakehouse, trigger: Trigger = Trigger.available_now(),
+                            compact_above: int | None = None) -> str:
     """Stream ``bronze.transactions`` into ``silver.transactions`` (and rejects)."""
     spark = house.spark
-    finish(start_silver_transactions(house, trigger), trigger)
+    finish(start_silver_transactions(house, trigger, compact_above), trigger)
     if house.exists("silver", "transactions"):
         spark.catalog.refreshTable(house.table("silver", "transactions"))
     return house.table("silver", "transactions")
