@@ -13,22 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+# Every text survives a round trip: white space isn't trimmed, quotes are doubled, and an
+# empty text ("") differs from a missing one (nothing at all).
+_EXACT_TEXT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+# What the reader compares with to find missing values: no text equals it.
+_NO_TEXT = "\x00missing\x00"
+
+
 def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> str:
-    """Write CSV; text keeps its leading and trailing white space (Spark trims it by default)."""
-    (df.write.mode(mode).option("header", header)
-       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-       .csv(path))
+    """Write CSV that :func:`read_csv` reads back with all text unchanged."""
+    df.write.mode(mode).options(header=header, emptyValue='""', **_EXACT_TEXT).csv(path)
     return path
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              header: bool = False) -> DataFrame:
-    """Read CSV; without a schema every column is text named ``_c0``, ``_c1``, ..."""
-    reader = (spark.read.option("header", header)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.csv(path)
+    """Read CSV; without a schema every column is text named ``_c0``, ``_c1``, ...
+
+    Text may hold line breaks, so each file is read by one task.
+    """
+    reader = spark.read.options(header=header, multiLine=True, emptyValue="", nullValue=_NO_TEXT, **_EXACT_TEXT)
+    return (reader if schema is None else reader.schema(schema)).csv(path)
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:

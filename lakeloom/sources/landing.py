@@ -315,16 +315,13 @@ class NothingLandedError(RuntimeError):
 
 
 def scan_json_sql(spark: SparkSession, path: str) -> DataFrame:
-    """Query JSON files by path in SQL with an inferred schema.
+    """Query JSON-lines files by path in SQL with an inferred schema.
 
-    Lines that are not JSON objects give no row.
+    Lines that are not one complete JSON object give no row, even if they start with one.
     """
-    df = spark.sql(f"SELECT * FROM json.`{path}`")
-    if CORRUPT in df.columns:
-        fields = [F.col(c).cast("string") for c in df.columns if c != CORRUPT]
-        # Spark refuses to read the corrupt-record column alone, as a plain count would.
-        df = df.filter(F.col(CORRUPT).isNull() & (F.length(F.concat_ws("", *fields)) >= 0)).drop(CORRUPT)
-    return df
+    lines = spark.sql(f"SELECT value AS line FROM text.`{path}`").where(is_json_object(F.col("line")))
+    schema = schema_from_field_types(infer_field_types(lines).collect())
+    return parse_json_lines(lines, schema, strict_text=False).select(*schema.names)
 
 
 def parse_csv_people(df: DataFrame, line: str = "line") -> DataFrame:

@@ -6,7 +6,6 @@
 * landing JSON / CSV: landing files -> parsed tables with a stored schema
 * bulk load: landing files -> table, files already loaded are skipped
 * daily store revenue: silver stream -> running aggregate per store and day
-* horizon de-duplication: ids forgotten after a landing-time horizon
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from lakeloom.entities import BRONZE_TRANSACTION, LANDING_TRANSACTION
 from lakeloom.functions.money import revenue
@@ -361,38 +359,3 @@ def compact_daily_store_revenue(house: Lakehouse, name: str = "store_daily_reven
     (house.spark.createDataFrame([(int(through),)], "through_batch bigint")
      .write.mode("append").parquet(house.path("gold", f"{name}_snapshot_index")))
     return through
-
-
-def run_dedup_within_horizon(house: Lakehouse, horizon: str = "30 days",
-                             name: str = "transactions_horizon",
-                             trigger: Trigger = Trigger.available_now()) -> str:
-    """Drop repeats of an id that land within ``horizon`` of a row kept before.
-
-    Each batch is compared only with kept rows that landed at most ``horizon``
-    before its oldest record, which the files' landing times let Spark skip to,
-    so its cost does not grow with history.  A repeat that lands later passes
-    through again.  An id not seen before is always kept, however late it lands.
-    """
-    spark = house.spark
-    house.exists("bronze", "transactions")
-    bronze = spark.readStream.table(house.table("bronze", "transactions"))
-    path = house.path("silver", name)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = silver.silver_transactions(batch, extra=("landed_at",))
-        before = read_if_stored(spark, path, StructType([*fresh.schema.fields, StructField("batch_id", LongType())]))
-        oldest = batch.agg(F.min("landed_at") - F.expr(f"INTERVAL {horizon}")).first()[0]
-        if before is not None and oldest is not None:
-            recent = before.where((F.col("batch_id") < batch_id) & (F.col("landed_at") >= F.lit(oldest)))
-            fresh = fresh.join(recent.select("transaction_id"), "transaction_id", "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    writer = (bronze.writeStream.foreachBatch(write)
-              .option("checkpointLocation", house.checkpoint("silver", name)))
-    finish(trigger.apply(writer).start(), trigger)
-    return path
-
-
-def read_within_horizon(house: Lakehouse, name: str = "transactions_horizon") -> DataFrame:
-    """The rows that :func:`run_dedup_within_horizon` kept, across all batches."""
-    return house.spark.read.parquet(house.path("silver", name)).drop("batch_id")

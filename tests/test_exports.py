@@ -31,6 +31,15 @@ def test_default_csv_loses_names_and_types(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=str) == sorted([("A, B", "34"), ("Ünï", None)], key=str)
 
 
+@pytest.mark.parametrize("schema", [None, "name string, age bigint"])
+def test_csv_keeps_every_text(spark, scratch, schema):
+    names = ["", "a\nb", "a\r\nb", "\r", " x ", 'q"u,o\\te', "\\", '"', '\\"', "é\n\n", "N/A", "\\N", "null", None]
+    rows = [(name, age) for name in names for age in (None, 7)]
+    files.write_csv(spark.createDataFrame(rows, "name string, age bigint").coalesce(1), f"{scratch}/p")
+    back = [tuple(r) for r in files.read_csv(spark, f"{scratch}/p", schema).collect()]
+    assert back == [(name, age if schema or age is None else str(age)) for name, age in rows]
+
+
 def test_json_replaces_folder_content(spark, scratch):
     path = f"{scratch}/json"
     files.write_json(spark.createDataFrame([(9, "old", "x", None)], SCHEMA), path)

@@ -82,7 +82,8 @@ def test_landing_files_keep_name_line_and_landing_time(spark, scratch):
 
 def test_sql_scan_by_path_drops_broken_lines(spark, scratch):
     write_landing_file(scratch, "d1", "a.json", ['{"id": "1", "v": 45.3}', '{"id"',
-                                                 '{"id": "2", "v": "x"}'], 1.7e9)
+                                                 '{"id": "2", "v": "x"}', '{"id": "3"} trailing',
+                                                 '{"id": "4"}{"id": "5"}', '["id"]', ""], 1.7e9)
     df = landing.scan_json_sql(spark, f"{scratch}/*/*.json")
     assert sorted((r.id, r.v) for r in df.collect()) == [("1", "45.3"), ("2", "x")]
 

@@ -17,6 +17,7 @@ from lakeloom.plans.merge import merge_dimension
 from lakeloom.sources import landing
 from lakeloom.sources.tables import Lakehouse
 from lakeloom.streaming import stages
+from lakeloom.streaming.horizon import read_within_horizon, run_dedup_within_horizon
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -75,9 +76,9 @@ def test_old_files_and_late_parts_are_loaded(spark, scratch):
     stages.run_bronze_transactions(house, f"{scratch}/landing")
     land(f"{scratch}/landing", "old", [record("b")], age_days=40)
     stages.run_bronze_transactions(house, f"{scratch}/landing")
-    stages.run_dedup_within_horizon(house, "30 days")
+    run_dedup_within_horizon(house)
     assert sorted(r.id for r in house.read("bronze", "transactions").collect()) == ["a", "b"]
-    assert {r.transaction_id for r in stages.read_within_horizon(house).collect()} == {"a", "b"}
+    assert {r.transaction_id for r in read_within_horizon(house).collect()} == {"a", "b"}
 
     def deliver(folder, numbers):
         rows = [("f.json", n, json.dumps(record(str(n)))) for n in numbers]

@@ -14,6 +14,7 @@ from lakeloom.plans.repair import repair_quarantine
 from lakeloom.sources import landing
 from lakeloom.sources.tables import Lakehouse, read_feed
 from lakeloom.streaming import stages
+from lakeloom.streaming.horizon import read_within_horizon, run_dedup_within_horizon
 from lakeloom.streaming.runner import Trigger
 
 from helpers import write_landing_file
@@ -123,11 +124,11 @@ def test_horizon_dedup_drops_repeats_within_horizon(spark, scratch):
     house, root = _house(spark, scratch), f"{scratch}/landing"
     write_landing_file(root, "w1", "a.json", [_rec("a"), _rec("a")], _t(1))
     stages.run_bronze_transactions(house, root)
-    stages.run_dedup_within_horizon(house, "30 days")
+    run_dedup_within_horizon(house)
     write_landing_file(root, "w2", "b.json", [_rec("a"), _rec("b")], _t(2))
     stages.run_bronze_transactions(house, root)
-    stages.run_dedup_within_horizon(house, "30 days")
-    ids = sorted(r.transaction_id for r in stages.read_within_horizon(house).collect())
+    run_dedup_within_horizon(house)
+    ids = sorted(r.transaction_id for r in read_within_horizon(house).collect())
     assert ids == ["a", "b"]
 
 
