@@ -14,6 +14,7 @@ from lakeloom.functions.text import words
 from lakeloom.plans import retail
 from lakeloom.session import scratch_dir
 from lakeloom.sources import files
+from lakeloom.sources.avro import read_avro, write_avro
 from lakeloom.sources.landing import small_files
 from lakeloom.sources.tables import read_feed
 
@@ -73,6 +74,16 @@ def people_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return files.read_csv(spark, path)
 
 
+def receipts_avro_exchange(spark: SparkSession, folder: str) -> DataFrame:
+    """Receipts with all their transactions as Avro records, read back from the files."""
+    line = F.struct("transaction_id", "product_id", "customer_id", "store_id", "transaction_date", "transaction_amount")
+    receipts = retail.silver_transactions(spark, folder).groupBy("receipt_id").agg(
+        F.sort_array(F.collect_list(line)).alias("transactions"))
+    path = f"{scratch_dir(spark, 'receipts')}/avro"
+    write_avro(receipts, path)
+    return read_avro(spark, path, receipts.schema)
+
+
 def description_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over silver product descriptions, also saved as text lines."""
     products = retail.silver_products(spark, folder)
