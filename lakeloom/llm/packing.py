@@ -11,7 +11,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeloom.llm.frames import by_size, durable, keyed_texts, partitions
+from lakeloom.llm.frames import by_size, durable, keyed_texts
 from lakeloom.llm.tokens import encoder, word_tokenizer
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 0
+#: Full sequences that the pieces of one group fill.
+GROUP_SEQUENCES = 1_000
+MOST_TASKS = 20_000
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -64,42 +67,55 @@ def improve(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray:
         own = np.flatnonzero(bins == source)
         fuller = (fill >= fill[source]) & (fill < capacity)
         fuller[source] = False
-        targets = np.flatnonzero(fuller)
+        # What matters of a piece is its length: for each length the most room beside one of its pieces.
+        room = np.full(capacity + 1, -1)
         others = np.flatnonzero(fuller[bins])
-        best = (0, (), -1, -1)  # gain of the target, pieces given, piece taken, target
-        for give in [(p,) for p in own.tolist()] + list(combinations(own.tolist(), 2)):
-            size = int(lengths[list(give)].sum())
-            if len(give) == 1 and len(targets):
-                room = capacity - fill[targets]
-                fits = np.flatnonzero(room >= size)
-                if len(fits) and size > best[0]:
-                    best = (size, give, -1, int(targets[fits[np.argmin(room[fits])]]))
-            gain = size - lengths[others]
-            gain = np.where(gain <= capacity - fill[bins[others]], gain, 0)
-            if len(gain) and gain.max() > best[0]:
-                taken = int(others[np.argmax(gain)])
-                best = (int(gain.max()), give, taken, int(bins[taken]))
-        gain, give, taken, target = best
-        if gain <= 0:
+        np.maximum.at(room, lengths[others], capacity - fill[bins[others]])
+        if fuller.any():
+            room[0] = (capacity - fill[fuller]).max()  # nothing is taken in return
+        given = _gifts(lengths, own)
+        sizes, taken = np.array(list(given)), np.flatnonzero(room >= 0)
+        gains = sizes[:, None] - taken
+        gains[gains > room[taken]] = 0
+        gains[:, taken == 0] *= np.array([len(g) == 1 for g in given.values()])[:, None]
+        if not gains.size or gains.max() <= 0:
             stuck[source] = True
             continue
-        bins[list(give)] = target
-        if taken >= 0:
-            bins[taken] = source
+        give, take = np.unravel_index(gains.argmax(), gains.shape)
+        gain, length = int(gains[give, take]), int(taken[take])
+        if length:
+            fits = others[(lengths[others] == length) & (capacity - fill[bins[others]] >= gain)]
+            piece = int(fits[np.argmax(fill[bins[fits]])])
+            target = int(bins[piece])
+            bins[piece] = source
+        else:
+            fits = np.flatnonzero(fuller & (capacity - fill >= gain))
+            target = int(fits[np.argmax(fill[fits])])
+        bins[list(given[int(sizes[give])])] = target
         fill[target] += gain
         fill[source] -= gain
         stuck[[source, target]] = False
     return bins
 
 
+def _gifts(lengths: np.ndarray, own: np.ndarray) -> dict[int, tuple[int, ...]]:
+    """One or two pieces of a bin for each total length that these can have."""
+    alike: dict[int, list[int]] = {}
+    for piece in own.tolist():
+        alike.setdefault(int(lengths[piece]), []).append(piece)
+    pairs = {a + b: (alike[a][0], alike[b][-1]) for a, b in combinations_with_replacement(alike, 2)
+             if a != b or len(alike[a]) > 1}
+    return pairs | {length: (pieces[0],) for length, pieces in alike.items()}
+
+
 def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = END_OF_DOCUMENT) -> DataFrame:
     """Place every document's ids, closed by ``end``, in sequences of ``capacity`` ids at most.
 
     Returns per piece ``doc_id, piece, start, length, ids_crc32, sequence_id,
     offset``.  Only longer documents are cut, into full pieces and a rest; a
     null text is empty and has the closing id alone.  Pieces are packed in
-    groups of random members, each in one task: a group leaves about one
-    sequence underfull, whatever its size.
+    groups of random members that fill about a thousand sequences: one of them
+    may stay underfull.  Neither the number of tasks nor their order matters.
     """
     close = np.array([end], "<u4").tobytes()
 
@@ -117,25 +133,30 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end: int = E
                                              names=["key", "doc_id", "piece", "start", "length", "ids_crc32"])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (batches := [b for b in batches if b.num_rows]) else None
-        if table is None:
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
             return
         # A repeated task meets the rows in another order; the result must not change.
-        table = table.sort_by([("key", "ascending"), ("piece", "ascending")])
-        lengths = table["length"].to_numpy()
-        bins = improve(lengths, best_fit(lengths, capacity), capacity)
-        order = np.argsort(bins, kind="stable")
-        ends = np.cumsum(lengths[order])
-        new = np.concatenate([[True], bins[order][1:] != bins[order][:-1]])
-        before = ends - lengths[order]
-        offset = before - np.repeat(before[new], np.diff(np.append(np.flatnonzero(new), len(order))))
-        table = table.take(order).drop_columns(["key"])
-        table = table.append_column("sequence_id", pa.array(bins[order] + (TaskContext.get().partitionId() << 40)))
-        yield from table.append_column("offset", pa.array(offset)).combine_chunks().to_batches(max_chunksize=100_000)
+        rows = pa.Table.from_batches(batches).sort_by([("group", "ascending"), ("key", "ascending"), ("piece", "ascending")])
+        groups = rows["group"].to_numpy()
+        for begin, end_ in zip(starts := np.flatnonzero(np.diff(groups, prepend=-1)), [*starts[1:], len(groups)]):
+            table = rows.slice(begin, end_ - begin)
+            lengths = table["length"].to_numpy()
+            bins = improve(lengths, best_fit(lengths, capacity), capacity)
+            order = np.argsort(bins, kind="stable")
+            before = np.cumsum(lengths[order]) - lengths[order]
+            new = np.flatnonzero(np.diff(bins[order], prepend=-1))
+            offset = before - np.repeat(before[new], np.diff(np.append(new, len(order))))
+            table = table.take(order).drop_columns(["key", "group"])
+            table = table.append_column("sequence_id", pa.array(bins[order] + (int(groups[begin]) << 32)))
+            yield from table.append_column("offset", pa.array(offset)).combine_chunks().to_batches(max_chunksize=100_000)
 
     columns = "doc_id long, piece int, start long, length long, ids_crc32 long"
     cut = durable(keyed_texts(docs).mapInArrow(pieces, f"key long, {columns}"))
-    return (cut.repartition(partitions(docs.sparkSession), F.xxhash64("key", "piece"))
+    total = cut.agg(F.sum("length")).first()[0] or 0
+    groups = max(1, round(total / capacity / GROUP_SEQUENCES))
+    group = F.pmod(F.xxhash64("key", "piece"), F.lit(groups)).alias("group")
+    return (cut.select(group, "*").repartition(min(groups, MOST_TASKS), "group")
             .mapInArrow(place, f"{columns}, sequence_id long, offset long"))
 
 

@@ -72,7 +72,8 @@ class Encoder(dict):
         letters = word.isalpha()  # ASCII letters only
         if not letters and self.closing:
             stem = word.rstrip(_CLOSING)
-            if len(stem) < len(word) and (stem[-1:].isalnum() or stem.decode()[-1:].isalpha()):
+            last = stem.decode()[-1:]  # one that lower case turns into two ends in a mark itself
+            if len(stem) < len(word) and (stem[-1:].isalnum() or (last.isalpha() and len(last.lower()) == 1)):
                 return self[stem] + self[word[len(stem):]]  # the parts are remembered
         ids = self.older.get(word)
         if ids is None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -91,6 +92,49 @@ def test_local_search_empties_bins():
     assert np.bincount(improve(lengths, worst, 10), weights=lengths).max() <= 10
 
 
+def fewest_bins(lengths, capacity):
+    """The true minimum, by trying every way to place each piece."""
+    def fits(pieces, rooms):
+        if not pieces:
+            return True
+        return any(fits(pieces[1:], [*rooms[:i], room - pieces[0], *rooms[i + 1:]])
+                   for i, room in enumerate(rooms) if room >= pieces[0] and room not in rooms[:i])
+    pieces, count = sorted(lengths, reverse=True), -(-sum(lengths) // capacity)
+    while not fits(pieces, [capacity] * count):
+        count += 1
+    return count
+
+
+def test_search_comes_close_to_the_fewest_bins():
+    rng = np.random.default_rng(7)
+    found, best = 0, 0
+    for _ in range(60):
+        lengths = rng.integers(1, 20, rng.integers(1, 13))
+        bins = improve(lengths, best_fit(lengths, 20), 20)
+        assert np.bincount(bins, weights=lengths).max() <= 20
+        found, best = found + len(set(bins.tolist())), best + fewest_bins(lengths.tolist(), 20)
+    assert best <= found <= best * 1.01
+
+
+@pytest.mark.parametrize("low, high", [(30, 30), (20, 40), (1, 300)])
+def test_search_ends_soon_on_many_short_pieces(low, high):
+    lengths = np.random.default_rng(3).integers(low, high + 1, 2_048_000 // (low + high) * 2)
+    begin = time.process_time()
+    bins = improve(lengths, best_fit(lengths, 2048), 2048)
+    assert time.process_time() - begin < 20
+    assert len(set(bins.tolist())) <= -(-lengths.sum() // 2048) * 1.005 + 1
+
+
+def test_sequences_do_not_depend_on_settings(spark):
+    docs, found = documents(spark, invented_texts(200, 3)), []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for tasks in ("8", "200"):
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+        found.append(sorted(map(tuple, pack(docs.repartition(3), word_tokenizer()).collect())))
+    spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+
+
 def test_empty_tables(spark, tmp_path):
     none = documents(spark, []).withColumnRenamed("lang", "length")
     assert pack(none, word_tokenizer()).collect() == []
