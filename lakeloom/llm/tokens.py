@@ -3,18 +3,14 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import lru_cache
 
 import numpy as np
 
 #: Words that a worker remembers; beyond this, those not met for as long are forgotten.
-REMEMBERED = 300_000
+REMEMBERED = 700_000
 #: Marks that end words; tokenizers keep a run of them apart from letters and digits.
 _CLOSING = b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
-_CLOSING_SET = b"[" + re.escape(_CLOSING) + b"]"
-#: A run of such marks between a plain letter or digit and white space.
-_WORD_END = re.compile(_CLOSING_SET + b"(?<=[0-9A-Za-z].)" + _CLOSING_SET + rb"*(?=[\x09-\x0d ])")
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -69,25 +65,28 @@ class Encoder(dict):
         return b"".join([packed[token.id] for token in self.tokenize(word)])
 
     def __missing__(self, word: bytes) -> bytes:
-        letters = word.isalpha()  # ASCII letters only
-        if not letters and self.closing:
-            stem = word.rstrip(_CLOSING)
-            last = stem.decode()[-1:]  # one that lower case turns into two ends in a mark itself
-            if len(stem) < len(word) and (stem[-1:].isalnum() or (last.isalpha() and len(last.lower()) == 1)):
-                return self[stem] + self[word[len(stem):]]  # the parts are remembered
         ids = self.older.get(word)
         if ids is None:
-            text = word.decode()
-            if self.plain_letters and (letters or (text.isalpha() and max(text) < "\u0100")):
-                ids = self._letters(text.lower())
-            else:
-                ids = self._ask(text)
+            ids = self._parts(word)
         if len(self) >= REMEMBERED:
             self.older = dict(self)
             self.clear()
         self[word] = ids
         return ids
 
+    def _parts(self, word: bytes) -> bytes:
+        """Ids of a word not met before; closing marks are looked up apart from what they close."""
+        letters = word.isalpha()  # ASCII letters only
+        if not letters and self.closing:
+            stem = word.rstrip(_CLOSING)
+            last = stem.decode()[-1:]  # one that lower case turns into two ends in a mark itself
+            if len(stem) < len(word) and (stem[-1:].isalnum() or (last.isalpha() and len(last.lower()) == 1)):
+                return self[stem] + self[word[len(stem):]]
+        text = word.decode()
+        if self.plain_letters and (letters or (text.isalpha() and max(text) < "\u0100")):
+            return self._letters(text.lower())
+        return self._ask(text)
+
     def ids(self, text: str | None) -> bytes:
         """Ids of a whole text, without special tokens; a null text has none."""
         if not text:
@@ -97,8 +96,6 @@ class Encoder(dict):
         raw = text.encode()
         if not any(mark in raw for mark in self.marks):  # added tokens heed case
             raw = raw.translate(_LOWER)
-        if self.closing:  # most marks part here at once, the others word by word
-            raw = _WORD_END.sub(rb" \g<0>", raw)
         return b"".join(map(self.__getitem__, raw.split()))
 
 
