@@ -20,9 +20,11 @@ from pyspark.sql import types as T
 
 from lakeloom.llm.frames import keyed_texts
 
-#: Labelled texts of each class that a model is fitted on, and bytes used of each.
+#: Labelled texts of each class that a model is fitted on, and characters used of each: longer
+#: texts give so many blocks of equal size, spread from start to end.
 SAMPLE = 2000
-SAMPLE_BYTES = 50_000
+SAMPLE_CHARACTERS = 50_000
+SAMPLE_BLOCKS = 25
 DICTIONARY_BYTES = 112_640
 LEVEL = 3
 BLOCK = 2048
@@ -88,7 +90,7 @@ def _curve(values: np.ndarray) -> np.ndarray:
 
 def fit(good: list[str], bad: list[str]) -> QualityModel:
     """Train on labelled texts; with one class only, every score leans to that class."""
-    raw = [[t.encode()[:SAMPLE_BYTES] for t in texts if t] for texts in (good, bad)]
+    raw = [[t.encode() for t in texts if t] for texts in (good, bad)]
     # The curve is fitted on the half that the dictionaries have not seen.
     model_good, model_bad = (_dictionary(texts[::2]) or b" " for texts in raw)
     held = [t.decode(errors="ignore") for texts in raw for t in texts[1::2]]
@@ -112,6 +114,15 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def _spread(text: str):
+    """A long text's share of the sample: blocks at even distances from its start to its end."""
+    block = SAMPLE_CHARACTERS // SAMPLE_BLOCKS
+    starts = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_BLOCKS - 1)),
+                         lambda n: F.floor(n * (F.length(text) - block) / (SAMPLE_BLOCKS - 1)).cast("int") + 1)
+    blocks = F.transform(starts, lambda start: F.substring(text, start, F.lit(block)))
+    return F.when(F.length(text) <= SAMPLE_CHARACTERS, F.col(text)).otherwise(F.array_join(blocks, ""))
+
+
 def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> QualityModel:
     """Fit on ``sample`` random labelled texts of each class at most, none of them held out."""
     known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), "quality").where(~held_out())
@@ -121,34 +132,34 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Q
         chosen = (known.where(F.col("quality") == quality).distinct()
                   .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample))
         rows = (texts.join(F.broadcast(chosen), "doc_id")  # bounded by the sample
-                .select("doc_id", F.substring("text", 1, SAMPLE_BYTES).alias("text"))
+                .select("doc_id", _spread("text").alias("text"))
                 .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(sample).collect())
         found.append([row.text for row in rows])
     return fit(*found)
 
 
-def score(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``docs`` with a column ``quality_score``: 0 to 1, higher for good text.
+def score(docs: DataFrame, model: QualityModel, column: str = "quality_score") -> DataFrame:
+    """``docs`` with a new column: 0 to 1, higher for good text.  It replaces one of the same name.
 
     Null and empty texts get the score of a text that neither dictionary favours.
     """
-    if "quality_score" in docs.columns:
-        docs = docs.drop("quality_score")
-    schema = T.StructType([*docs.schema.fields, T.StructField("quality_score", T.DoubleType())])
+    docs = docs.drop(column)
+    schema = T.StructType([*docs.schema.fields, T.StructField(column, T.DoubleType())])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = model.sizes()
         for batch in batches:
             scores = model.scores(sizes.features(batch.column("text").to_pylist()))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)],
-                                             names=[*batch.schema.names, "quality_score"])
+                                             names=[*batch.schema.names, column])
 
     return docs.mapInArrow(add, schema)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
     """The documents that score ``least`` or more, unchanged."""
-    return score(docs, model).where(F.col("quality_score") >= least).drop("quality_score")
+    column = max(docs.columns, key=len) + "_score"  # a name that no column has
+    return score(docs, model, column).where(F.col(column) >= least).drop(column)
 
 
 def quality_scores(spark, sf_dir: str) -> DataFrame:

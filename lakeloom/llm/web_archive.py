@@ -248,7 +248,8 @@ def capture_index(files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _CAPTURE_TYPES)],
                                                  schema=_CAPTURE_TYPES)
 
-    runs = files.repartition(partitions(files.sparkSession), "path").mapInArrow(read, CAPTURE)
+    # Kept, because finding the ranges takes a pass of its own.
+    runs = durable(files.repartition(partitions(files.sparkSession), "path").mapInArrow(read, CAPTURE))
     tasks = max(partitions(files.sparkSession), (files.agg(F.sum("records")).first()[0] or 0) // MERGE_ROWS)
     # The offset parts an address that has most captures.
     return runs.repartitionByRange(tasks, "url_key", "captured", "path", "offset").mapInArrow(_merge, CAPTURE)
