@@ -19,6 +19,8 @@ from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, Generali
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeloom.operators import recommendation_index
+
 INT32_MAX = 2 ** 31 - 1
 
 
@@ -196,9 +198,8 @@ def explained_variance(features: DataFrame, columns: list[str], k: int) -> list[
     return [float(v) for v in model.explainedVariance.toArray()]
 
 
-def recommend(interactions: DataFrame, user: str, item: str, strength: str, k: int = 10,
-              rank: int = 10, seed: int = 1) -> DataFrame:
-    """Top ``k`` items per user by implicit-feedback alternating least squares.
+def factorise(interactions: DataFrame, user: str, item: str, strength: str, rank: int = 10, seed: int = 1):
+    """Factor vectors of users and items by implicit-feedback alternating least squares.
 
     ALS needs 32-bit ids; an id outside that range fails the job instead of
     being dropped.
@@ -211,11 +212,29 @@ def recommend(interactions: DataFrame, user: str, item: str, strength: str, k: i
     als = ALS(userCol="_u", itemCol="_i", ratingCol="_r", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.1, alpha=1.0, seed=seed, coldStartStrategy="drop",
               nonnegative=True)
-    model = als.fit(data)
-    recs = model.recommendForAllUsers(k)
-    return (recs.select(F.col("_u").cast("bigint").alias(user),
-                        F.posexplode("recommendations").alias("pos", "rec"))
-            .select(user, (F.col("pos") + 1).alias("rank"),
-                    F.col("rec._i").cast("bigint").alias(item),
+    return als.fit(data)
+
+
+def recommend_exactly(model, user: str, item: str, k: int = 10) -> DataFrame:
+    """Top ``k`` items per user, every user compared with every item."""
+    return (model.recommendForAllUsers(k)
+            .select(F.col("_u").cast("bigint").alias(user), F.posexplode("recommendations").alias("pos", "rec"))
+            .select(user, (F.col("pos") + 1).alias("rank"), F.col("rec._i").cast("bigint").alias(item),
                     F.col("rec.rating").cast("double").alias("score")))
 
+
+def recommend(model, user: str, item: str, k: int = 10, shortlist: int = 100,
+              known: DataFrame | None = None) -> tuple[DataFrame, float]:
+    """Top ``k`` items per user by an index over the items, and the share of the true ones that it finds.
+
+    ``known`` holds (user, item) pairs to leave out.  :func:`recommend_exactly`
+    compares all pairs instead.
+    """
+    users, items = model.userFactors, model.itemFactors
+    cells = recommendation_index.build_cells(users, items, max(shortlist, k))
+    found = recommendation_index.recall(users, items, cells, k)
+    if known is not None:
+        own = known.groupBy(F.col(user).alias("id")).agg(F.collect_set(item).alias("known"))
+        users = users.join(own, "id", "left")
+    best = recommendation_index.best_for_users(users, cells, k)
+    return best.withColumnsRenamed({"id": user, "item": item}), found

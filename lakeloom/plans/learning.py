@@ -101,8 +101,34 @@ def category_spend_pca(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten products per customer from purchase counts, by implicit ALS."""
+    """Ten products per customer from purchase counts, by implicit ALS and an index over the products."""
     gold = retail.gold_frame(spark, folder, ("customer_id", "product_id"))
     counts = (gold.filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
               .groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("purchases")))
-    return ml.recommend(counts, "customer_id", "product_id", "purchases", k=10)
+    model = ml.factorise(counts, "customer_id", "product_id", "purchases")
+    best, recall = ml.recommend(model, "customer_id", "product_id")
+    _report(spark, "product_recommendations", {"recall_of_exact_top_ten": recall})
+    return best
+
+
+#: The loyalty club's range is fixed, so this many products are all that a customer can know.
+CLUB_PRODUCTS = 240
+
+
+def new_club_products(purchases: DataFrame) -> tuple[DataFrame, float]:
+    """Ten products for each club customer that they haven't bought yet, and the recall of the index.
+
+    ``purchases`` has ``customer_id`` and ``product_id``, one row per purchase.
+    A customer who bought nearly the whole range gets what is left of it.
+    """
+    counts = purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("purchases"))
+    model = ml.factorise(counts, "customer_id", "product_id", "purchases")
+    return ml.recommend(model, "customer_id", "product_id", shortlist=CLUB_PRODUCTS,
+                        known=counts.select("customer_id", "product_id"))
+
+
+def club_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """What to offer each loyalty-club customer next: ten products they haven't bought, best first."""
+    best, recall = new_club_products(spark.read.parquet(f"{folder}/club_sales.parquet"))
+    _report(spark, "club_recommendations", {"recall_of_exact_top_ten": recall})
+    return best

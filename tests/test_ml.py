@@ -53,6 +53,28 @@ def test_segments_and_recommendations(spark, small):
     assert per_user == 10
 
 
+def test_segments_are_tighter_than_chance(spark, small):
+    wide, cols = learning._category_spend(spark, small)
+    for method in ("kmeans", "gmm"):
+        rows = ml.cluster(wide, cols, 5, method).select("segment", "_features").collect()
+        points, segments = np.array([r._features.toArray() for r in rows]), np.array([r.segment for r in rows])
+
+        def spread(labels):
+            return sum(((points[labels == s] - points[labels == s].mean(axis=0)) ** 2).sum() for s in np.unique(labels))
+
+        rng = np.random.default_rng(1)
+        chance = min(spread(rng.permutation(segments)) for _ in range(50))
+        assert spread(segments) < 0.95 * chance, method
+
+
+def test_clusters_find_separate_groups(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, *(float(x) for x in rng.normal(10 * (i % 3), 1, 2))) for i in range(150)]
+    for method in ("kmeans", "gmm"):
+        found = ml.cluster(spark.createDataFrame(rows, "k long, a double, b double"), ["a", "b"], 3, method).collect()
+        assert len({(r.k % 3, r.segment) for r in found}) == 3, method
+
+
 def test_other_model_families(spark, small):
     from lakeloom.plans import learning
 
