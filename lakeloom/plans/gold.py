@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeloom.entities import CUSTOMERS, FOREIGN_KEYS, GOLD_COLUMNS, PRODUCTS, STORES
 from lakeloom.operators.dedup import duplicate_keys
 from lakeloom.operators.star import star_join
-from lakeloom.sources.tables import Lakehouse
+from lakeloom.sources.id_filters import id_filters, rows_that_may_match
+from lakeloom.sources.tables import Lakehouse, read_if_stored
 
 
 def gold_sales(transactions: DataFrame, products: DataFrame, customers: DataFrame,
@@ -60,13 +62,39 @@ class DuplicateKeyError(ValueError):
 def assert_joins_keep_rows(house: Lakehouse) -> None:
     """Fail unless gold has one row per transaction, judged without joining.
 
-    That holds when transaction ids and each dimension's ids are unique.
+    That holds when transaction ids and each dimension's ids are unique.  Of the
+    transactions, only those added since the last call are checked.
     """
-    assert_unique(house.read("silver", "transactions").select("transaction_id"), "transaction_id")
+    assert_new_rows_unique(house, "transactions", "transaction_id")
     for name in FOREIGN_KEYS:
         assert_unique(house.read("silver", name).filter("id IS NOT NULL").select("id"), "id")
 
 
+def assert_new_rows_unique(house: Lakehouse, name: str, key: str) -> None:
+    """Fail when rows added to a silver table since the last call repeat a ``key``, among themselves or an older one.
+
+    Files that passed are on record, so a call costs what was added: of the older
+    files, only those whose filters may hold a new key are opened.  A file that
+    failed is checked again the next time.
+    """
+    table, record = house.read("silver", name), f"{house.root}/silver/_unique_files/{name}"
+    passed = read_if_stored(house.spark, record, "file string")
+    known = [row.file for row in passed.collect()] if passed is not None else []
+    file = F.col("_metadata.file_path")
+    added = table.where(~file.isin(known))
+    files = added.select(file.alias("file")).distinct()
+    if files.isEmpty():
+        return
+    keys = added.select(key)
+    assert_unique(keys, key)
+    if known:
+        older = rows_that_may_match(table.where(file.isin(known)), id_filters(house, name), key, keys)
+        again = older.select(key).join(keys, key, "left_semi").first()
+        if again is not None:
+            raise DuplicateKeyError(f"{key} {again[0]!r} was added again")
+    files.coalesce(1).write.mode("append").parquet(record)
+
+
 def assert_unique(df: DataFrame, key: str) -> None:
     """Fail when any value of ``key`` occurs on more than one row.
 

@@ -20,7 +20,7 @@ from lakeloom.plans import silver
 from lakeloom.plans.repair import QUARANTINE
 from lakeloom.sources import landing
 from lakeloom.sources.compaction import compact_table
-from lakeloom.sources.id_filters import rows_that_may_match
+from lakeloom.sources.id_filters import id_filters, rows_that_may_match
 from lakeloom.sources.tables import Lakehouse, read_if_stored
 from lakeloom.streaming.runner import Trigger, finish
 
@@ -91,11 +91,6 @@ def run_bronze_transactions(house: Lakehouse, landing_root: str,
     return house.table("bronze", "transactions")
 
 
-def id_filters(house: Lakehouse, name: str) -> str:
-    """Where the id filters of a silver table are kept."""
-    return f"{house.root}/silver/_id_filters/{name}"
-
-
 def silver_batch_writer(house: Lakehouse, compact_above: int | None = None):
     """The ``foreachBatch`` function of the silver stage.
 

@@ -1,11 +1,14 @@
 """Gold invariants: one row per transaction, totals equal silver's."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.operators.profiling import key_versions
 from lakeloom.plans import retail
-from lakeloom.plans.gold import DuplicateKeyError, assert_unique
+from lakeloom.plans.gold import DuplicateKeyError, assert_new_rows_unique, assert_unique
+from lakeloom.sources.tables import Lakehouse
 
 
 def test_gold_keeps_every_silver_row_and_amount(spark, small):
@@ -29,3 +32,25 @@ def test_assert_unique_raises_on_repeats(spark):
     df = spark.createDataFrame([(1,), (1,), (2,)], "k int")
     with pytest.raises(DuplicateKeyError):
         assert_unique(df, "k")
+
+
+def test_only_added_rows_are_checked(spark, scratch):
+    house = Lakehouse(spark, scratch, prefix=f"u_{uuid.uuid4().hex[:8]}")
+
+    def add(*ids):
+        house.write(spark.createDataFrame([(i,) for i in ids], "k string").coalesce(1), "silver", "t", mode="append")
+
+    def passed():
+        return spark.read.parquet(f"{scratch}/silver/_unique_files/t").count()
+
+    add("a", "b")
+    assert_new_rows_unique(house, "t", "k")
+    add("c")
+    assert_new_rows_unique(house, "t", "k")
+    assert_new_rows_unique(house, "t", "k")
+    assert passed() == 2
+    add("d", "b")
+    for _ in range(2):  # a fault stays one until it is mended
+        with pytest.raises(DuplicateKeyError, match="'b'"):
+            assert_new_rows_unique(house, "t", "k")
+    assert passed() == 2
