@@ -1,93 +1,89 @@
 """De-duplication that forgets an id once its horizon has passed.
 
 An id is kept again when it lands more than the horizon after the row that was
-kept last.  Only that row's landing time is remembered for each id, and a timer
-removes it when nothing can need it any more.  A row is judged by landing times
-alone, so the result is the same however the files are split into batches, as
-long as they are read in landing order.
+kept last.  What is remembered are the rows kept within the last horizon: a
+batch reads no older ones, however long the stream has run.  A row is judged by
+landing times alone, so the result is the same however the files are split into
+batches, as long as they are read in landing order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
-from lakeloom.entities import LANDING_TRANSACTION
-from lakeloom.plans.silver import type_transactions
-from lakeloom.sources.tables import Lakehouse
+from lakeloom.operators.dedup import keep_first
+from lakeloom.plans.silver import RECORD_COLUMNS, first_landed, type_transactions
+from lakeloom.sources.tables import Lakehouse, read_if_stored
 from lakeloom.streaming.runner import Trigger, finish
 
 HORIZON = timedelta(days=30)
-#: How much later than it landed a row may be processed without its id being forgotten too early.
-SLACK = timedelta(days=2)
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
-_KEPT = "id string, landed long, record string"
-
-
-def keep_once(horizon: timedelta) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """The state function: pass the rows of an id on that land over ``horizon`` after the one passed before."""
-    micros = horizon // timedelta(microseconds=1)
-    lifetime = (horizon + SLACK) // timedelta(milliseconds=1)
-
-    def keep(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        first: dict[int, tuple] = {}  # of each landing time: copies of one time need no memory
-        for part in parts:
-            for landed, *row in part[["landed", "source_file", "line_no", "record"]].itertuples(index=False, name=None):
-                first[landed] = min(first.get(landed, row), row)
-        last = state.get[0] if state.exists else None
-        kept = []
-        for landed in sorted(first):
-            if last is None or landed > last + micros:
-                last = landed
-                kept.append((key[0], landed, first[landed][-1]))
-        if kept:
-            state.update((last,))
-            yield pd.DataFrame(kept, columns=["id", "landed", "record"])
-        state.setTimeoutDuration(lifetime)
-
-    return keep
-
-
-def once_per_horizon(bronze: DataFrame, horizon: timedelta = HORIZON) -> DataFrame:
-    """The bronze stream's records with an id and ``landed_at``, without repeats inside the horizon."""
-    fields = StructType([f for f in LANDING_TRANSACTION.fields if f.name != "id"])
-    rows = bronze.where("id is not null").select(
-        "id", F.unix_micros("landed_at").alias("landed"), F.coalesce("source_file", F.lit("")).alias("source_file"),
-        F.coalesce("line_no", F.lit(0)).alias("line_no"), F.to_json(F.struct(*fields.names)).alias("record"))
-    kept = rows.groupBy("id").applyInPandasWithState(
-        keep_once(horizon), _KEPT, "landed long", "append", GroupStateTimeout.ProcessingTimeTimeout)
-    return kept.select("id", F.from_json("record", fields).alias("r"), F.timestamp_micros("landed").alias("landed_at")
-                       ).select("id", "r.*", "landed_at")
+_KEPT = ("transaction_id string, product_id bigint, customer_id bigint, store_id bigint, receipt_id bigint, "
+         "transaction_date date, transaction_amount double, landed_at timestamp")
+
+
+def _landings_to_keep(rows: DataFrame, horizon: timedelta) -> DataFrame:
+    """``id, landed_at`` of the rows to keep, each over ``horizon`` after the one before; the first is after ``last``."""
+    def add(kept, landed):
+        return F.when(landed > F.element_at(kept, -1) + F.lit(horizon), F.concat(kept, F.array(landed))).otherwise(kept)
+
+    times = rows.groupBy("id", "last").agg(F.array_sort(F.collect_set("landed_at")).alias("times"))
+    kept = F.aggregate("times", F.array("last"), add)
+    return times.select("id", F.explode(F.slice(kept, F.lit(2), F.size(kept))).alias("landed_at"))
+
+
+def once_per_horizon(bronze: DataFrame, kept_before: DataFrame | None = None, horizon: timedelta = HORIZON) -> DataFrame:
+    """Bronze records with an id and ``landed_at``, without repeats inside the horizon.
+
+    ``kept_before`` has ``id`` and ``landed_at`` of rows kept earlier.  Most ids
+    land within one horizon only and are settled by their first row; times are
+    compared one after the other for the rest.
+    """
+    rows = bronze.where("id is not null and landed_at is not null")
+    first = first_landed(rows, extra=("landed_at",))
+    spans = rows.groupBy("id").agg(F.min("landed_at").alias("last"), F.max("landed_at").alias("latest"))
+    if kept_before is not None:
+        before = kept_before.groupBy("id").agg(F.max("landed_at").alias("before"))
+        known = F.col("before").isNotNull() & (F.col("before") + F.lit(horizon) >= F.col("landed_at"))
+        first = first.join(before, "id", "left").where(~known).drop("before")
+        repeated = F.col("before") + F.lit(horizon) >= F.col("last")
+        spans = spans.join(before, "id", "left").select(
+            "id", F.when(repeated, F.col("before")).otherwise(F.col("last")).alias("last"), "latest")
+    # Ids that land again when the row kept first is forgotten.
+    again = spans.where(F.col("latest") > F.col("last") + F.lit(horizon)).select("id", "last")
+    later = rows.join(again, "id").where(F.col("landed_at") > F.col("last") + F.lit(horizon))
+    found = keep_first(later.join(_landings_to_keep(later, horizon), ["id", "landed_at"], "left_semi"),
+                       ["id", "landed_at"], [F.col("source_file").asc(), F.col("line_no").asc()])
+    return first.unionByName(found.select("id", *RECORD_COLUMNS, "landed_at"))
 
 
 def run_dedup_within_horizon(house: Lakehouse, horizon: timedelta = HORIZON, name: str = "transactions_horizon",
                              trigger: Trigger = Trigger.available_now()) -> str:
-    """Append new bronze rows, typed and without repeats inside ``horizon``, to a silver table."""
+    """Append new bronze rows, typed and without repeats inside ``horizon``, to a silver table.
+
+    Each batch writes a folder that a replay overwrites, and reads those of earlier batches only.
+    """
     house.exists("bronze", "transactions")
     bronze = house.spark.readStream.table(house.table("bronze", "transactions"))
-    kept = type_transactions(once_per_horizon(bronze, horizon), extra=("landed_at",))
-    writer = (kept.writeStream.format("parquet").outputMode("append").option("path", house.path("silver", name))
-              .option("checkpointLocation", house.checkpoint("silver", name)))
-    # Timers would start batches without end while no file arrives; they wait for the next file instead.
-    before = house.spark.conf.get(_EMPTY_BATCHES)
-    house.spark.conf.set(_EMPTY_BATCHES, "false")
-    try:
-        query = trigger.apply(writer).start()  # takes the settings over
-    finally:
-        house.spark.conf.set(_EMPTY_BATCHES, before)
-    finish(query, trigger)
-    return house.path("silver", name)
+    path = house.path("silver", name)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        start = batch.where("id is not null").agg(F.unix_micros(F.min("landed_at"))).first()[0]
+        before = read_if_stored(house.spark, path, f"{_KEPT}, batch_id bigint")
+        if before is not None and start is not None:
+            oldest = F.timestamp_micros(F.lit(start - horizon // timedelta(microseconds=1)))
+            before = before.where((F.col("batch_id") < batch_id) & (F.col("landed_at") >= oldest)).select(
+                F.col("transaction_id").alias("id"), "landed_at")
+        kept = type_transactions(once_per_horizon(batch, before, horizon), extra=("landed_at",))
+        kept.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    writer = bronze.writeStream.foreachBatch(write).option("checkpointLocation", house.checkpoint("silver", name))
+    finish(trigger.apply(writer).start(), trigger)
+    return path
 
 
 def read_within_horizon(house: Lakehouse, name: str = "transactions_horizon") -> DataFrame:
     """The rows that :func:`run_dedup_within_horizon` kept."""
-    return house.spark.read.parquet(house.path("silver", name))
+    return house.spark.read.schema(_KEPT).parquet(house.path("silver", name))

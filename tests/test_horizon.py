@@ -12,7 +12,7 @@ from helpers import write_landing_file
 
 from lakeloom.sources.tables import Lakehouse
 from lakeloom.streaming import stages
-from lakeloom.streaming.horizon import read_within_horizon, run_dedup_within_horizon
+from lakeloom.streaming.horizon import once_per_horizon, read_within_horizon, run_dedup_within_horizon
 
 DAY, START = 86_400, 1_700_000_000
 
@@ -39,3 +39,15 @@ def test_same_rows_however_split(spark, scratch, runs):
     found = [(r.transaction_id, round((r.landed_at.timestamp() - START) / DAY), r.receipt_id)
              for r in read_within_horizon(house).collect()]
     assert sorted(found) == sorted(expected)
+
+
+def test_ids_are_compared_together(spark):
+    """No function is called per id, which would take longer than all else on millions of them."""
+    record = ("id string, product_id long, customer_id long, store_id long, receipt_id long, transaction_date string, "
+              "transaction_amount double, source_file string, line_no long, landed_at timestamp")
+    rows = spark.range(100_000).selectExpr(
+        "cast(id % 50000 as string) id", "id product_id", "id customer_id", "id store_id", "id receipt_id", "'' transaction_date",
+        "0d transaction_amount", "'f' source_file", "id line_no", "timestamp_seconds(id div 50000 * 40 * 86400) landed_at")
+    kept = once_per_horizon(spark.createDataFrame([], record).unionByName(rows), rows.where("id < 10").select("id", "landed_at").where("year(landed_at) < 1970"))
+    assert kept.count() == 100_000  # each id lands twice, 40 days apart
+    assert "Pandas" not in kept._jdf.queryExecution().toString()
