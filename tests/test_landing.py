@@ -105,3 +105,12 @@ def test_number_in_a_text_field_is_malformed(spark):
     assert got[1].malformed and got[1].id is None and got[1].product_id == 2
     assert got[2].malformed and got[2].transaction_date is None and got[2].id == "x"
     assert not got[3].malformed
+
+
+def test_lines_are_parsed_once(spark):
+    """A filter on the result must not repeat the parsing."""
+    lines = spark.range(3).selectExpr("concat('{\"id\": \"', id, '\"}') line")
+    good = landing.parse_json_lines(lines).where("not malformed").select("id", "product_id", "transaction_amount")
+    assert sorted(r.id for r in good.collect()) == ["0", "1", "2"]
+    plan = good._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1 and plan.count("parseJson") == 1, plan
