@@ -6,6 +6,8 @@ coefficients and metrics reach the driver.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        NaiveBayes, RandomForestClassifier)
@@ -13,13 +15,14 @@ from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import (HashingTF, IndexToString, OneHotEncoder, PCA, RegexTokenizer,
                                 StandardScaler, StringIndexer, VectorAssembler)
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, GeneralizedLinearRegression,
                                    LinearRegression, RandomForestRegressor)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeloom.operators import recommendation_index
+from lakeloom.operators.generate import ranked
 
 INT32_MAX = 2 ** 31 - 1
 
@@ -202,39 +205,76 @@ def explained_variance(features: DataFrame, columns: list[str], k: int) -> list[
     return [float(v) for v in model.explainedVariance.toArray()]
 
 
-def factorise(interactions: DataFrame, user: str, item: str, strength: str, rank: int = 10, seed: int = 1):
+@dataclass(frozen=True)
+class Factors:
+    """A fitted ALS model and, where ids don't fit 32 bits, the numbers (``_rank``) that stand for them."""
+
+    model: ALSModel
+    user_numbers: DataFrame | None
+    item_numbers: DataFrame | None
+
+    @property
+    def users(self) -> DataFrame:
+        """``id, features`` of every user."""
+        return _with_own_ids(self.model.userFactors, "id", self.user_numbers)
+
+    @property
+    def items(self) -> DataFrame:
+        """``id, features`` of every item."""
+        return _with_own_ids(self.model.itemFactors, "id", self.item_numbers)
+
+
+def _with_own_ids(rows: DataFrame, column: str, numbers: DataFrame | None) -> DataFrame:
+    """``rows`` with the ids that the numbers in ``column`` stand for."""
+    if numbers is None:
+        return rows
+    named = numbers.select(F.col("_rank").cast("int").alias(column), F.col("_id").alias("_own"))
+    return rows.join(named, column).withColumn(column, F.col("_own")).drop("_own")
+
+
+def _numbered(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None]:
+    """``rows`` with ids that fit 32 bits in ``column``, and what they stand for if they had to be numbered."""
+    if rows.filter(~F.col(column).between(-INT32_MAX, INT32_MAX)).isEmpty():
+        return rows, None
+    # Stored, so that a number means the same id whenever it is looked up.
+    numbers = ranked(rows.select(F.col(column).alias("_id")), "_id").localCheckpoint()
+    named = numbers.select(F.col("_id").alias(column), "_rank")
+    return rows.join(named, column).withColumn(column, F.col("_rank")).drop("_rank"), numbers
+
+
+def factorise(interactions: DataFrame, user: str, item: str, strength: str, rank: int = 10, seed: int = 1) -> Factors:
     """Factor vectors of users and items by implicit-feedback alternating least squares.
 
-    ALS needs 32-bit ids; an id outside that range fails the job instead of
-    being dropped.
+    ALS needs 32-bit ids; longer ones are numbered for it.
     """
-    too_big = interactions.filter((F.abs(F.col(user)) > INT32_MAX) | (F.abs(F.col(item)) > INT32_MAX))
-    if not too_big.isEmpty():
-        raise ValueError(f"{user}/{item} values must fit 32-bit integers for ALS")
-    data = interactions.select(F.col(user).cast("int").alias("_u"), F.col(item).cast("int").alias("_i"),
-                               F.col(strength).cast("float").alias("_r"))
+    data, user_numbers = _numbered(interactions, user)
+    data, item_numbers = _numbered(data, item)
+    data = data.select(F.col(user).cast("int").alias("_u"), F.col(item).cast("int").alias("_i"),
+                       F.col(strength).cast("float").alias("_r"))
     als = ALS(userCol="_u", itemCol="_i", ratingCol="_r", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.1, alpha=1.0, seed=seed, coldStartStrategy="drop",
               nonnegative=True)
-    return als.fit(data)
+    return Factors(als.fit(data), user_numbers, item_numbers)
 
 
-def recommend_exactly(model, user: str, item: str, k: int = 10) -> DataFrame:
+def recommend_exactly(factors: Factors, user: str, item: str, k: int = 10) -> DataFrame:
     """Top ``k`` items per user, every user compared with every item."""
-    return (model.recommendForAllUsers(k)
-            .select(F.col("_u").cast("bigint").alias(user), F.posexplode("recommendations").alias("pos", "rec"))
-            .select(user, (F.col("pos") + 1).alias("rank"), F.col("rec._i").cast("bigint").alias(item),
+    best = (factors.model.recommendForAllUsers(k)
+            .select("_u", F.posexplode("recommendations").alias("pos", "rec"))
+            .select("_u", (F.col("pos") + 1).alias("rank"), F.col("rec._i").alias("_i"),
                     F.col("rec.rating").cast("double").alias("score")))
+    best = _with_own_ids(_with_own_ids(best, "_u", factors.user_numbers), "_i", factors.item_numbers)
+    return best.select(F.col("_u").cast("bigint").alias(user), "rank", F.col("_i").cast("bigint").alias(item), "score")
 
 
-def recommend(model, user: str, item: str, k: int = 10, shortlist: int = 100,
+def recommend(factors: Factors, user: str, item: str, k: int = 10, shortlist: int = 100,
               known: DataFrame | None = None) -> tuple[DataFrame, float]:
     """Top ``k`` items per user by an index over the items, and the share of the true ones that it finds.
 
     ``known`` holds (user, item) pairs to leave out.  :func:`recommend_exactly`
     compares all pairs instead.
     """
-    users, items = model.userFactors, model.itemFactors
+    users, items = factors.users, factors.items
     cells = recommendation_index.build_cells(users, items, max(shortlist, k))
     found = recommendation_index.recall(users, items, cells, k)
     if known is not None:

@@ -70,3 +70,18 @@ def test_kept_back_purchases_are_recommended(spark, data_root):
         return hidden.join(offers.where("rank <= 10"), ["customer_id", "product_id"]).count() / hidden.count()
 
     assert hits(best) > 1.5 * hits(sellers)
+
+
+def test_ids_beyond_32_bits(spark):
+    """Customers 0 to 39 buy products of their own parity; their ids are made long."""
+    customer, product = 10**12, -7 * 10**10
+    bought = spark.createDataFrame([(customer + c, product - p, 1) for c in range(40) for p in range(30) if p % 2 == c % 2 and (p + c) % 5],
+                                   "customer_id long, product_id long, n long")
+    factors = ml.factorise(bought, "customer_id", "product_id", "n", rank=2)
+    best, found = ml.recommend(factors, "customer_id", "product_id", k=5, known=bought.select("customer_id", "product_id").limit(0))
+    rows = best.collect()
+    assert found == 1 and len(rows) == 200
+    exact = ml.recommend_exactly(factors, "customer_id", "product_id", k=5).collect()
+    for r in [*rows, *exact]:
+        assert 0 <= r.customer_id - customer < 40 and 0 <= product - r.product_id < 30
+        assert (product - r.product_id) % 2 == (r.customer_id - customer) % 2
