@@ -168,16 +168,13 @@ def spend_matrix(sales: DataFrame, row_key: str, column_key: str, value: str) ->
     ``spark.sql.pivotMaxValues``); categories are few by nature.  Columns
     are named by a hash of the exact text, since column names ignore case
     and categories must not.  The result is kept, since models pass over it
-    many times: the sales behind it are read and joined once.
+    many times: only the search for the column values and the sums read the sales.
     """
-    sums = sales.groupBy(row_key, column_key).agg(F.sum(value).alias("_sum")).persist()
-    keyed = sums.withColumn("_col", F.concat(F.lit("c_"), F.sha2(F.col(column_key), 256)))
-    wide = keyed.groupBy(row_key).pivot("_col").agg(F.sum("_sum"))
+    keyed = sales.withColumn("_col", F.concat(F.lit("c_"), F.sha2(F.col(column_key), 256)))
+    wide = keyed.groupBy(row_key).pivot("_col").agg(F.sum(value))
     cols = [c for c in wide.columns if c != row_key]
     wide = wide.select(row_key, *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).cast("double").alias(c)
-                                  for c in cols]).persist()
-    wide.count()
-    sums.unpersist()
+                                  for c in cols]).localCheckpoint()
     return wide, cols
 
 

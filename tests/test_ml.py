@@ -87,8 +87,8 @@ def test_other_model_families(spark, small):
     assert {r.predicted_category for r in preds.collect()} <= known
 
 
-def test_spending_is_summed_once_for_all_passes(spark):
+def test_models_do_not_sum_spending_again(spark):
     sales = spark.createDataFrame([(1, "a", 2.0), (1, "A", 3.0), (1, "a", 1.0), (2, "A", 4.0)], "c long, k string, v double")
     wide, cols = ml.spend_matrix(sales, "c", "k", "v")
     assert sorted(sorted(r[1:]) for r in wide.collect()) == [[0.0, 4.0], [3.0, 3.0]] and len(cols) == 2
-    assert wide.storageLevel.useMemory or wide.storageLevel.useDisk
+    assert "Aggregate" not in wide._jdf.queryExecution().optimizedPlan().toString()
