@@ -86,4 +86,4 @@ def run_dedup_within_horizon(house: Lakehouse, horizon: timedelta = HORIZON, nam
 
 def read_within_horizon(house: Lakehouse, name: str = "transactions_horizon") -> DataFrame:
     """The rows that :func:`run_dedup_within_horizon` kept."""
-    return house.spark.read.schema(_KEPT).parquet(house.path("silver", name))
+    return house.spark.read.schema(_KEPT).parquet(house.path("silver", name)).drop("batch_id")
