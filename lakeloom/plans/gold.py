@@ -14,10 +14,14 @@ from lakeloom.sources.tables import Lakehouse, read_if_stored
 
 def gold_sales(transactions: DataFrame, products: DataFrame, customers: DataFrame,
                stores: DataFrame) -> DataFrame:
-    """Each silver transaction with its product, customer and store attributes."""
+    """Each silver transaction with its product, customer and store attributes.
+
+    What one join adds travels through the shuffles of the next, so the shortest texts come
+    first; stores are few and need no shuffle.
+    """
     by_name = {"products": products, "customers": customers, "stores": stores}
     dims = [(by_name[d.name], FOREIGN_KEYS[d.name], d.key, d.gold_names)
-            for d in (STORES, PRODUCTS, CUSTOMERS)]
+            for d in (CUSTOMERS, PRODUCTS, STORES)]
     return star_join(transactions, dims, "left").select(*GOLD_COLUMNS)
 
 
@@ -32,9 +36,9 @@ SELECT t.transaction_id, t.product_id, t.customer_id, t.store_id, t.receipt_id,
        s.store_name, s.address AS store_address, s.city AS store_city,
        s.added_date AS store_added_date
 FROM {transactions} t
-LEFT JOIN {stores} s ON t.store_id = s.id
-LEFT JOIN {products} p ON t.product_id = p.id
 LEFT JOIN {customers} c ON t.customer_id = c.id
+LEFT JOIN {products} p ON t.product_id = p.id
+LEFT JOIN {stores} s ON t.store_id = s.id
 """
 
 

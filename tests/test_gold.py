@@ -1,5 +1,6 @@
 """Gold invariants: one row per transaction, totals equal silver's."""
 
+import re
 import uuid
 
 import pytest
@@ -54,3 +55,9 @@ def test_only_added_rows_are_checked(spark, scratch):
         with pytest.raises(DuplicateKeyError, match="'b'"):
             assert_new_rows_unique(house, "t", "k")
     assert passed() == 2
+
+
+def test_wide_texts_join_late(spark, small):
+    """Store texts joined first would travel through the shuffles of the larger dimensions."""
+    plan = retail.gold_frame(spark, small)._jdf.queryExecution().analyzed().toString()
+    assert re.findall(r"Join LeftOuter, \((\w+)#", plan) == ["store_id", "product_id", "customer_id"]  # the last join comes first
