@@ -59,6 +59,16 @@ def create_gold_view(house: Lakehouse, name: str = "sales") -> str:
     return view
 
 
+def gold_columns(house: Lakehouse, columns: tuple[str, ...]) -> DataFrame:
+    """Some columns of the gold view, without the joins that the others need."""
+    dims = []
+    for dim in (CUSTOMERS, PRODUCTS, STORES):
+        names = {source: name for source, name in dim.gold_names.items() if name in columns}
+        if names:
+            dims.append((house.read("silver", dim.name), FOREIGN_KEYS[dim.name], dim.key, names))
+    return star_join(house.read("silver", "transactions"), dims, "left").select(*columns)
+
+
 class DuplicateKeyError(ValueError):
     """Raised when a table that must be unique on a key is not."""
 

@@ -19,14 +19,19 @@ from pyspark.sql import DataFrame
 
 from lakeloom.entities import CUSTOMERS, PRODUCTS, STORES
 from lakeloom.plans import reports, silver
-from lakeloom.plans.gold import assert_joins_keep_rows, create_gold_view
+from lakeloom.plans.gold import assert_joins_keep_rows, create_gold_view, gold_columns
 from lakeloom.sources.tables import Lakehouse, replace_table
 from lakeloom.streaming import stages
 from lakeloom.streaming.runner import Trigger
 
-#: Gold summary tables that every refresh replaces.
-DASHBOARD = {"store_revenue": reports.store_revenue, "monthly_revenue": reports.monthly_revenue,
-             "customer_revenue": reports.customer_revenue, "city_category_months": reports.city_category_months}
+#: Gold summary tables that every refresh replaces, and the gold columns each is made from.
+DASHBOARD = {
+    "store_revenue": (reports.store_revenue, ("store_id", "store_name", "store_city", "customer_id", "transaction_amount")),
+    "monthly_revenue": (reports.monthly_revenue, ("transaction_date", "receipt_id", "transaction_amount")),
+    "customer_revenue": (reports.customer_revenue, ("customer_id", "customer_name", "receipt_id", "transaction_date",
+                                                    "transaction_amount")),
+    "city_category_months": (reports.city_category_months, ("transaction_date", "store_city", "product_category",
+                                                            "transaction_amount"))}
 
 DIMENSIONS = {d.name: d for d in (PRODUCTS, CUSTOMERS, STORES)}
 
@@ -71,13 +76,17 @@ def refresh(house: Lakehouse, landing_root: str, feeds: Mapping[str, DataFrame],
     build_silver_dimensions(house)
     assert_joins_keep_rows(house)
     view = create_gold_view(house)
-    refresh_dashboard(house, view)
+    refresh_dashboard(house)
     return view
 
 
-def refresh_dashboard(house: Lakehouse, view: str) -> None:
-    """Replace each dashboard table in gold under its own name."""
-    _together(lambda name: replace_table(house, DASHBOARD[name](house.spark.table(view)), "gold", name), DASHBOARD)
+def refresh_dashboard(house: Lakehouse) -> None:
+    """Replace each dashboard table in gold under its own name, joining only the dimensions that it shows."""
+    def build(name: str) -> None:
+        summary, columns = DASHBOARD[name]
+        replace_table(house, summary(gold_columns(house, columns)), "gold", name)
+
+    _together(build, DASHBOARD)
 
 
 def refresh_until(stop: Event, pause: float, house: Lakehouse, landing_root: str,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeloom.operators.profiling import key_versions
 from lakeloom.plans import retail
-from lakeloom.plans.gold import DuplicateKeyError, assert_new_rows_unique, assert_unique
+from lakeloom.plans.gold import DuplicateKeyError, assert_new_rows_unique, assert_unique, gold_columns
 from lakeloom.sources.tables import Lakehouse
 
 
@@ -61,3 +61,13 @@ def test_wide_texts_join_late(spark, small):
     """Store texts joined first would travel through the shuffles of the larger dimensions."""
     plan = retail.gold_frame(spark, small)._jdf.queryExecution().analyzed().toString()
     assert re.findall(r"Join LeftOuter, \((\w+)#", plan) == ["store_id", "product_id", "customer_id"]  # the last join comes first
+
+
+def test_summary_joins_only_what_it_shows(spark, scratch, small):
+    house = Lakehouse(spark, scratch, prefix=f"c_{uuid.uuid4().hex[:8]}")
+    house.write(retail.silver_transactions(spark, small), "silver", "transactions")
+    retail.write_silver_dimensions(spark, small, house)
+    columns = ("store_city", "transaction_amount")
+    found = gold_columns(house, columns)
+    assert found._jdf.queryExecution().analyzed().toString().count("Join ") == 1
+    assert found.exceptAll(retail.gold_frame(spark, small).select(*columns)).isEmpty()
