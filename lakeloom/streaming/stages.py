@@ -49,15 +49,6 @@ def _append_table(stream: DataFrame, house: Lakehouse, layer: str, name: str, tr
     house.spark.catalog.refreshTable(house.table(layer, name))
 
 
-def bronze_transaction_records(spark: SparkSession, landing_root: str,
-                               max_files_per_trigger: int | None = None,
-                               layout: str = landing.FILES) -> DataFrame:
-    """A stream of landed transaction lines with their parsed fields and ``malformed``."""
-    lines = landing.read_landing(spark, landing_root, "*.json", stream=True,
-                                 max_files_per_trigger=max_files_per_trigger, layout=layout)
-    return landing.parse_json_lines(lines)
-
-
 def start_bronze_transactions(house: Lakehouse, landing_root: str, trigger: Trigger,
                               max_files_per_trigger: int | None = None, layout: str = landing.FILES,
                               partition_by: tuple[str, ...] = ()) -> list[StreamingQuery]:
@@ -66,9 +57,10 @@ def start_bronze_transactions(house: Lakehouse, landing_root: str, trigger: Trig
     With an interval or non-stop trigger they take in later files until they
     are stopped.
     """
-    records = bronze_transaction_records(house.spark, landing_root, max_files_per_trigger, layout)
-    good = records.filter(~F.col("malformed")).select(*BRONZE_TRANSACTION.names)
-    bad = records.filter("malformed").select(*landing.LANDING_LINE.names)
+    lines = landing.read_landing(house.spark, landing_root, "*.json", stream=True,
+                                 max_files_per_trigger=max_files_per_trigger, layout=layout)
+    good = landing.parse_json_lines(lines).filter(~F.col("malformed")).select(*BRONZE_TRANSACTION.names)
+    bad = landing.quarantine(lines).select(*landing.LANDING_LINE.names)
     return [_start_append(good, house, "bronze", "transactions", trigger, partition_by),
             _start_append(bad, house, "bronze", QUARANTINE, trigger)]
 

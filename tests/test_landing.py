@@ -2,6 +2,8 @@
 
 from datetime import datetime, timezone
 
+from pyspark.sql import functions as F
+
 from lakeloom.entities import LANDING_TRANSACTION
 from lakeloom.sources import landing
 
@@ -114,3 +116,23 @@ def test_lines_are_parsed_once(spark):
     assert sorted(r.id for r in good.collect()) == ["0", "1", "2"]
     plan = good._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1 and plan.count("parseJson") == 1, plan
+
+
+def test_simple_lines_are_told_without_parsing(spark):
+    """One pattern clears simple lines; whatever it clears must fit when parsed in full."""
+    # Made-up lines for the test, many of them broken on purpose.
+    simple = ['{"id":"a","product_id":1,"customer_id":-20,"store_id":0,"receipt_id":9,"transaction_date":"","transaction_amount":-0.5}',
+              '{"id": "b", "transaction_amount": 12}', '{"product_id":null}', '{"transaction_date":"N/A","transaction_amount":-500.0}']
+    others = [None, "", "{}", "null", '{"id":"a",}', '{"id":"a"', '{"id":"a"}}', '{"id":"a"} x', '{"id":"a"}\n', '{"id":"a" "store_id":1}',
+              '{"id":"a","id":"b"}', '{"id":1}', '{"product_id":01}', '{"product_id":1.5}', '{"product_id":1e3}', '{"product_id":"1"}',
+              '{"product_id":9223372036854775808}', '{"transaction_amount":"1"}', '{"transaction_amount":.5}', '{"transaction_amount":1.}',
+              '{"transaction_amount":NaN}', '{"id":"a\tb"}', '{"id":"a\\"}', '{"id":"é"}', '{"store_id":1,"id":"a"}', '{"channel":"web"}']
+    lines = spark.createDataFrame([(n, line) for n, line in enumerate(simple + others)], "n int, line string")
+    cleared = lines.where(landing.plainly_fits(F.col("line"), LANDING_TRANSACTION))
+    assert sorted(r.n for r in cleared.collect()) == list(range(len(simple)))
+    # Leading white space keeps a line from being cleared and changes nothing else.
+    parsed, in_full = (landing.parse_json_lines(df).drop("line").orderBy("n").collect()
+                       for df in (lines, lines.withColumn("line", F.concat(F.lit(" "), "line"))))
+    assert parsed == in_full and not any(r.malformed for r in parsed[:len(simple)])
+    malformed = [r.n for r in parsed if r.malformed]
+    assert sorted(r.n for r in landing.quarantine(lines).collect()) == malformed
