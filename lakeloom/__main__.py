@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--lake", required=True, help="root folder of the bronze/silver/gold tables")
     refresh.add_argument("--landing", required=True, help="landing root folder")
     refresh.add_argument("--feeds", required=True, help="folder holding product_raw, customer_raw, store_raw")
-    refresh.add_argument("--layout", default="files", choices=["files", "lines"])
+    refresh.add_argument("--layout", default="files", choices=["files", "lines", "rows"])
     refresh.add_argument("--every", type=float, help="refresh again after so many seconds, until interrupted")
     refresh.add_argument("--prefix", default="retail", help="namespace prefix")
     job = sub.add_parser("job", help="run one job over a folder of feeds")

@@ -168,6 +168,25 @@ def test_lines_layout_keeps_single_repeated_lines(spark, scratch):
     assert house.read("silver", "transactions").count() == 2
 
 
+def test_rows_layout_equals_lines_layout(spark, scratch):
+    # Lines made up for this test: a good one twice, one that is cut off, one with text for a number.
+    landed = datetime(2025, 3, 1, 8, 30, 15, 123456, tzinfo=timezone.utc)
+    rows = [("txn/a.json", 1, landed, _rec("a")), ("txn/a.json", 1, landed, _rec("a")),
+            ("txn/a.json", 2, landed, '{"id": "b"'), ("txn/a.json", 3, landed, '{"id": "c", "store_id": "4"}')]
+    df = spark.createDataFrame(rows, landing.LANDING_LINE)
+    tables = []
+    for layout, write in ((landing.LINES, df.write.option(
+            "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json), (landing.ROWS, df.write.parquet)):
+        write(f"{scratch}/{layout}/batch1")
+        house = _house(spark, f"{scratch}/house_{layout}")
+        stages.run_bronze_transactions(house, f"{scratch}/{layout}", layout=layout)
+        stages.run_bronze_transactions(house, f"{scratch}/{layout}", layout=layout)
+        tables.append([sorted(map(tuple, house.read("bronze", name).collect()))
+                       for name in ("transactions", "transactions_quarantine")])
+    assert tables[0] == tables[1]
+    assert [len(t) for t in tables[1]] == [2, 2]
+
+
 def test_partitioned_bronze_stream(spark, scratch):
     import os
 
