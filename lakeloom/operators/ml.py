@@ -242,8 +242,10 @@ def _numbered(rows: DataFrame, column: str) -> tuple[DataFrame, DataFrame | None
 def factorise(interactions: DataFrame, user: str, item: str, strength: str, rank: int = 10, seed: int = 1) -> Factors:
     """Factor vectors of users and items by implicit-feedback alternating least squares.
 
-    ALS needs 32-bit ids; longer ones are numbered for it.
+    ALS needs 32-bit ids; longer ones are numbered for it.  ``interactions``
+    are kept meanwhile, since checking the ids and ALS itself pass over them several times.
     """
+    interactions = interactions.persist()
     data, user_numbers = _numbered(interactions, user)
     data, item_numbers = _numbered(data, item)
     data = data.select(F.col(user).cast("int").alias("_u"), F.col(item).cast("int").alias("_i"),
@@ -251,7 +253,9 @@ def factorise(interactions: DataFrame, user: str, item: str, strength: str, rank
     als = ALS(userCol="_u", itemCol="_i", ratingCol="_r", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.1, alpha=1.0, seed=seed, coldStartStrategy="drop",
               nonnegative=True)
-    return Factors(als.fit(data), user_numbers, item_numbers)
+    model = als.fit(data)
+    interactions.unpersist()
+    return Factors(model, user_numbers, item_numbers)
 
 
 def recommend_exactly(factors: Factors, user: str, item: str, k: int = 10) -> DataFrame:

@@ -85,3 +85,17 @@ def test_ids_beyond_32_bits(spark):
     for r in [*rows, *exact]:
         assert 0 <= r.customer_id - customer < 40 and 0 <= product - r.product_id < 30
         assert (product - r.product_id) % 2 == (r.customer_id - customer) % 2
+
+
+def test_purchases_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    purchases = spark.range(300).selectExpr("id % 30 customer", "id % 7 product", "1L purchases")
+    factors = ml.factorise(purchases.mapInPandas(count, purchases.schema), "customer", "product", "purchases")
+    assert factors.users.count() == 30
+    assert seen.value == 300
