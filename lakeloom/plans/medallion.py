@@ -11,27 +11,31 @@ replaced by version swaps, so the gold view stays readable during a refresh.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from threading import Event
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeloom.entities import CUSTOMERS, PRODUCTS, STORES
 from lakeloom.plans import reports, silver
 from lakeloom.plans.gold import assert_joins_keep_rows, create_gold_view, gold_columns
-from lakeloom.sources.tables import Lakehouse, replace_table
+from lakeloom.sources.tables import Lakehouse, read_if_stored, replace_table
 from lakeloom.streaming import stages
 from lakeloom.streaming.runner import Trigger
 
-#: Gold summary tables that every refresh replaces, and the gold columns each is made from.
+#: Gold summary tables that every refresh replaces: the gold columns each is made from, and the
+#: silver tables whose names are joined to its finished groups.
 DASHBOARD = {
-    "store_revenue": (reports.store_revenue, ("store_id", "store_name", "store_city", "customer_id", "transaction_amount")),
-    "monthly_revenue": (reports.monthly_revenue, ("transaction_date", "receipt_id", "transaction_amount")),
-    "customer_revenue": (reports.customer_revenue, ("customer_id", "customer_name", "receipt_id", "transaction_date",
-                                                    "transaction_amount")),
+    "store_revenue": (reports.store_revenue, ("store_id", "customer_id", "transaction_amount"), (STORES.name,)),
+    "monthly_revenue": (reports.monthly_revenue, ("transaction_date", "receipt_id", "transaction_amount"), ()),
+    "customer_revenue": (reports.customer_revenue, ("customer_id", "receipt_id", "transaction_date", "transaction_amount"),
+                         (CUSTOMERS.name,)),
     "city_category_months": (reports.city_category_months, ("transaction_date", "store_city", "product_category",
-                                                            "transaction_amount"))}
+                                                            "transaction_amount"), ())}
 
 DIMENSIONS = {d.name: d for d in (PRODUCTS, CUSTOMERS, STORES)}
 
@@ -80,13 +84,38 @@ def refresh(house: Lakehouse, landing_root: str, feeds: Mapping[str, DataFrame],
     return view
 
 
+def _dashboard_inputs(house: Lakehouse) -> str:
+    """A digest of what the dashboard is made from: the files of the sales and the dimensions' content.
+
+    Files of sales never change once written.  Dimensions are reloaded into new files each
+    time, so their rows are compared, by count and hash sum.
+    """
+    def content(table: DataFrame) -> list[str]:
+        values = [*table.columns, *[F.col(c).isNull() for c in table.columns]]  # a hash alone passes over NULL
+        return [str(v) for v in table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*values).cast("decimal(20,0)"))).first()]
+
+    files = sorted(house.read("silver", "transactions").inputFiles())
+    dimensions = [content(house.read("silver", name)) for name in sorted(DIMENSIONS)]
+    return hashlib.sha256(json.dumps([sorted(DASHBOARD), files, dimensions]).encode()).hexdigest()
+
+
 def refresh_dashboard(house: Lakehouse) -> None:
-    """Replace each dashboard table in gold under its own name, joining only the dimensions that it shows."""
-    def build(name: str) -> None:
-        summary, columns = DASHBOARD[name]
-        replace_table(house, summary(gold_columns(house, columns)), "gold", name)
+    """Replace each dashboard table in gold under its own name, joining only the dimensions that it shows.
 
+    When neither sales nor dimensions changed since the last call, the tables stay as they are.
+    """
+    def build(name: str) -> None:
+        summary, columns, named = DASHBOARD[name]
+        tables = [house.read("silver", dimension) for dimension in named]
+        replace_table(house, summary(gold_columns(house, columns), *tables), "gold", name)
+
+    inputs, record = _dashboard_inputs(house), f"{house.root}/gold/_dashboard_inputs"
+    stored = read_if_stored(house.spark, record, "inputs string")
+    if stored is not None and [row.inputs for row in stored.collect()] == [inputs] and all(
+            house.exists("gold", name) for name in DASHBOARD):
+        return
     _together(build, DASHBOARD)
+    house.spark.createDataFrame([(inputs,)], "inputs string").coalesce(1).write.mode("overwrite").parquet(record)
 
 
 def refresh_until(stop: Event, pause: float, house: Lakehouse, landing_root: str,

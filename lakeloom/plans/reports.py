@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeloom.functions.dates import month_start, parse_day
 from lakeloom.functions.money import MONEY_TOTAL, exact_mean, revenue
 from lakeloom.operators.dedup import keep_first
+from lakeloom.operators.star import star_join
 from lakeloom.plans.silver import LANDING_ORDER
 
 
@@ -22,34 +23,44 @@ def category_revenue(gold: DataFrame) -> DataFrame:
         revenue().alias("revenue"))
 
 
-def store_revenue(gold: DataFrame) -> DataFrame:
-    """Transactions, revenue and distinct customers per store."""
-    return gold.groupBy("store_id").agg(
-        F.first("store_name", ignorenulls=True).alias("store_name"),
-        F.first("store_city", ignorenulls=True).alias("store_city"),
+def store_revenue(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Transactions, revenue and distinct customers per store.
+
+    Names are joined to the finished groups: texts carried through an
+    aggregation would make Spark sort all sales instead of hashing them.
+    """
+    totals = sales.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         revenue().alias("revenue"),
         F.count_distinct("customer_id").alias("customers"))
+    names = {"store_name": "store_name", "city": "store_city"}
+    return (star_join(totals, [(stores, "store_id", "id", names)])
+            .select("store_id", "store_name", "store_city", "transactions", "revenue", "customers"))
 
 
-def monthly_revenue(gold: DataFrame) -> DataFrame:
+def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Transactions, revenue and distinct receipts per calendar month of sale."""
-    return (gold.withColumn("month", month_start("transaction_date"))
+    return (sales.withColumn("month", month_start("transaction_date"))
                 .groupBy("month").agg(
                     F.count(F.lit(1)).alias("transactions"),
                     revenue().alias("revenue"),
                     F.count_distinct("receipt_id").alias("receipts")))
 
 
-def customer_revenue(gold: DataFrame) -> DataFrame:
-    """Purchases, receipts, revenue and first and last purchase day per customer."""
-    return gold.groupBy("customer_id").agg(
-        F.first("customer_name", ignorenulls=True).alias("customer_name"),
+def customer_revenue(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Purchases, receipts, revenue and first and last purchase day per customer.
+
+    Names are joined to the finished groups, as in :func:`store_revenue`.
+    """
+    totals = sales.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.count_distinct("receipt_id").alias("receipts"),
         revenue().alias("revenue"),
         F.min("transaction_date").alias("first_purchase"),
         F.max("transaction_date").alias("last_purchase"))
+    return (star_join(totals, [(customers, "customer_id", "id", {"customer_name": "customer_name"})])
+            .select("customer_id", "customer_name", "transactions", "receipts", "revenue",
+                    "first_purchase", "last_purchase"))
 
 
 def receipt_line_counts(silver: DataFrame) -> DataFrame:

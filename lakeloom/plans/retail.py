@@ -135,7 +135,7 @@ def _refreshed_summary(spark: SparkSession, label: str, df: DataFrame) -> DataFr
 def store_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard table: transactions, revenue and distinct customers per store."""
     return _refreshed_summary(spark, "store_revenue", reports.store_revenue(gold_frame(
-        spark, folder, ("store_id", "store_name", "store_city", "customer_id", "transaction_amount"))))
+        spark, folder, ("store_id", "customer_id", "transaction_amount")), silver_stores(spark, folder)))
 
 
 def monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,8 +149,8 @@ def customer_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard table: purchases, receipts, revenue, first and last purchase per customer."""
     return _refreshed_summary(spark, "customer_revenue",
                               reports.customer_revenue(gold_frame(
-                                  spark, folder, ("customer_id", "customer_name", "receipt_id",
-                                                  "transaction_amount", "transaction_date"))))
+                                  spark, folder, ("customer_id", "receipt_id", "transaction_amount",
+                                                  "transaction_date")), silver_customers(spark, folder)))
 
 
 def top_products_per_category(spark: SparkSession, folder: str) -> DataFrame:

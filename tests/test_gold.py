@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeloom.operators.profiling import key_versions
-from lakeloom.plans import retail
+from lakeloom.plans import reports, retail
 from lakeloom.plans.gold import DuplicateKeyError, assert_new_rows_unique, assert_unique, gold_columns
 from lakeloom.sources.tables import Lakehouse
 
@@ -71,3 +71,14 @@ def test_summary_joins_only_what_it_shows(spark, scratch, small):
     found = gold_columns(house, columns)
     assert found._jdf.queryExecution().analyzed().toString().count("Join ") == 1
     assert found.exceptAll(retail.gold_frame(spark, small).select(*columns)).isEmpty()
+
+
+def test_dashboard_sums_hash_sales_and_join_names_last(spark, small):
+    """Texts carried through the sums would make Spark sort all sales."""
+    sales = retail.silver_transactions(spark, small)
+    for summary in (reports.store_revenue(sales, retail.silver_stores(spark, small)),
+                    reports.customer_revenue(sales, retail.silver_customers(spark, small))):
+        plan = summary._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
+        assert re.search(r"Join", plan).start() < re.search(r"HashAggregate", plan).start()  # the last step comes first
+        assert summary.agg(F.sum("transactions")).first()[0] == sales.count()

@@ -279,6 +279,24 @@ def test_refreshes_replace_dashboard_tables_until_stopped(spark, small, scratch)
     assert [str(r.revenue) for r in house.read("gold", "monthly_revenue").collect()] == ["3.50"]
 
 
+def test_dashboard_is_rebuilt_only_for_changed_sales_or_dimensions(spark, small, scratch):
+    house, root = _house(spark, scratch), f"{scratch}/landing"
+    feeds = {d.name: read_feed(spark, small, d.feed) for d in (PRODUCTS, CUSTOMERS, STORES)}
+
+    def refreshed():
+        medallion.refresh(house, root, feeds)
+        return house.location("gold", "store_revenue")
+
+    write_landing_file(root, "w1", "a.json", [_rec("a", 1.0)], _t(1))
+    first = refreshed()
+    assert refreshed() == first
+    feeds["stores"] = feeds["stores"].withColumn("store_name", F.upper("store_name"))
+    second = refreshed()
+    write_landing_file(root, "w2", "b.json", [_rec("b", 2.5)], _t(2))
+    assert len({first, second, refreshed()}) == 3
+    assert house.read("gold", "store_revenue").agg(F.sum("transactions")).first()[0] == 2
+
+
 def test_earlier_landed_copy_that_arrives_late_replaces_the_stored_row(spark, scratch):
     house, root = _house(spark, scratch), f"{scratch}/landing"
     for name, amount, day in (("new", 3.0, 9), ("old", 1.0, 2), ("middle", 2.0, 5)):
